@@ -27,6 +27,10 @@ from tillhouse.sources.files import Files
 _FILE_DEPTH = 4
 
 
+class MissingTable(LookupError):
+    """The store holds no table of that name."""
+
+
 class Snapshot:
     """The tables of a store as of one commit, and the notes that jobs have left with them."""
 
@@ -43,7 +47,7 @@ class Snapshot:
     def paths(self, name: str) -> list[str]:
         """Return the folders and files that hold the table."""
         if name not in self._tables:
-            raise LookupError(f"No table {name} in {self.root}")
+            raise MissingTable(f"No table {name} in {self.root}")
         return [f"{self.root}/{path}" for path in self._tables[name]["paths"]]
 
     def read(self, name: str) -> DataFrame:
