@@ -1,5 +1,6 @@
 """Applying each batch of a stream to a table store exactly once."""
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so two must not be starting at once.
+_starting = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -54,5 +58,5 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
-    with session_settings(stream.sparkSession, _STATE_SETTINGS):
+    with _starting, session_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
