@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import in_order, rows_of
 from tests.support.rows import frame
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.constraints import TableRules, audit_table
+from tillhouse.operators.constraints import TableRules, audit
 from tillhouse.operators.cooccurrence import pair_counts
 from tillhouse.operators.frames import stack
 from tillhouse.operators.itemsets import frequent_sets
@@ -107,9 +107,9 @@ def test_components_span_long_chains_hubs_and_cycles(spark, task_edges):
     ("min_baskets", "limits"),
     [
         (5, {}),
-        (5, {"shard_stripes": 9}),
+        (5, {"task_baskets": 9}),
         (5, {"stripe_items": 6}),
-        (3, {"stripe_items": 2, "shard_stripes": 9}),
+        (3, {"stripe_items": 2, "task_baskets": 9}),
         (1, {"stripe_items": 6}),
     ],
 )
@@ -120,7 +120,9 @@ def test_pair_counts_are_exact_whatever_the_limits(spark, min_baskets, limits):
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_baskets]
-    assert rows_of(pair_counts(contents_of(spark, baskets), min_baskets, **limits)) == sorted(expected)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = pair_counts(contents_of(spark, baskets), min_baskets, **limits)
+        assert rows_of(found) == sorted(expected)
 
 
 def test_a_giant_basket_counts_without_its_pairs_being_formed(spark):
@@ -186,7 +188,8 @@ def test_an_audit_finds_each_planted_violation_and_lets_nulls_pass(spark):
         checks={"size_positive": "size > 0"},
         optional=["owner", "size"],
     )
-    assert rows_of(audit_table("child", tables, rules), "kind", "rule_name", "bad_rows") == [
+    findings = audit(tables, {"child": rules, "parent": TableRules("owner", optional=["owner"])})
+    assert sorted(finding[1:] for finding in findings) == [
         ("check", "size_positive", 1),
         ("foreign_key", "owner", 2),
         ("key", "id", 2),

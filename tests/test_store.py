@@ -58,7 +58,9 @@ def test_only_files_with_a_matching_row_are_rewritten(spark, store):
         draft.delete("a.one", spark.range(0, 12))
     assert len(original & local_files(store.read("a.one"))) == 1
     assert rows_of(store.read("a.one")) == [(n, "old" if n < 38 else "new") for n in range(12, 42)]
-    assert all(file.exists() for file in original)
+    on_disk = set(Path(store.root).rglob("*.parquet"))
+    unused = {Path(urlparse(row.path).path) for row in store.unused_files().collect()}
+    assert original <= on_disk and unused == on_disk - local_files(store.read("a.one"))
 
 
 def test_the_newest_of_many_commits_is_found(store):

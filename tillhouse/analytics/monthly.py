@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import TOTAL_TYPE, or_zero, ratio, total
+from tillhouse.functions.money import TOTAL_TYPE, ratio, total
 from tillhouse.operators.joins import lookup
 
 
@@ -48,41 +48,30 @@ def metrics_by_country(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return with_ratios(month_counts(activity, by=["country_name"]))
 
 
-def restate_months(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare the monthly revenue and customers of two sales frames."""
-
-    def figures(sales: DataFrame, side: str) -> DataFrame:
-        months = customer_months(sales).groupBy("month_start")
-        return months.agg(
-            total("revenue").alias(f"revenue_{side}"), F.count("*").alias(f"customers_{side}")
-        )
-
-    change = (F.col("revenue_after") - F.col("revenue_before")).cast(TOTAL_TYPE)
+def restate_months(sales: DataFrame) -> DataFrame:
+    """Compare each month's revenue and customers on the two sides of `sales_before_and_after`."""
+    is_before, revenue = F.col("side") == "before", F.col("revenue")
+    old_revenue, new_revenue = total(F.when(is_before, revenue)), total(F.when(~is_before, revenue))
+    old_customers, new_customers = F.count_if(is_before), F.count_if(~is_before)
     status = (
-        F.when(F.col("customers_before") == 0, "new")
-        .when((change != 0) | (F.col("customers_before") != F.col("customers_after")), "restated")
+        F.when(old_customers == 0, "new")
+        .when((old_revenue != new_revenue) | (old_customers != new_customers), "restated")
         .otherwise("unchanged")
     )
-    return (
-        figures(before, "before")
-        .join(figures(after, "after"), "month_start", "full")
-        .withColumns({name: or_zero(name) for name in ("revenue_before", "revenue_after")})
-        .fillna(0, ["customers_before", "customers_after"])
-        .select(
-            "month_start",
-            "revenue_before",
-            "revenue_after",
-            change.alias("revenue_change"),
-            "customers_before",
-            "customers_after",
-            status.alias("status"),
-        )
+    months = customer_months(sales, by=["side"]).groupBy("month_start")
+    return months.agg(
+        old_revenue.alias("revenue_before"),
+        new_revenue.alias("revenue_after"),
+        (new_revenue - old_revenue).cast(TOTAL_TYPE).alias("revenue_change"),
+        old_customers.alias("customers_before"),
+        new_customers.alias("customers_after"),
+        status.alias("status"),
     )
 
 
-def customer_months(sales: DataFrame) -> DataFrame:
+def customer_months(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return `customer_id, month_start, revenue` for each month in which a customer is active."""
-    months = sales.groupBy("customer_id", month_start("full_date").alias("month_start"))
+    months = sales.groupBy(*by, "customer_id", month_start("full_date").alias("month_start"))
     return months.agg(total("revenue").alias("revenue"))
 
 

@@ -42,14 +42,9 @@ def best_sellers(line_sales: DataFrame, products: DataFrame, places: int = 10) -
     )
 
 
-def basket_contents(line_sales: DataFrame) -> DataFrame:
-    """Store the distinct stock codes of each invoice as `basket, item`."""
-    return materialize(line_sales.select("invoice_no", "stock_code").toDF("basket", "item").distinct())
-
-
-def bought_together(line_sales: DataFrame, min_invoices: int = 5) -> DataFrame:
-    """Return the pairs of codes that share at least `min_invoices`, with confidence and lift."""
-    contents = basket_contents(line_sales)
+def bought_together(items: DataFrame, min_invoices: int = 5) -> DataFrame:
+    """Return the pairs of `basket_items` that share `min_invoices`, with confidence and lift."""
+    contents, baskets = _stored_baskets(items)
     pairs = pair_counts(contents, min_invoices).toDF(
         "code_a", "code_b", "pair_invoices", "invoices_a", "invoices_b"
     )
@@ -58,16 +53,13 @@ def bought_together(line_sales: DataFrame, min_invoices: int = 5) -> DataFrame:
         "*",
         ratio("pair_invoices", "invoices_a").alias("confidence_a"),
         ratio("pair_invoices", "invoices_b").alias("confidence_b"),
-        ratio(F.col("pair_invoices") * float(_count_baskets(contents)), by_chance).alias("lift"),
+        ratio(F.col("pair_invoices") * float(baskets), by_chance).alias("lift"),
     )
 
 
-def common_baskets(
-    line_sales: DataFrame, min_support: float = 0.005, min_invoices: int = 10
-) -> DataFrame:
-    """Return the sets of two or more codes found on a share and a number of invoices, at least."""
-    contents = basket_contents(line_sales)
-    baskets = _count_baskets(contents)
+def common_baskets(items: DataFrame, min_support: float = 0.005, min_invoices: int = 10) -> DataFrame:
+    """Return the sets of two or more `basket_items` found on a share and a number of invoices."""
+    contents, baskets = _stored_baskets(items)
     needed = max(min_invoices, math.ceil(Fraction(str(min_support)) * baskets))
     return frequent_sets(contents, needed).select(
         F.col("items").alias("stock_codes"),
@@ -106,5 +98,6 @@ def description_versions(sightings: DataFrame) -> DataFrame:
     return change_periods(sightings, ["stock_code"], "invoice_ts", "product_description")
 
 
-def _count_baskets(contents: DataFrame) -> int:
-    return contents.select("basket").distinct().count()
+def _stored_baskets(items: DataFrame) -> tuple[DataFrame, int]:
+    contents = materialize(items.select("invoice_no", "stock_code").toDF("basket", "item"))
+    return contents, contents.select("basket").distinct().count()

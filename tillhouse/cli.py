@@ -100,6 +100,11 @@ def show(spark: SparkSession, warehouse: str, table: str, rows: int) -> DataFram
     return preview(stored, stored.columns, rows)
 
 
+def unused(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the data files that later jobs have superseded. Nothing is removed."""
+    return TableStore(spark, warehouse).unused_files()
+
+
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Run Spark SQL over the stored tables, named as in `marts.f_transactions`."""
     register_views(TableStore(spark, warehouse).snapshot())
@@ -119,7 +124,8 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return all_queries()[name](spark, data_dir)
 
 
-COMMANDS = (run, profile, land, build, export, merge, direct, metrics, tables, show, sql, stream, query)
+JOBS = (run, profile, land, build, export, merge, direct, stream)
+READERS = (metrics, tables, show, sql, unused, query)
 
 # A command takes the arguments that its function names.
 ARGUMENTS = {
@@ -157,7 +163,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in JOBS + READERS:
         sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         sub.add_argument("--cores", type=int, help="run on this machine, with this many cores")

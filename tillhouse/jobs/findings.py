@@ -1,54 +1,52 @@
 """Telling operators about bad data, and stopping for it where constraints demand."""
 
 import logging
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.constraints import audit_table
-from tillhouse.plans.rules import WAREHOUSE_RULES
-from tillhouse.session import concurrently
+from tillhouse.operators.constraints import Finding
+from tillhouse.operators.frames import small_frame
+from tillhouse.schemas import Table
+from tillhouse.sources.store import Snapshot
+
+FINDING_SCHEMA = "table_name string, kind string, rule_name string, bad_rows bigint"
+
+_PROBLEMS = {
+    Table.UNREADABLE_FILES: "Unreadable files",
+    Table.FAULTY_ROWS: "Rows with unreadable dates or oversized numbers",
+    Table.DISPUTED_INVOICES: "Invoices with several customers",
+    Table.INVOICE_CONFLICTS: "Customers who share an invoice number",
+    Table.REJECTED_LINES: "Lines that would break the fact's constraints",
+}
 
 log = logging.getLogger(__name__)
 
 
 class Refused(Exception):
-    """The data breaks a rule, so the job has published nothing.
+    """The data breaks the rules listed in `findings`, so the job has published nothing."""
 
-    `findings` holds `table_name, kind, rule_name, bad_rows` for each rule that is broken.
-    """
-
-    def __init__(self, findings: list[dict]):
+    def __init__(self, findings: Sequence[Finding]):
         self.findings = findings
-        described = ("{table_name}: {kind} {rule_name} ({bad_rows})".format(**f) for f in findings)
-        super().__init__("; ".join(described))
+        super().__init__("; ".join("{}: {} {} ({})".format(*finding) for finding in findings))
 
     def count(self, kind: str) -> int:
         """Add up the findings of one kind."""
-        return sum(finding["bad_rows"] for finding in self.findings if finding["kind"] == kind)
+        return sum(finding.bad_rows for finding in self.findings if finding.kind == kind)
 
 
-def warn_about(rows: DataFrame, problem: str, table: str) -> None:
-    """Log how many rows a stored report holds, if it holds any."""
-    if count := rows.count():
-        log.warning("%s: %d, listed in %s", problem, count, table)
+def refuse_if_broken(findings: Sequence[Finding]) -> None:
+    """Raise `Refused` if any rule has bad rows."""
+    if broken := sorted(finding for finding in findings if finding.bad_rows):
+        raise Refused(broken)
 
 
-def audit(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Check warehouse tables, by name, against all their constraints; one row per constraint."""
+def as_report(spark: SparkSession, findings: Sequence[Finding]) -> DataFrame:
+    """Return findings as a frame, to be stored."""
+    return small_frame(spark, findings, FINDING_SCHEMA)
 
-    def findings(name: str) -> pa.Table:
-        return audit_table(name, tables, WAREHOUSE_RULES[name]).toArrow()
 
-    per_table = concurrently(spark, *(partial(findings, name) for name in tables))
-    return spark.createDataFrame(pa.concat_tables(per_table, promote_options="default"))
-
-
-def refuse_if_broken(findings: DataFrame) -> None:
-    """Raise `Refused` if any rule of an audit has bad rows."""
-    if broken := findings.where("bad_rows > 0").collect():
-        refusal = Refused([finding.asDict() for finding in sorted(broken)])
-        log.error("Refused: %s", refusal)
-        raise refusal
+def warn_about(snapshot: Snapshot, table: str, rows: DataFrame) -> None:
+    """Log how many rows a job has just put in a report or quarantine table, if any."""
+    if count := rows.count():
+        log.warning("%s: %d, listed in %s of %s", _PROBLEMS[table], count, table, snapshot.root)

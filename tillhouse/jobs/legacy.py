@@ -23,5 +23,5 @@ def import_legacy_fact(store: TableStore, layer: Mapping[str, DataFrame]) -> Dat
             Table.REJECTED_LINES: lines.where(~is_sound).drop("customer_id", "invoice_ts"),
         }
     )
-    warn_about(published.read(Table.REJECTED_LINES), "Lines set aside", Table.REJECTED_LINES)
+    warn_about(published, Table.REJECTED_LINES, published.read(Table.REJECTED_LINES))
     return published.read(Table.FACT)

@@ -71,7 +71,7 @@ def merge_staging(draft: Draft, raw: DataFrame) -> DataFrame:
         lambda: materialize(cleaning.clean_rows(raw)),
         lambda: draft.upsert(Table.FAULTY_ROWS, cleaning.faulty_rows(raw), on=LINEAGE),
     )
-    warn_about(faults, "Rows with unreadable dates or oversized numbers", Table.FAULTY_ROWS)
+    warn_about(draft, Table.FAULTY_ROWS, faults)
 
     # A copy has the time of its original, so days without new rows need not be shuffled. The
     # calendar bounds the list of days.
@@ -104,7 +104,7 @@ def merge_invoices(draft: Draft, staged: DataFrame) -> TouchedInvoices:
         rebuild_headers,
         lambda: draft.upsert(Table.INVOICE_CONFLICTS, normalised.invoice_conflicts(rows), ["invoice_no"]),
     )
-    warn_about(conflicts, "Customers who share an invoice number", Table.INVOICE_CONFLICTS)
+    warn_about(draft, Table.INVOICE_CONFLICTS, conflicts)
     return TouchedInvoices(numbers, rows, headers)
 
 

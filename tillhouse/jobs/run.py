@@ -4,12 +4,12 @@ import logging
 from collections.abc import Callable
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.export import export_marts, read_marts
 from tillhouse.jobs.landing import land_workbooks, profile_source
 from tillhouse.jobs.refresh import refresh_warehouse
+from tillhouse.operators.frames import small_frame
 from tillhouse.schemas import Table
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.workbooks import Workbooks, read_workbooks
@@ -17,6 +17,7 @@ from tillhouse.sources.workbooks import Workbooks, read_workbooks
 STEPS = ("profile", "land", "build", "export")
 
 _NOTE = "whole_run"
+_PROGRESS_SCHEMA = "step_no int, step_name string, finished_in_run int, row_count bigint"
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ class WholeRun:
             if step not in record["steps"]:
                 rows = getattr(self, step)()
                 log.info("Finished %s: %d rows", step, rows)
-                record["steps"][step] = {"finished_in_run": record["runs"], "row_count": rows}
+                record["steps"][step] = (record["runs"], rows)
                 self._save(record)
         return self.progress()
 
@@ -61,13 +62,10 @@ class WholeRun:
         """Return `step_no, step_name, finished_in_run, row_count`, null for unfinished steps."""
         finished = self._record()["steps"]
         steps = [
-            {"step_no": number, "step_name": step, **finished.get(step, {})}
+            (number, step, *finished.get(step, (None, None)))
             for number, step in enumerate(STEPS, start=1)
         ]
-        schema = pa.schema(
-            {"step_no": "int32", "step_name": "string", "finished_in_run": "int32", "row_count": "int64"}
-        )
-        return self.warehouse.spark.createDataFrame(pa.Table.from_pylist(steps, schema))
+        return small_frame(self.warehouse.spark, steps, _PROGRESS_SCHEMA)
 
     def profile(self) -> int:
         return profile_source(self.warehouse, self._workbooks).count()

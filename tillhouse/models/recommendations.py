@@ -8,7 +8,6 @@ work grows with the purchases and not with customers times products.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.products import basket_contents
 from tillhouse.analytics.timeline import days_before_end
 from tillhouse.operators.cooccurrence import pair_counts
 from tillhouse.operators.frames import stack
@@ -22,29 +21,32 @@ from tillhouse.session import concurrently
 # The model describes a product by this many of the products most similar to it.
 NEIGHBOURS = 20
 # Sharing fewer invoices than this is taken for chance.
-MIN_SHARED_INVOICES = 3
+MIN_SHARED_INVOICES = 5
 
+_PURCHASE = ["customer_id", "stock_code"]
 
-def recommend(line_sales: DataFrame, offers: int = 10) -> DataFrame:
+
+def recommend(items: DataFrame, offers: int = 10) -> DataFrame:
     """Return `customer_id, offer_rank, stock_code, score`: the best products each has not bought.
 
-    Each product that a customer bought votes for its neighbours, by their cosine similarity over
-    invoices and by how often it was bought. Products without votes score 0 and rank by their number
-    of buyers, so a customer gets fewer than `offers` only if no other product is left.
+    `items` is a stored table of `basket_items`. Each product that a customer bought votes for its
+    neighbours, by their cosine similarity over invoices and by how often it was bought. Products
+    without votes score 0 and rank by their number of buyers, so a customer gets fewer than `offers`
+    only if no other product is left.
     """
-    purchases = materialize(
-        line_sales.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines"))
-    )
+    # Stored in order, a customer's votes meet in one task and are added before they are shuffled.
+    counted = items.groupBy(*_PURCHASE).agg(F.count("*").alias("invoices"))
+    purchases = materialize(counted.orderBy(*_PURCHASE))
     catalogue, neighbours = concurrently(
-        line_sales.sparkSession,
+        items.sparkSession,
         lambda: _by_popularity(purchases),
-        lambda: _neighbours(line_sales),
+        lambda: _neighbours(items),
     )
     partners = catalogue.withColumnRenamed("stock_code", "partner")
     neighbours = materialize(lookup(neighbours, partners, ["partner"]).drop("partner"))
 
     votes = lookup(purchases, neighbours, ["stock_code"]).select(
-        "customer_id", "popularity", (F.col("lines") * F.col("similarity")).alias("votes")
+        "customer_id", "popularity", (F.col("invoices") * F.col("similarity")).alias("votes")
     )
     owned = lookup(purchases, catalogue, ["stock_code"]).select(
         "customer_id", "popularity", F.lit(True).alias("owned")
@@ -65,14 +67,13 @@ def recommend(line_sales: DataFrame, offers: int = 10) -> DataFrame:
     )
 
 
-def backtest_offers(line_sales: DataFrame, horizon_days: int = 90) -> DataFrame:
+def backtest_offers(items: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Recommend as of `horizon_days` before the last sale, and mark the offers `bought_later`."""
-    lines = materialize(line_sales.select("invoice_no", "customer_id", "stock_code", "full_date"))
-    is_known = F.col("full_date") <= days_before_end(lines, horizon_days)
-    purchase = ["customer_id", "stock_code"]
-    later = lines.where(~is_known).select(*purchase).distinct().withColumn("bought_later", F.lit(True))
-    offers = recommend(lines.where(is_known))
-    return offers.join(later, purchase, "left").fillna(False).select(*offers.columns, "bought_later")
+    items = materialize(items)
+    is_known = F.col("full_date") <= days_before_end(items, horizon_days)
+    later = items.where(~is_known).select(*_PURCHASE).distinct().withColumn("bought_later", F.lit(True))
+    offers = recommend(items.where(is_known))
+    return offers.join(later, _PURCHASE, "left").fillna(False).select(*offers.columns, "bought_later")
 
 
 def _by_popularity(purchases: DataFrame) -> DataFrame:
@@ -81,8 +82,8 @@ def _by_popularity(purchases: DataFrame) -> DataFrame:
     return number_rows(buyers, "popularity", [F.desc("count"), "stock_code"]).drop("count")
 
 
-def _neighbours(line_sales: DataFrame) -> DataFrame:
-    pairs = pair_counts(basket_contents(line_sales), MIN_SHARED_INVOICES)
+def _neighbours(items: DataFrame) -> DataFrame:
+    pairs = pair_counts(items.select("invoice_no", "stock_code").toDF("basket", "item"), MIN_SHARED_INVOICES)
     cosine = F.col("baskets") / (F.sqrt("item_baskets") * F.sqrt("partner_baskets"))
     ends = [
         F.struct(F.col(one).alias("stock_code"), F.col(other).alias("partner"))

@@ -1,6 +1,7 @@
 """Exact counts of items that share baskets, without a row for each pair in each basket."""
 
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,14 +16,14 @@ from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 
 STRIPE_ITEMS = 512
-SHARD_STRIPES = 50_000
+TASK_BASKETS = 200_000
 
 
 def pair_counts(
     contents: DataFrame,
     min_baskets: int,
     stripe_items: int = STRIPE_ITEMS,
-    shard_stripes: int = SHARD_STRIPES,
+    task_baskets: int = TASK_BASKETS,
 ) -> DataFrame:
     """Return `item, partner, baskets, item_baskets, partner_baskets` for the frequent pairs.
 
@@ -30,28 +31,25 @@ def pair_counts(
     `item`, if at least `min_baskets` baskets hold both.
 
     This is the "stripes" method (Lin and Dyer, "Data-Intensive Text Processing with MapReduce",
-    2010). Each item of a basket travels with an array of its greater partners to a shard, which
-    tallies them and lets only frequent pairs leave. A stripe holds about `stripe_items` items at
-    most and a shard about `shard_stripes` stripes; an item in more baskets is split over several
-    shards, whose tallies are added. Both limits shape the work only, never the result.
+    2010). Each item of a basket travels with an array of its greater partners to the task for that
+    item, which tallies them and lets only frequent pairs leave. A stripe holds about `stripe_items`
+    at most, and an item in more than `task_baskets` is salted over several tasks, whose tallies are
+    added. Both limits shape the work only, never the result.
     """
-    spark = contents.sparkSession
     item_totals = contents.groupBy("item").agg(F.count("*").alias("item_baskets"))
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    common, wide_baskets, entries = concurrently(
-        spark,
+    common, wide_baskets = concurrently(
+        contents.sparkSession,
         lambda: materialize(item_totals.where(F.col("item_baskets") >= min_baskets)),
         lambda: materialize(sizes.where(F.col("size") > stripe_items)),
-        contents.count,
     )
 
-    shards = max(4 * spark.sparkContext.defaultParallelism, entries // shard_stripes)
-    splits = F.ceil(F.col("item_baskets") / shard_stripes)
+    splits = F.ceil(F.col("item_baskets") / task_baskets)
     members = lookup(contents, common, ["item"]).select(
         "basket",
         "item",
-        F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("basket"), splits)), shards).alias("shard"),
-        # A shard that sees only some of an item's baskets cannot rule any pair out.
+        F.pmod(F.xxhash64("basket"), splits).alias("salt"),
+        # A task that sees only some of an item's baskets cannot rule any pair out.
         F.when(splits > 1, 1).otherwise(min_baskets).alias("floor"),
     )
     if wide_baskets.isEmpty():
@@ -104,7 +102,7 @@ def _tally_with_wide_baskets(
 
 
 def _narrow_stripes(members: DataFrame) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct("item", "shard", "floor")))
+    ordered = F.sort_array(F.collect_list(F.struct("item", "salt", "floor")))
     baskets = members.groupBy("basket").agg(ordered.alias("members"))
     greater = F.slice("items", F.col("place") + 2, F.size("items"))
     return (
@@ -116,36 +114,45 @@ def _narrow_stripes(members: DataFrame) -> DataFrame:
 
 def _wide_stripes(members: DataFrame, stripe_items: int) -> DataFrame:
     pieces = F.ceil(F.col("size") / stripe_items)
-    cut = (
-        members.groupBy("basket", F.pmod(F.xxhash64("item"), pieces).alias("piece"))
-        .agg(F.collect_list("item").alias("items"))
-    )
+    piece = F.pmod(F.xxhash64("item"), pieces).alias("piece")
+    cut = members.groupBy("basket", piece).agg(F.collect_list("item").alias("items"))
     facing = members.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     greater = F.filter("items", lambda other: other > F.col("item"))
     return lookup(facing, cut, ["basket", "piece"]).select(
-        "item", "shard", F.lit(1).alias("floor"), greater.alias("partners")
+        "item", "salt", F.lit(1).alias("floor"), greater.alias("partners")
     )
 
 
 def _tally(stripes: DataFrame) -> DataFrame:
     kind = stripes.schema["item"].dataType.simpleString()
-    filled = stripes.where(F.size("partners") > 0)
-    return filled.groupBy("shard").applyInArrow(
-        _tally_shard, f"item {kind}, partner {kind}, baskets bigint"
+    return (
+        stripes.where(F.size("partners") > 0)
+        .repartition("item", "salt")
+        .sortWithinPartitions("item")
+        .mapInArrow(_tally_in_order, f"item {kind}, partner {kind}, baskets bigint")
     )
 
 
-def _tally_shard(stripes: pa.Table) -> pa.Table:
-    partners = stripes["partners"].combine_chunks()
-    tally = (
-        stripes.select(["item", "floor"])
-        .take(pc.list_parent_indices(partners))
-        .append_column("partner", partners.flatten())
-        .group_by(["item", "partner"], use_threads=False)
-        .aggregate([("floor", "count"), ("floor", "min")])
-        .filter(pc.field("floor_count") >= pc.field("floor_min"))
-    )
-    return tally.select(["item", "partner"]).append_column("baskets", tally["floor_count"])
+def _tally_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tally stripes sorted by item. Only the counts of the current item outlive a batch."""
+
+    def frequent(tally: pa.Table) -> list[pa.RecordBatch]:
+        enough = tally.filter(pc.greater_equal(tally["baskets"], tally["floor"]))
+        return enough.select(["item", "partner", "baskets"]).to_batches()
+
+    unfinished: list[pa.Table] = []
+    for batch in filter(len, batches):
+        partners = batch["partners"].flatten()
+        owners = batch.select(["item", "floor"]).take(pc.list_parent_indices(batch["partners"]))
+        seen = owners.append_column("partner", partners)
+        ones = pa.table(seen.append_column("baskets", pa.repeat(1, len(seen))))
+        groups = pa.concat_tables([*unfinished, ones]).group_by(seen.column_names, use_threads=False)
+        tally = groups.aggregate([("baskets", "sum")]).rename_columns(ones.column_names)
+        is_current = pc.equal(tally["item"], batch["item"][-1])
+        yield from frequent(tally.filter(pc.invert(is_current)))
+        unfinished = [tally.filter(is_current).cast(ones.schema)]
+    for tally in unfinished:
+        yield from frequent(tally)
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -15,6 +17,13 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Return a job's own few records as a frame, without starting Python workers to read them."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema).coalesce(1)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

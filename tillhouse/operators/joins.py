@@ -18,11 +18,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     aggregate before or after it. Hiding how the table and the result are partitioned gives the
     join shuffles of its own.
     """
-    return _hide_partitioning(rows.join(_hide_partitioning(table, on), list(on), how), on)
-
-
-def _hide_partitioning(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.withColumns({key: F.greatest(key, key) for key in keys})
+    # Both expressions leave the key as it is, in a way that the planner cannot see through. The
+    # generator also keeps inferred filters out of the table, so it can share a stage with `rows`.
+    key = on[0]
+    joined = rows.join(table.withColumn(key, F.explode(F.array(key))), list(on), how)
+    return joined.withColumn(key, F.greatest(key, key))
 
 
 def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:

@@ -4,6 +4,8 @@ A *typed* row has its text parsed. It is *valid* if it describes a real sale. Th
 the valid ones without copies, and every later table is built from them.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ def is_positive() -> Column:
     return positive(["quantity", "unit_price"])
 
 
+@cache
 def is_valid() -> Column:
     """Whether a typed row passes every cleaning rule."""
     return is_complete() & is_positive() & since("invoice_ts", DATE_FLOOR) & _amount_fits()
@@ -78,17 +81,8 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Return the landing rows that are not valid, unchanged, with the first `reason` that applies."""
-    has_all_text = all_of(blank_to_null(f"text.{name}").isNotNull() for name in RAW_FIELDS)
-    reason = (
-        F.when(_is_fatal(), "fatal_cell")
-        .when(~has_all_text, "missing_field")
-        .when(~is_complete(), "bad_number")
-        .when(~positive(["quantity"]), "quantity_not_positive")
-        .when(~positive(["unit_price"]), "price_not_positive")
-        .when(~since("invoice_ts", DATE_FLOOR), "before_2000")
-        .otherwise("amount_too_large")
-    )
-    return _typed_beside_text(raw).where(~is_valid()).select("text.*", *ORIGIN, reason.alias("reason"))
+    invalid = _typed_beside_text(raw).where(~is_valid())
+    return invalid.select("text.*", *ORIGIN, _reason().alias("reason"))
 
 
 def faulty_rows(raw: DataFrame) -> DataFrame:
@@ -109,7 +103,12 @@ def return_rows(raw: DataFrame) -> DataFrame:
 
 def _typed_beside_text(raw: DataFrame) -> DataFrame:
     """Return the typed columns, the origin, and the business columns as landed in `text`."""
-    return raw.select(
+    return raw.select(*_typed_columns())
+
+
+@cache
+def _typed_columns() -> tuple[Column | str, ...]:
+    return (
         blank_to_null("invoice").alias("invoice_no"),
         blank_to_null("stock_code").alias("stock_code"),
         blank_to_null("description").alias("product_description"),
@@ -120,6 +119,21 @@ def _typed_beside_text(raw: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _reason() -> Column:
+    has_all_text = all_of(blank_to_null(f"text.{name}").isNotNull() for name in RAW_FIELDS)
+    return (
+        F.when(_is_fatal(), "fatal_cell")
+        .when(~has_all_text, "missing_field")
+        .when(~is_complete(), "bad_number")
+        .when(~positive(["quantity"]), "quantity_not_positive")
+        .when(~positive(["unit_price"]), "price_not_positive")
+        .when(~since("invoice_ts", DATE_FLOOR), "before_2000")
+        .otherwise("amount_too_large")
+    )
+
+
+@cache
 def _is_fatal() -> Column:
     should_parse = {
         "quantity": is_written_as("text.quantity", parsing.INTEGER),

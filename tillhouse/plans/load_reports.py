@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import line_amount, total
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.profiling import distinct_rows
 from tillhouse.plans import cleaning
-from tillhouse.plans.normalised import has_one_customer, invoice_header
-from tillhouse.schemas import LINE_KEY, RAW_FIELDS, TYPED_FIELDS
+from tillhouse.plans.sales import invoice_sales
+from tillhouse.schemas import RAW_FIELDS, TYPED_FIELDS
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
@@ -57,7 +56,12 @@ def overlapping_sheets(valid: DataFrame) -> DataFrame:
         .withColumn("sheets", later_sheets)
         .repartition("a")
         .withColumn("b", F.explode("sheets"))
-        .groupBy(*(F.col(f"{end}.{part}").alias(f"{part}_{end}") for end in "ab" for part in ("file", "sheet")))
+        .groupBy(
+            F.col("a.file").alias("file_a"),
+            F.col("a.sheet").alias("sheet_a"),
+            F.col("b.file").alias("file_b"),
+            F.col("b.sheet").alias("sheet_b"),
+        )
         .agg(
             F.sum("shared_rows").alias("shared_rows"),
             F.min("first_ts").alias("first_ts"),
@@ -72,24 +76,21 @@ def reconcile_builds(valid: DataFrame) -> DataFrame:
     The warehouse leaves out invoices with several customers, moves lines to their invoice's month
     and merges lines keyed twice: warehouse = direct - conflict + shifted - merged.
     """
-    sound = valid.groupBy("invoice_no").agg(*invoice_header()).where(has_one_customer())
-    invoice_months = sound.select("invoice_no", month_start("invoice_ts").alias("invoice_month"))
-    # One row per line, with its clean rows counted for each of the months they fall in.
-    lines = (
+    invoices = invoice_sales(valid).withColumn("invoice_month", month_start("full_date"))
+    parts = (
         valid.select(*TYPED_FIELDS)
         .distinct()
-        .groupBy(*LINE_KEY, month_start("invoice_ts").alias("own_month"))
-        .count()
-        .groupBy(*LINE_KEY)
-        .agg(F.collect_list(F.struct("own_month", "count")).alias("months"))
+        .groupBy("invoice_no", month_start("invoice_ts").alias("own_month"))
+        .agg(total(line_amount()).alias("amount"))
     )
+    # Exactly one part of an invoice lies in the invoice's own month.
+    is_first_part = F.col("own_month") == F.col("invoice_month")
     flows = (
-        lookup(lines, invoice_months, ["invoice_no"], "left")
-        .select("invoice_month", line_amount().alias("amount"), F.posexplode("months"))
-        .groupBy("invoice_month", "col.own_month")
+        parts.join(invoices, "invoice_no", "left")
+        .groupBy("invoice_month", "own_month")
         .agg(
-            total(F.col("amount") * F.col("col.count")).alias("every_row"),
-            total(F.when(F.col("pos") == 0, F.col("amount"))).alias("once_per_line"),
+            total("amount").alias("every_row"),
+            total(F.when(is_first_part, F.col("revenue"))).alias("once_per_line"),
         )
     )
 

@@ -93,12 +93,15 @@ def build_products(rows: DataFrame) -> DataFrame:
     return number_products(latest_sales(rows))
 
 
-def invoice_header() -> list[Column]:
-    """Aggregate an invoice's rows to its earliest time and its least and greatest customer."""
+def invoice_header(only: Column | None = None) -> list[Column]:
+    """Aggregate an invoice's rows, or `only` some, to their earliest time and range of customers."""
+    ts, customer = F.col("invoice_ts"), F.col("customer_id")
+    if only is not None:
+        ts, customer = F.when(only, ts), F.when(only, customer)
     return [
-        F.min("invoice_ts").alias("invoice_ts"),
-        F.min("customer_id").alias("customer_id"),
-        F.max("customer_id").alias("greatest_customer_id"),
+        F.min(ts).alias("invoice_ts"),
+        F.min(customer).alias("customer_id"),
+        F.max(customer).alias("greatest_customer_id"),
     ]
 
 
@@ -107,20 +110,30 @@ def has_one_customer() -> Column:
     return F.col("customer_id") == F.col("greatest_customer_id")
 
 
-def build_invoices(clean: DataFrame) -> DataFrame:
-    """Return one header per invoice that has a single customer, timed by its earliest row."""
-    headers = clean.groupBy("invoice_no").agg(*invoice_header(), *least_of_each(LINEAGE))
-    return headers.where(has_one_customer()).select("invoice_no", "customer_id", "invoice_ts", *LINEAGE)
+def summarise_invoices(clean: DataFrame) -> DataFrame:
+    """Return the `invoice_header` and the lineage of every invoice, sound or disputed."""
+    return clean.groupBy("invoice_no").agg(*invoice_header(), *least_of_each(LINEAGE))
+
+
+def sound_invoices(summaries: DataFrame) -> DataFrame:
+    """Return the headers of the `summarise_invoices` that have a single customer."""
+    sound = summaries.where(has_one_customer())
+    return sound.select("invoice_no", "customer_id", "invoice_ts", *LINEAGE)
 
 
-def disputed_invoices(rows: DataFrame) -> DataFrame:
-    """Return the `invoice_header` of each invoice whose valid rows name several customers."""
-    return rows.groupBy("invoice_no").agg(*invoice_header()).where(~has_one_customer())
+def disputed_invoices(summaries: DataFrame) -> DataFrame:
+    """Return the `summarise_invoices` that name several customers."""
+    return summaries.where(~has_one_customer())
+
+
+def build_invoices(clean: DataFrame) -> DataFrame:
+    """Return one header per invoice that has a single customer, timed by its earliest row."""
+    return sound_invoices(summarise_invoices(clean))
 
 
 def invoice_conflicts(rows: DataFrame) -> DataFrame:
     """Break each disputed invoice down by customer. Copies among the valid rows count once."""
-    disputed = materialize(disputed_invoices(rows).select("invoice_no"))
+    disputed = materialize(disputed_invoices(summarise_invoices(rows)).select("invoice_no"))
     their_rows = lookup(rows, disputed, ["invoice_no"], "left_semi").select(*TYPED_FIELDS).distinct()
     shares = their_rows.groupBy("invoice_no", "customer_id").agg(
         F.min("invoice_ts").alias("invoice_ts"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_amount
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.normalised import has_one_customer, invoice_header
 from tillhouse.schemas import LINE_KEY
@@ -17,43 +18,68 @@ from tillhouse.schemas import LINE_KEY
 
 def invoice_sales(valid: DataFrame) -> DataFrame:
     """Return the facts summed per invoice, by two aggregates and no join."""
-    invoices = _roll_up(_lines(valid), F.sum(line_amount()).alias("revenue"))
-    return invoices.where(has_one_customer()).select(
-        "invoice_no", "customer_id", F.to_date("invoice_ts").alias("full_date"), "revenue"
+    return _invoice_totals(_lines(valid), ["invoice_no"])
+
+
+def sales_before_and_after(earlier: DataFrame, load: DataFrame) -> DataFrame:
+    """Return the `invoice_sales` of earlier valid rows, and of those and a load's together.
+
+    The column `side` says `before` or `after`. Each row is read and deduplicated only once.
+    """
+    rows = stack([earlier.withColumn("is_earlier", F.lit(True)), load])
+    sides = F.array(
+        F.struct(F.lit("before").alias("side"), *invoice_header(only=F.col("is_earlier"))),
+        F.struct(F.lit("after").alias("side"), *invoice_header()),
     )
+    lines = rows.groupBy(*LINE_KEY).agg(sides.alias("sides")).select(*LINE_KEY, F.inline("sides"))
+    return _invoice_totals(lines.dropna(subset=["invoice_ts"]), ["invoice_no", "side"])
 
 
 def line_sales(valid: DataFrame) -> DataFrame:
-    """Return one row per fact.
+    """Return one row per fact."""
+    return _dated_by_invoice(_lines(valid)).select(
+        "invoice_no", "customer_id", "full_date", line_amount().alias("revenue"), "stock_code", "quantity"
+    )
+
+
+def basket_items(valid: DataFrame) -> DataFrame:
+    """Return the distinct `invoice_no, customer_id, full_date, stock_code` of the facts."""
+    items = valid.groupBy("invoice_no", "stock_code").agg(*invoice_header())
+    return _dated_by_invoice(items).select("invoice_no", "customer_id", "full_date", "stock_code")
+
+
+def _lines(valid: DataFrame) -> DataFrame:
+    return valid.groupBy(*LINE_KEY).agg(*invoice_header())
+
+
+def _invoice_totals(lines: DataFrame, keys: list[str]) -> DataFrame:
+    invoices = _roll_up(lines, keys, F.sum(line_amount()).alias("revenue"))
+    return invoices.where(has_one_customer()).select(
+        *keys, "customer_id", F.to_date("invoice_ts").alias("full_date"), "revenue"
+    )
+
+
+def _dated_by_invoice(lines: DataFrame) -> DataFrame:
+    """Give lines their invoice's `full_date`, and drop those of disputed invoices.
 
     Nearly every line already carries its invoice's date and customer, so only the invoices for
     which that fails are joined back.
     """
-    lines = _lines(valid)
-    invoices = _roll_up(lines, F.max("invoice_ts").alias("last_ts"))
-    exceptions = invoices.where(
-        ~has_one_customer() | (F.to_date("invoice_ts") != F.to_date("last_ts"))
-    ).select("invoice_no", F.col("invoice_ts").alias("opened_ts"), has_one_customer().alias("sound"))
+    spans_days = F.to_date("invoice_ts") != F.to_date("last_ts")
+    exceptions = (
+        _roll_up(lines, ["invoice_no"], F.max("invoice_ts").alias("last_ts"))
+        .where(~has_one_customer() | spans_days)
+        .select("invoice_no", F.col("invoice_ts").alias("opened_ts"), has_one_customer().alias("sound"))
+    )
     return (
         lookup(lines.where(has_one_customer()), exceptions, ["invoice_no"], "left")
         .where(F.coalesce("sound", F.lit(True)))
-        .select(
-            "invoice_no",
-            "customer_id",
-            F.to_date(F.coalesce("opened_ts", "invoice_ts")).alias("full_date"),
-            line_amount().alias("revenue"),
-            "stock_code",
-            "quantity",
-        )
+        .withColumn("full_date", F.to_date(F.coalesce("opened_ts", "invoice_ts")))
     )
 
 
-def _lines(valid: DataFrame) -> DataFrame:
-    return valid.groupBy(*LINE_KEY).agg(*invoice_header())
-
-
-def _roll_up(lines: DataFrame, measure: Column) -> DataFrame:
-    return lines.groupBy("invoice_no").agg(
+def _roll_up(lines: DataFrame, keys: list[str], measure: Column) -> DataFrame:
+    return lines.groupBy(*keys).agg(
         F.min("invoice_ts").alias("invoice_ts"),
         F.min("customer_id").alias("customer_id"),
         F.max("greatest_customer_id").alias("greatest_customer_id"),

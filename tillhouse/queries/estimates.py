@@ -51,7 +51,7 @@ def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for every customer as of 90 days ago, and whether each was then bought."""
-    return backtest_offers(inputs.line_sales(spark, data_dir))
+    return backtest_offers(inputs.basket_items(spark, data_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from tillhouse.analytics.monthly import restate_months
 from tillhouse.jobs import build, merge, refresh
 from tillhouse.jobs.landing import reload_files
 from tillhouse.plans.cleaning import valid_rows
-from tillhouse.plans.sales import invoice_sales
+from tillhouse.plans.sales import sales_before_and_after
 from tillhouse.queries import inputs
 from tillhouse.schemas import LINEAGE, Table
 from tillhouse.session import concurrently
-from tillhouse.sources.datasets import both_loads, first_load, next_load
+from tillhouse.sources.datasets import first_load, next_load
 
 
 def landing_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,8 @@ def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reported months the next load changes, and by how much."""
-    after = invoice_sales(valid_rows(both_loads(spark, data_dir)))
-    return restate_months(inputs.invoice_sales(spark, data_dir), after)
+    load = valid_rows(next_load(spark, data_dir))
+    return restate_months(sales_before_and_after(inputs.valid(spark, data_dir), load))
 
 
 def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame:

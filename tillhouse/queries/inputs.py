@@ -39,6 +39,11 @@ def line_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.line_sales(valid(spark, data_dir))
 
 
+def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the distinct products of each invoice in the facts of the landed rows."""
+    return sales.basket_items(valid(spark, data_dir))
+
+
 def main_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return `customer_id, country_name` with each customer's main country."""
     pairs = normalised.customer_countries(clean(spark, data_dir))

@@ -68,12 +68,12 @@ def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products on five or more common invoices, with confidence and lift."""
-    return products.bought_together(inputs.line_sales(spark, data_dir))
+    return products.bought_together(inputs.basket_items(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products, of any size, on at least 0.5% of all invoices and at least ten."""
-    return products.common_baskets(inputs.line_sales(spark, data_dir))
+    return products.common_baskets(inputs.basket_items(spark, data_dir))
 
 
 def stock_code_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import utc_now
-from tillhouse.jobs.build import write_conflicts, write_invoices
+from tillhouse.jobs.findings import warn_about
 from tillhouse.plans import direct, normalised, star
 from tillhouse.queries import inputs
 from tillhouse.schemas import LINEAGE, Table
@@ -36,13 +36,11 @@ def ods_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ods_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header per invoice; invoices that name several customers are reported instead."""
+    summaries = materialize(normalised.summarise_invoices(inputs.clean(spark, data_dir)))
     with inputs.new_store(spark).transaction() as draft:
-        invoices, _ = concurrently(
-            spark,
-            lambda: write_invoices(draft, inputs.clean(spark, data_dir)),
-            lambda: write_conflicts(draft, inputs.valid(spark, data_dir)),
-        )
-    return invoices
+        disputed = draft.replace(Table.DISPUTED_INVOICES, normalised.disputed_invoices(summaries))
+        warn_about(draft, Table.DISPUTED_INVOICES, disputed)
+    return normalised.sound_invoices(summaries)
 
 
 def ods_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

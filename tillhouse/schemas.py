@@ -87,6 +87,7 @@ class Table:
 
     SHEET_PROFILE = "reports.sheet_profile"
     UNREADABLE_FILES = "reports.unreadable_files"
+    DISPUTED_INVOICES = "reports.disputed_invoices"
     AUDIT = "reports.audit"
     REFUSALS = "reports.refusals"
     EXPORT_SIZES = "reports.export_sizes"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.frames import empty_frame, small_frame
 from tillhouse.operators.joins import lookup
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Files
@@ -113,7 +113,7 @@ class Draft(Snapshot):
         return written
 
     def _rewrite_without(self, name: str, stored: DataFrame, keys: DataFrame) -> None:
-        files = {"/".join(uri.split("/")[-_FILE_DEPTH:]) for uri in stored.inputFiles()}
+        files = {_below_root(uri) for uri in stored.inputFiles()}
         if not files:
             return
         file = F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH).alias("_file")
@@ -170,6 +170,20 @@ class TableStore:
             raise
         draft._commit()
 
+    def unused_files(self) -> DataFrame:
+        """Return `path, size_bytes, modified_at` of the data files that no table holds any more.
+
+        They are left for a retention job to remove, once older snapshots have no readers. Files of
+        a job that is still running are listed too, so retention should go by age.
+        """
+        snapshot, files = self.snapshot(), Files(self.spark)
+        folders = filter(files.exists, (f"{self.root}/{name.replace('.', '/')}" for name in snapshot))
+        listing = self.spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+        held = [(_below_root(uri),) for name in snapshot for uri in snapshot.read(name).inputFiles()]
+        is_held = F.substring_index("path", "/", -_FILE_DEPTH) == F.col("held")
+        unused = listing.join(small_frame(self.spark, held, "held string"), is_held, "left_anti")
+        return unused.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
+
     def _newest_commit(self) -> dict:
         # Commits are numbered without gaps, so a few probes find the last without listing them.
         files = Files(self.spark)
@@ -184,5 +198,9 @@ class TableStore:
         return {"version": version, **json.loads(files.read_text(_commit_path(self.root, version)))}
 
 
+def _below_root(file_uri: str) -> str:
+    return "/".join(file_uri.split("/")[-_FILE_DEPTH:])
+
+
 def _commit_path(root: str, version: int) -> str:
     return f"{root}/_commits/{version:010d}.json"
