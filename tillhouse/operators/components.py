@@ -1,17 +1,16 @@
 """Connected components of a graph given as a table of edges."""
 
-import sys
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
+from tillhouse.session import ship_with_tasks
 
 TASK_EDGES = 500_000
 
@@ -88,4 +87,4 @@ def _union_find(edges: list[tuple]) -> dict:
     return {node: root_of(node) for node in parents}
 
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -1,11 +1,9 @@
 """Exact counts of items that share baskets, without a row for each pair in each basket."""
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.groups import top_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, ship_with_tasks
 
 STRIPE_ITEMS = 512
 TASK_BASKETS = 200_000
@@ -159,4 +157,4 @@ def _add_up(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("item", "partner").agg(F.sum("baskets").alias("baskets"))
 
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

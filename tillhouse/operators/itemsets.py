@@ -1,18 +1,17 @@
 """Exact frequent item sets, with a limit on what any one task has to hold."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
+from tillhouse.session import ship_with_tasks
 
 TASK_ITEMS = 1_000_000
 
@@ -108,4 +107,4 @@ def _grow(
             yield [code, *suffix], baskets
 
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -1,14 +1,14 @@
 """Summaries of a table's content, exact and estimated."""
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import ship_with_tasks
+
 # HyperLogLog sketches with 2^14 registers: at most 16 KB each, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -92,4 +92,4 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float, error:
     )
 
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

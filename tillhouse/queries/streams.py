@@ -26,7 +26,7 @@ def stream_staging_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     loads = [first_load(spark, data_dir), next_load(spark, data_dir)]
     replay(loads, "_source_file", partial(rows.start_cleaning, store=store), deliveries=1)
-    return store.read(Table.LIVE_ROWS)
+    return store.read(Table.STREAMED_ROWS)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,8 +93,8 @@ class Table:
     EXPORT_SIZES = "reports.export_sizes"
 
     # Kept current by streams.
-    LIVE_ROWS = "live.clean_rows"
-    LIVE_REJECTS = "live.rejected_rows"
+    STREAMED_ROWS = "staging.streamed_rows"
+    STREAMED_REJECTS = "quarantine.streamed_rejects"
     LIVE_DAILY_REVENUE = "live.daily_revenue"
     LIVE_CUSTOMER_COUNTRIES = "live.customer_countries"
     LIVE_CUSTOMERS = "live.customers"

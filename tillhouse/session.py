@@ -1,12 +1,13 @@
 """Creating a Spark session and running work on it."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -35,6 +36,12 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def ship_with_tasks(*module_names: str) -> None:
+    """Send these modules' code along with the tasks that use it, so executors need not install it."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -117,7 +117,8 @@ class Draft(Snapshot):
         if not files:
             return
         file = F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH).alias("_file")
-        matches = lookup(stored.select(*keys.columns, file), keys, keys.columns, "left_semi")
+        placed = stored.select(*keys.columns, file).distinct()
+        matches = lookup(placed, keys, keys.columns, "left_semi")
         # At most one name per data file, and planning any scan of the table lists those already.
         touched = {row[0] for row in matches.select("_file").distinct().collect()}
         if not touched:

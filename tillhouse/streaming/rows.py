@@ -10,12 +10,13 @@ from tillhouse.plans.cleaning import rejected_rows, valid_rows
 from tillhouse.schemas import LANDING_SCHEMA, TYPED_FIELDS, Table
 from tillhouse.sources.store import Draft, TableStore
 from tillhouse.sources.workbooks import read_workbooks
+from tillhouse.streaming.distinct import first_arrivals
 from tillhouse.streaming.sink import start_stream
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Pass on the eight typed values of each distinct valid row once, however late its copies."""
-    return valid_rows(raw).select(*TYPED_FIELDS).dropDuplicates()
+    return first_arrivals(valid_rows(raw).select(*TYPED_FIELDS))
 
 
 def start_landing(files: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
@@ -30,7 +31,7 @@ def start_landing(files: DataFrame, store: TableStore, interval: str | None = No
 
 def start_cleaning(raw: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Append the clean rows of arriving landing rows to one table, and the rejects to another."""
-    outputs = {Table.LIVE_ROWS: clean_stream(raw), Table.LIVE_REJECTS: rejected_rows(raw)}
+    outputs = {Table.STREAMED_ROWS: clean_stream(raw), Table.STREAMED_REJECTS: rejected_rows(raw)}
     # Both outputs travel in one stream, each in a column of its own, so that they commit together.
     columns = {table: table.replace(".", "_") for table in outputs}
     both = stack(df.select(F.struct("*").alias(columns[table])) for table, df in outputs.items())

@@ -3,12 +3,12 @@
 import threading
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.scratch import scratch_scope
-from tillhouse.session import session_settings
+from tillhouse.session import is_local, session_settings
 from tillhouse.sources.store import Draft, TableStore
 
 # No row is ever too late, so state is never evicted and has to be able to outgrow the heap.
@@ -57,5 +57,12 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
-    with _starting, session_settings(stream.sparkSession, _STATE_SETTINGS):
+    with _starting, session_settings(store.spark, _state_settings(store.spark)):
         return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    # Every partition is a database to commit in every batch; one machine needs only one per core.
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

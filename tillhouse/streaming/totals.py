@@ -15,6 +15,7 @@ from tillhouse.schemas import LINE_KEY, Table
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.store import Draft, TableStore
+from tillhouse.streaming.distinct import first_arrivals
 from tillhouse.streaming.rows import clean_stream
 from tillhouse.streaming.sink import start_stream
 
@@ -89,7 +90,7 @@ def start_monthly_metrics(raw: DataFrame, store: TableStore, interval: str | Non
     """
     valid = valid_rows(raw)
     # Every row can redate or dispute its invoice, but only the first of a line adds revenue.
-    amounts = valid.select(*LINE_KEY).dropDuplicates().select("invoice_no", line_amount().alias("amount"))
+    amounts = first_arrivals(valid.select(*LINE_KEY)).select("invoice_no", line_amount().alias("amount"))
     invoices = (
         stack([valid.select("invoice_no", "customer_id", "invoice_ts"), amounts])
         .groupBy("invoice_no")
