@@ -1,6 +1,6 @@
 """Sketched reports against exact figures, and models against held-out data and simple baselines."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -151,7 +151,8 @@ def test_the_forecast_beats_the_recent_mean(spark, folder, is_large):
     countries = sales[age >= 28].country_name.unique()
     assert found.groupby("country_name").full_date.nunique().to_dict() == dict.fromkeys(countries, 28)
     actual = sales[age < 28].groupby(["country_name", "full_date"]).revenue.sum().to_dict()
-    assert list(found.actual_revenue) == [actual.get(key, 0) for key in zip(found.country_name, found.full_date)]
+    days = zip(found.country_name, found.full_date)
+    assert list(found.actual_revenue) == [actual.get(day, 0) for day in days]
     assert np.isfinite(found.forecast_revenue).all() and (found.forecast_revenue >= 0).all()
 
     if is_large:
@@ -184,6 +185,14 @@ def test_what_held_out_customers_do_later_never_reaches_a_model(spark, tmp_path_
     pd.testing.assert_frame_equal(one.drop(columns=outcome), other.drop(columns=outcome))
 
 
+def test_one_huge_invoice_does_not_move_the_forecast(spark, tmp_path):
+    mondays = [date(2021, 1, 4) + timedelta(weeks=n) for n in range(12)]
+    rows = [sale(invoice=str(day), invoice_date=str(day)) for day in mondays]
+    rows.append(sale(invoice="huge", invoice_date="2021-02-16", quantity="1000000"))
+    forecast = estimates.daily_revenue_forecast(spark, write_dataset(tmp_path, invoice_raw=rows))
+    assert rows_of(forecast, "actual_revenue", "forecast_revenue") == [(0, 0)] * 24 + [(2.5, 2.5)] * 4
+
+
 def test_identical_customers_share_one_segment(spark, tmp_path):
     rows = [sale(invoice=str(n), customer_id=str(n), price="0.1") for n in range(9)]
     segments = estimates.customer_segments(spark, write_dataset(tmp_path, invoice_raw=rows))

@@ -1,4 +1,4 @@
-"""Daily revenue per country, forecast as a recent level times a weekly pattern."""
+"""Daily revenue per country, forecast from the same weekday of recent weeks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,56 +8,43 @@ from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
 
-# Each week counts this much of the week after it, for the level and for the weekly pattern.
-LEVEL_DECAY = 0.8
-PATTERN_DECAY = 0.97
-# A country's own pattern counts as much as the common one once it rests on this many invoices.
-PATTERN_PRIOR_INVOICES = 500
-
 
 def country_days(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Return `country_name, full_date, revenue, invoices`, by each customer's main country."""
+    """Return `country_name, full_date, revenue`, by each customer's main country."""
     countries = customers.select("customer_id", "country_name")
     return (
         lookup(customer_days(sales), countries, ["customer_id"])
         .groupBy("country_name", "full_date")
-        .agg(total("revenue").alias("revenue"), F.sum("invoices").alias("invoices"))
+        .agg(total("revenue").alias("revenue"))
     )
 
 
-def forecast_revenue(daily: DataFrame, origin: Column, horizon_days: int = 28) -> DataFrame:
+def forecast_revenue(daily: DataFrame, origin: Column, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
     """Forecast the days after the date `origin` from the `country_days` up to it.
 
-    Weights fall by whole weeks, so every weekday is weighed alike. A small country's few invoices
-    say little about its weekdays, so its pattern leans on that of all countries together.
+    A day gets the median of its weekday over the last `weeks`, or since the country's first sale if
+    that is later. Days without sales count as 0. The median makes the absolute error least, and one
+    huge invoice does not move it.
     """
-    weeks_ago = F.floor(F.datediff(origin, "full_date") / 7)
-    revenue = F.col("revenue").cast("double")
-    pattern_weight = F.pow(PATTERN_DECAY, weeks_ago)
-    weekday_sums = [
-        F.sum(F.when(F.weekday("full_date") == weekday, revenue * pattern_weight).otherwise(0))
-        for weekday in range(7)
-    ]
-    shares = F.array(*(F.try_divide(part, F.sum(revenue * pattern_weight)) for part in weekday_sums))
-
     history = daily.where(F.col("full_date") <= origin)
-    common_shares, weeks = history.agg(shares, F.max(weeks_ago) + 1).first()
-    level_weights = (1 - LEVEL_DECAY ** (weeks or 1)) / (1 - LEVEL_DECAY)
-    countries = history.groupBy("country_name").agg(
-        (F.sum(revenue * F.pow(LEVEL_DECAY, weeks_ago)) / level_weights).alias("weekly_revenue"),
-        shares.alias("shares"),
-        F.sum(F.col("invoices") * pattern_weight).alias("evidence"),
+    first_day = F.greatest(F.min("full_date"), F.date_sub(origin, 7 * weeks - 1))
+    countries = history.groupBy("country_name").agg(first_day.alias("first_day"))
+
+    def days(first: Column, last: Column) -> DataFrame:
+        spread = countries.select("country_name", F.explode(F.sequence(first, last)).alias("full_date"))
+        return spread.withColumn("weekday", F.weekday("full_date"))
+
+    medians = (
+        days(F.col("first_day"), origin)
+        .join(history, ["country_name", "full_date"], "left")
+        .groupBy("country_name", "weekday")
+        .agg(F.median(or_zero("revenue")).alias("forecast_revenue"))
     )
-
-    weekday = F.weekday("full_date")
-    common = F.coalesce(F.lit(common_shares)[weekday], F.lit(1 / 7))
-    own = F.coalesce(F.col("shares")[weekday], common)
-    trust = F.col("evidence") / (F.col("evidence") + PATTERN_PRIOR_INVOICES)
-    ahead = F.sequence(F.date_add(origin, 1), F.date_add(origin, horizon_days))
-    return countries.withColumn("full_date", F.explode(ahead)).select(
-        "country_name",
-        "full_date",
-        (F.col("weekly_revenue") * (trust * own + (1 - trust) * common)).alias("forecast_revenue"),
+    return (
+        days(F.date_add(origin, 1), F.date_add(origin, horizon_days))
+        .join(medians, ["country_name", "weekday"], "left")
+        .select("country_name", "full_date", "forecast_revenue")
+        .fillna(0)
     )
 
 
