@@ -113,12 +113,13 @@ def tangled_rows(seed: int, invoices: range, faulty: bool) -> list[tuple]:
         customer = 1 if number % 3 == 0 else invoice.randrange(2, 10 + number // 4)
         for _ in range(invoice.randrange(1, 14)):
             sold = opened + timedelta(minutes=invoice.choice([0, 0, 0, 1, 151]))
+            precision = delivery.choice(["minutes", "seconds"])
             line = {
                 "invoice": str(number),
                 "stock_code": invoice.choice([*_CODES, f"N{number // 20}"]),
                 "description": invoice.choice(_NAMES),
                 "quantity": invoice.choice(["1", "1", "2", "012"]),
-                "invoice_date": sold.isoformat(delivery.choice(" T"), delivery.choice(["minutes", "seconds"])),
+                "invoice_date": sold.isoformat(delivery.choice(" T"), precision),
                 "price": invoice.choice(["2.5", "2.50", "1.00005"]),
                 "customer_id": f"{customer}{delivery.choice(['', '.0', ' '])}",
                 "country": invoice.choice(_COUNTRIES),

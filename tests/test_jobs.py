@@ -69,6 +69,11 @@ def test_a_faulty_load_is_refused_with_its_reasons_and_changes_nothing(spark, wa
     assert rows_of(warehouse.read(Table.INVOICE_CONFLICTS), "customer_id") == [(1,), (7,)]
 
 
+def test_the_audit_query_explains_a_refusal(spark, tmp_path):
+    findings = runs.warehouse_audit(spark, write_dataset(tmp_path, invoice_raw=[sale(price="100000000")]))
+    assert rows_of(findings) == [(Table.LANDING, "faulty_rows", "fatal_cell", 1)]
+
+
 def test_a_constraint_broken_by_the_build_itself_is_caught_before_publishing(spark, warehouse, monkeypatch):
     build_fact, before = star.build_fact, published_files(warehouse)
     shifted = F.col("product_id") + 1

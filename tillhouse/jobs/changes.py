@@ -76,8 +76,13 @@ def write_changes(
 
     Each action's rows lie in files of their own, so labelling the whole table needs no join.
     """
-    draft.delete(table, outdated)
+    if not outdated.isEmpty():
+        draft.delete(table, outdated)
     kept = draft.read(table)
-    appends = [partial(draft.append, table, df.select(*kept.columns)) for df in rows_by_action.values()]
-    parts = [("unchanged", kept), *zip(rows_by_action, concurrently(draft.spark, *appends))]
+
+    def add(rows: DataFrame) -> DataFrame:
+        return kept.limit(0) if rows.isEmpty() else draft.append(table, rows.select(*kept.columns))
+
+    added = concurrently(draft.spark, *(partial(add, rows) for rows in rows_by_action.values()))
+    parts = [("unchanged", kept), *zip(rows_by_action, added)]
     return stack(df.withColumn("action", F.lit(action)) for action, df in parts)

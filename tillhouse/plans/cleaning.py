@@ -2,6 +2,8 @@
 
 A *typed* row has its text parsed. It is *valid* if it describes a real sale. The *clean* rows are
 the valid ones without copies, and every later table is built from them.
+
+The larger constant expressions are cached, as building one takes hundreds of calls into the JVM.
 """
 
 from functools import cache

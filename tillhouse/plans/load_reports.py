@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import line_amount, total
-from tillhouse.operators.profiling import distinct_rows
+from tillhouse.functions.parsing import parse_timestamp
+from tillhouse.operators.profiling import distinct_rows, profile
 from tillhouse.plans import cleaning
 from tillhouse.plans.sales import invoice_sales
 from tillhouse.schemas import RAW_FIELDS, TYPED_FIELDS
@@ -18,6 +19,13 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
     return rows.where(extra > 0).withColumn("extra_copies", extra).drop("copies")
 
 
+def profile_landed_sheets(raw: DataFrame) -> DataFrame:
+    """Count each landed sheet's rows, duplicates and missing values, and find its date range."""
+    sheet = ["_source_file", "source_sheet"]
+    rows = raw.select(*sheet, *RAW_FIELDS)
+    return profile(rows, sheet, ["customer_id", "description"], parse_timestamp("invoice_date"))
+
+
 def rule_funnel(raw: DataFrame) -> DataFrame:
     """Count, per source file, the rows that are left after each cleaning rule."""
     typed = cleaning.type_rows(raw)

@@ -30,6 +30,11 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_reports.repeated_rows(first_load(spark, data_dir))
 
 
+def landed_sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of every sheet as it was landed, to hold against that of the source."""
+    return load_reports.profile_landed_sheets(first_load(spark, data_dir))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source file survive each cleaning rule."""
     return load_reports.rule_funnel(first_load(spark, data_dir))

@@ -29,6 +29,11 @@ def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.retention_by_month(inputs.invoice_sales(spark, data_dir))
 
 
+def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's revenue in each active month, with their first month: the basis of retention."""
+    return monthly.with_first_month(monthly.customer_months(inputs.invoice_sales(spark, data_dir)))
+
+
 def country_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four monthly metrics by the customers' main country."""
     sales = inputs.invoice_sales(spark, data_dir)
