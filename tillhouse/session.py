@@ -28,11 +28,13 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     """Return a session tuned for the warehouse jobs.
 
     With `cores` it runs on this machine; without, the master and the partition counts are left to
-    `spark-submit`. The settings only affect speed: results are the same in any session.
+    `spark-submit`. The library also works in any other session, whatever its time zone.
     """
     builder = SparkSession.builder.appName("tillhouse").config(map=SETTINGS)
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        # The embedded database keeps times in the JVM's zone.
+        builder = builder.config("spark.driver.extraJavaOptions", "-Duser.timezone=UTC")
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -48,6 +48,7 @@ class Database:
 
         Without one, a single-machine session gets an embedded in-memory database, which only its
         own process sees. The executors of a cluster could not reach that, so there it is an error.
+        Run the JVM on UTC for it: in a zone with summer time, it shifts one hour of every autumn.
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url, int(spark.conf.get(CONNECTIONS_SETTING, "8")))
