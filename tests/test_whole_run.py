@@ -56,11 +56,29 @@ def test_a_stopped_run_resumes_at_its_unfinished_step(spark, store):
     assert rows_of(store.read(Table.LANDING)) == landed
 
 
-def test_each_step_runs_alone_from_the_command_line(spark, tmp_path, capsys):
-    def output_of(*arguments) -> str:
+@pytest.fixture
+def output_of(spark, capsys):
+    """Run a command that has to succeed, and return what it printed, without spaces."""
+
+    def run(*arguments) -> str:
         assert main([str(argument) for argument in arguments]) == 0
         return capsys.readouterr().out.replace(" ", "")
 
+    return run
+
+
+def test_the_commands_that_need_no_built_warehouse(output_of, tmp_path):
+    inbox, live = tmp_path / "inbox", tmp_path / "live"
+    inbox.mkdir()
+    (inbox / "a.xlsx").write_bytes(ledger_workbook())
+    assert "|f_transactions|11|73.5003|" in output_of("direct", inbox, tmp_path / "out")
+    assert "|raw.invoice_rows|23|" in output_of("stream", "landing", inbox, live)
+    assert ".parquet" not in output_of("unused", live)
+    data_dir = write_dataset(tmp_path, invoice_raw=LEDGER)
+    assert "|2010|3|35.5000|" in output_of("query", "monthly_revenue", data_dir)
+
+
+def test_each_step_runs_alone_from_the_command_line(output_of, tmp_path):
     source, late, warehouse = tmp_path / "a.xlsx", tmp_path / "late.xlsx", tmp_path / "warehouse"
     assert main(["land", str(source), str(warehouse)]) == main(["build", str(warehouse)]) == 1
     assert not warehouse.exists()

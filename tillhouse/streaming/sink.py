@@ -44,16 +44,18 @@ def start_stream(
                 draft.clear(table, tables[table])
 
     def commit_batch(batch: DataFrame, batch_no: int) -> None:
-        last_batch = store.snapshot().notes.get(note, -1)
+        # Batch numbers start again with a new checkpoint, which also gives the stream a new id.
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last_id, last_batch = store.snapshot().notes.get(note, (stream_id, -1))
+        if stream_id != last_id or batch_no - last_batch not in (0, 1):
+            raise RuntimeError(f"The checkpoint of stream {name} does not belong to its tables")
         if batch_no == last_batch:
             # Spark's own state advances only if the batch is evaluated.
             batch.write.save(format="noop", mode="append")
-        elif batch_no == last_batch + 1:
-            with scratch_scope(store.spark), store.transaction() as draft:
-                apply_batch(draft, batch)
-                draft.notes[note] = batch_no
-        else:
-            raise RuntimeError(f"Stream {name} is at batch {batch_no}, but its tables at {last_batch}")
+            return
+        with scratch_scope(store.spark), store.transaction() as draft:
+            apply_batch(draft, batch)
+            draft.notes[note] = (stream_id, batch_no)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
