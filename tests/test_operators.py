@@ -93,12 +93,11 @@ def test_periods_follow_changes_within_and_across_days(spark):
     assert rows_of(change_periods(df, ["key"], "at", "value")) == expected
 
 
-@pytest.mark.parametrize("task_edges", [1, 100_000])
-def test_components_span_long_chains_hubs_and_cycles(spark, task_edges):
+def test_components_span_long_chains_hubs_and_cycles(spark):
     nodes = random.Random(3).sample(range(1000), 260)
     chain, hub, ring = nodes[:150], nodes[150:250], nodes[250:]
     edges = [*zip(chain, chain[1:]), *((hub[0], n) for n in hub), *zip(ring, ring[1:] + ring[:1])]
-    found = connected_components(frame(spark, edges * 2, "one int, other int"), task_edges)
+    found = connected_components(frame(spark, edges * 2, "one int, other int"))
     groups = (chain, hub, ring)
     assert rows_of(found) == sorted((n, min(group)) for group in groups for n in group if n > min(group))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.queries import cleaning, estimates, quality, reports, tables
 from tillhouse.session import session_settings
 
@@ -34,6 +34,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
     assert sum(sizes) == 300_000 and max(sizes) <= 10_000
 
 
+@pytest.mark.parametrize("how, expected", [("inner", 20_000), ("left", 30_000), ("left_semi", 20_000)])
+def test_salting_splits_a_hot_key_of_any_size(spark, how, expected):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    table = spark.range(30_000).where("id = 0 OR id % 3 = 1").toDF("key")
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, table, ["key"], ["id"], how)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == expected and max(sizes) < expected / 6
+
+
 @pytest.mark.parametrize(
     "query",
     [

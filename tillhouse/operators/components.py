@@ -1,31 +1,23 @@
 """Connected components of a graph given as a table of edges."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
-from tillhouse.session import ship_with_tasks
-
-TASK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Return `node, root` for each linked node other than `root`, the least of its component.
 
     `edges` has two filled columns of one orderable type. Each pass applies the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     which about halve every chain. They are written as a minimum and a join, so no node's neighbours
-    are ever gathered. Between passes, tasks contract their own edges, `task_edges` at a time.
+    are ever gathered.
     """
-    links = _contract_in_tasks(_pointing_down(edges, *edges.columns).distinct(), task_edges)
+    links = materialize(_pointing_down(edges, *edges.columns).distinct())
     while not _is_settled(links):
-        links = _contract_in_tasks(_small_star(_large_star(links)), task_edges)
+        links = materialize(_large_star(_small_star(links)))
     return links
 
 
@@ -57,34 +49,3 @@ def _is_settled(links: DataFrame) -> bool:
     ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "node"))
     degrees = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("links"))
     return degrees.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
-
-
-def _contract_in_tasks(links: DataFrame, task_edges: int) -> DataFrame:
-    schema = to_arrow_schema(links.schema)
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
-        while chunk := list(islice(edges, task_edges)):
-            roots = _union_find(chunk)
-            yield pa.record_batch([list(roots), list(roots.values())], schema=schema)
-
-    return materialize(links.mapInArrow(contract, links.schema))
-
-
-def _union_find(edges: list[tuple]) -> dict:
-    parents: dict = {}
-
-    def root_of(node):
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    for edge in edges:
-        low, high = sorted(map(root_of, edge))
-        if low != high:
-            parents[high] = low
-    return {node: root_of(node) for node in parents}
-
-
-ship_with_tasks(__name__)

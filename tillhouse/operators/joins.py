@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import newest_first
 from tillhouse.operators.frames import stack
 from tillhouse.operators.groups import first_per_key
+from tillhouse.session import shuffle_partitions
+
+# Salts are hashed to partitions, so it takes several for each to even them out.
+SALTS_PER_PARTITION = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +29,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return joined.withColumn(key, F.greatest(key, key))
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, but a hot key is always spread over all tasks, whatever its size in bytes.
+
+    Rows are salted by the columns `spread_by`, which should vary within a key. A row of `table` is
+    copied once for each salt that occurs with its key, so a rare key is not copied at all. `rows`
+    is read twice.
+    """
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts))
+    salted, salted_key = rows.withColumn("_salt", salt), [*on, "_salt"]
+    copies = salted.select(*salted_key).distinct().join(table, list(on))
+    return salted.join(copies, salted_key, how).drop("_salt")
+
+
 def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Give each probe the latest event of its key at or before its time, as the struct `match`.
 
