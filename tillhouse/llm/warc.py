@@ -27,6 +27,7 @@ _RECORD_SCHEMA = (
     "archive string, offset long, length long"
 )
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER_BYTES = 400
 _READ_BYTES = 8192
 
 
@@ -43,8 +44,8 @@ def write_archives(
     """Write one record per row to `*.warc.gz` files in a new folder.
 
     The payload is the html in UTF-8. Of rows with equal payloads of at least `min_revisit_bytes`, the
-    smallest id is a response and the others revisit it. An archive takes about `archive_bytes` of
-    payload. Each record is its own gzip member, so it can be read from its offset. Files go through
+    smallest id is a response and the others revisit it. An archive takes up to about `archive_bytes`
+    of records. Each record is its own gzip member, so it can be read from its offset. Files go through
     Spark's commit protocol: a repeated task leaves no second copy.
 
     A null html is empty. A null URL is written as `about:invalid`, and white space and control
@@ -64,14 +65,13 @@ def write_archives(
     )
     sizes = settle(rows.select("record", "capture", "digest", F.length("payload").alias("bytes")))
     revisits = _revisits(sizes.where(F.col("bytes") >= min_revisit_bytes))
-    total_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
-    archives = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / archive_bytes))
-    dealt = rows.repartition(archives, "record").join(
-        revisits.repartition(archives, "record").hint("shuffle_hash"), "record", "left"
-    )
-    members = map_rows(dealt.select("record", "capture", "payload", "digest", "original"), _members, "value binary")
+    decided = rows.join(revisits.hint("shuffle_hash"), "record", "left")
+    members = map_rows(decided.select("record", "capture", "payload", "digest", "original"), _members, "value binary")
+
+    record_bytes = (sizes.agg(F.avg("bytes")).first()[0] or 0) + _HEADER_BYTES
+    writer = members.select(F.col("value").cast("string")).write
     # The text writer copies bytes as they are, and its separator is each member's last byte.
-    members.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    writer.option("maxRecordsPerFile", math.ceil(archive_bytes / record_bytes)).text(folder, "none", lineSep="\0")
     files = Files(spark)
     for number, name in enumerate(name for name in files.names_in(folder) if name.startswith("part-")):
         files.move(f"{folder}/{name}", f"{folder}/pages-{number:06}.warc.gz")
