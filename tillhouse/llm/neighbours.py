@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.centroids import Centroids
 from tillhouse.llm.tasks import settle
-from tillhouse.llm.vectors import BLOCK_ROWS, MATCH_SCHEMA, Block, best_matches, block_matches, usable_vectors
+from tillhouse.llm.vectors import BLOCK_ROWS, MATCH_SCHEMA, Block, Scoreboard, usable_vectors
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.groups import top_per_key
 
@@ -77,7 +77,7 @@ class VectorIndex:
         blocks = max(math.ceil(queries.count() / most_rows), 1)
 
         def scan(asked: pa.Table, tile: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([best_matches(_scan_lists(asked, tile, dimensions, k), k)])
+            return pa.Table.from_batches([_scan_lists(asked, tile, dimensions, k)])
 
         block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
         probes = self._probes(queries, k, ratio, tile_rows).withColumn("block", block)
@@ -91,8 +91,10 @@ class VectorIndex:
         sample = Block.of(_sample(queries, queries.count(), sample_rows, seed=0), dimensions)
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (Block.of(batch, dimensions) for batch in batches)
-            yield best_matches((part for block in blocks for part in block_matches(sample, block, k)), k)
+            board = Scoreboard(sample, k)
+            for batch in batches:
+                board.offer(Block.of(batch, dimensions), np.arange(len(sample.ids)))
+            yield board.result()
 
         truth = _merged(self.entries.select("id", "vector").mapInArrow(brute_force, MATCH_SCHEMA), k)
         located = self.entries.join(F.broadcast(truth), F.col("id") == F.col("vec_id"))
@@ -198,16 +200,15 @@ def _short_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.
     return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
 
 
-def _scan_lists(asked: pa.Table, tile: pa.Table, dimensions: int, k: int) -> Iterator[np.ndarray]:
+def _scan_lists(asked: pa.Table, tile: pa.Table, dimensions: int, k: int) -> pa.RecordBatch:
     """Score each list of a tile against the queries that selected it."""
-    if not asked.num_rows or not tile.num_rows:
-        return
-    queries, candidates = Block.of(asked, dimensions), Block.of(tile, dimensions)
+    board, candidates = Scoreboard(Block.of(asked, dimensions), k), Block.of(tile, dimensions)
     selections = asked["lists"].combine_chunks()
     selected, selectors = selections.flatten().to_numpy(), selections.value_parent_indices().to_numpy()
     lists = tile["list"].to_numpy()
     for number in np.intersect1d(selected, lists):
-        yield from block_matches(queries.take(selectors[selected == number]), candidates.take(lists == number), k)
+        board.offer(candidates.take(lists == number), selectors[selected == number])
+    return board.result()
 
 
 def _merged(matches: DataFrame, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Vectors as matrices, and the best inner products between two blocks of them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,6 @@ BLOCK_ROWS = 1024
 MATCH_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
 _MATCH = np.dtype([("query_id", "i8"), ("rank", "i4"), ("vec_id", "i8"), ("score", "f8")])
-_HELD_MATCHES = 500_000
 
 
 class Block(NamedTuple):
@@ -48,39 +47,57 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
 
 
-def block_matches(queries: Block, candidates: Block, k: int) -> Iterator[np.ndarray]:
-    """Yield, block by block, matches that include each query's `k` best. None has the query's own id.
-
-    A matrix product finds the contenders, but rounds differently from place to place. Their scores
-    are therefore summed again from left to right, so that equal vectors tie wherever they lie.
-    """
-    for asked in queries.slices():
-        for offered in candidates.slices():
-            is_other = asked.ids[:, None] != offered.ids
-            rough = np.where(is_other, asked.vectors @ offered.vectors.T, -np.inf)
-            # Repeated ids count once, so each repeat lets one more contender in.
-            last = min(k + len(offered.ids) - len(np.unique(offered.ids)), len(offered.ids))
-            rounding = 1e-12 * np.abs(asked.vectors).sum(axis=1) * np.abs(offered.vectors).max()
-            floor = np.partition(rough, -last, axis=1)[:, -last] - rounding
-            rows, columns = np.nonzero(is_other & (rough >= floor[:, None]))
-            scores = np.zeros(len(rows))
-            for ours, theirs in zip(asked.vectors.T, offered.vectors.T):
-                scores += ours[rows] * theirs[columns]
-            matches = np.zeros(len(rows), _MATCH)
-            matches["query_id"], matches["vec_id"], matches["score"] = asked.ids[rows], offered.ids[columns], scores
-            yield matches
-
-
-def best_matches(parts: Iterable[np.ndarray], k: int) -> pa.RecordBatch:
-    """Return each query's `k` best distinct matches, ranked from 1, thinning them as they come."""
-    held, fresh = [np.zeros(0, _MATCH)], 0
-    for part in parts:
-        held.append(part)
-        fresh += len(part)
-        if fresh > max(_HELD_MATCHES, len(held[0])):
-            held, fresh = [_best(np.concatenate(held), k)], 0
-    best = _best(np.concatenate(held), k)
-    return pa.record_batch({name: np.ascontiguousarray(best[name]) for name in _MATCH.names})
+class Scoreboard:
+    """The `k` best matches so far of each of some queries. None has the query's own id."""
+
+    def __init__(self, queries: Block, k: int):
+        self._queries, self._k = queries, k
+        self._bars = np.full(len(queries.ids), -np.inf)
+        self._held, self._unranked = [np.zeros(0, _MATCH)], 0
+
+    def offer(self, candidates: Block, query_rows: np.ndarray) -> None:
+        """Score candidates against the queries at these places."""
+        for start in range(0, len(query_rows), BLOCK_ROWS):
+            for block in candidates.slices():
+                self._held.append(self._contenders(block, query_rows[start : start + BLOCK_ROWS]))
+                self._unranked += len(self._held[-1])
+                if self._unranked > len(self._bars) * self._k:
+                    self._rank()
+
+    def result(self) -> pa.RecordBatch:
+        """Return the matches, ranked from 1."""
+        best = self._rank()
+        return pa.record_batch({name: np.ascontiguousarray(best[name]) for name in _MATCH.names})
+
+    def _contenders(self, offered: Block, query_rows: np.ndarray) -> np.ndarray:
+        """Return the matches that may be among the best.
+
+        A matrix product finds them, but rounds differently from place to place. Their scores are
+        therefore summed again from left to right, so that equal vectors tie wherever they lie.
+        """
+        asked, bars = self._queries.take(query_rows), self._bars[query_rows]
+        rough = asked.vectors @ offered.vectors.T
+        # The query's own id and repeated ids do not count, so each lets one more contender in.
+        last, is_new = self._k + 1 + len(offered.ids) - len(np.unique(offered.ids)), np.isinf(bars)
+        if last <= len(offered.ids):
+            bars[is_new] = np.partition(rough[is_new], -last, axis=1)[:, -last]
+        rounding = 1e-12 * np.abs(asked.vectors).sum(axis=1) * np.abs(offered.vectors).max()
+        rows, columns = np.divmod(np.flatnonzero(rough >= (bars - rounding)[:, None]), len(offered.ids))
+        scores = np.zeros(len(rows))
+        for ours, theirs in zip(asked.vectors.T, offered.vectors.T):
+            scores += ours[rows] * theirs[columns]
+        matches = np.zeros(len(rows), _MATCH)
+        matches["query_id"], matches["vec_id"], matches["score"] = asked.ids[rows], offered.ids[columns], scores
+        return matches[matches["query_id"] != matches["vec_id"]]
+
+    def _rank(self) -> np.ndarray:
+        """Thin the matches to the best, and raise each query's bar to the score of its last."""
+        best = _best(np.concatenate(self._held), self._k)
+        self._held, self._unranked = [best], 0
+        last = best[best["rank"] == self._k]
+        is_full = np.isin(self._queries.ids, last["query_id"])
+        self._bars[is_full] = last["score"][np.searchsorted(last["query_id"], self._queries.ids[is_full])]
+        return best
 
 
 def _best(matches: np.ndarray, k: int) -> np.ndarray:
