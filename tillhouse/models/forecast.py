@@ -1,6 +1,6 @@
-"""Daily revenue per country, forecast from the same weekday of recent weeks."""
+"""Daily revenue per country, forecast from the same weekday of all earlier weeks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.timeline import customer_days, days_before_end
@@ -19,26 +19,35 @@ def country_days(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def forecast_revenue(daily: DataFrame, origin: Column, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
+def forecast_revenue(
+    daily: DataFrame, origin: Column, horizon_days: int = 28, half_life_days: float = 42
+) -> DataFrame:
     """Forecast the days after the date `origin` from the `country_days` up to it.
 
-    A day gets the median of its weekday over the last `weeks`, or since the country's first sale if
-    that is later. Days without sales count as 0. The median makes the absolute error least, and one
-    huge invoice does not move it.
+    A day gets the weighted median of its weekday since the country's first sale, where a day's weight
+    halves with every `half_life_days` of age. Days without sales count as 0. The median makes the
+    absolute error least, and one huge invoice does not move it.
     """
     history = daily.where(F.col("full_date") <= origin)
-    first_day = F.greatest(F.min("full_date"), F.date_sub(origin, 7 * weeks - 1))
-    countries = history.groupBy("country_name").agg(first_day.alias("first_day"))
+    countries = history.groupBy("country_name").agg(F.min("full_date").alias("first_day"))
 
     def days(first: Column, last: Column) -> DataFrame:
         spread = countries.select("country_name", F.explode(F.sequence(first, last)).alias("full_date"))
         return spread.withColumn("weekday", F.weekday("full_date"))
 
+    # The calendar bounds these windows.
+    weekday = Window.partitionBy("country_name", "weekday")
+    so_far = weekday.orderBy("revenue", "full_date").rowsBetween(Window.unboundedPreceding, 0)
     medians = (
         days(F.col("first_day"), origin)
+        .withColumn("weight", F.pow(0.5, F.datediff(origin, "full_date") / half_life_days))
         .join(history, ["country_name", "full_date"], "left")
+        .withColumn("revenue", or_zero("revenue"))
+        .withColumn("weight_so_far", F.sum("weight").over(so_far))
+        .withColumn("is_upper_half", F.col("weight_so_far") * 2 >= F.max("weight_so_far").over(weekday))
+        .where("is_upper_half")
         .groupBy("country_name", "weekday")
-        .agg(F.median(or_zero("revenue")).alias("forecast_revenue"))
+        .agg(F.min("revenue").cast("double").alias("forecast_revenue"))
     )
     return (
         days(F.date_add(origin, 1), F.date_add(origin, horizon_days))

@@ -1,27 +1,22 @@
-"""Products to offer each customer, learned from what is bought together.
+"""Products to offer each customer, learned from what customers with a similar taste have bought.
 
-This is item-based collaborative filtering (Deshpande and Karypis, "Item-Based Top-N Recommendation
-Algorithms", 2004). Unlike a factor model it never scores every product for every customer, so its
-work grows with the purchases and not with customers times products.
+Customers are clustered by spherical k-means over all their purchases, and each cluster ranks the whole
+catalogue. The work grows with the purchases: no pairs of products are formed, and no customer is scored
+against every product.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.timeline import days_before_end
-from tillhouse.operators.cooccurrence import pair_counts
-from tillhouse.operators.frames import stack
 from tillhouse.operators.groups import top_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.spines import count_up_to
 from tillhouse.scratch import materialize
-from tillhouse.session import concurrently
 
-# The model describes a product by this many of the products most similar to it.
-NEIGHBOURS = 20
-# Sharing fewer invoices than this is taken for chance.
-MIN_SHARED_INVOICES = 5
+CLUSTERS = 32
+ITERATIONS = 3
 
 _PURCHASE = ["customer_id", "stock_code"]
 
@@ -29,42 +24,27 @@ _PURCHASE = ["customer_id", "stock_code"]
 def recommend(items: DataFrame, offers: int = 10) -> DataFrame:
     """Return `customer_id, offer_rank, stock_code, score`: the best products each has not bought.
 
-    `items` is a stored table of `basket_items`. Each product that a customer bought votes for its
-    neighbours, by their cosine similarity over invoices and by how often it was bought. Products
-    without votes score 0 and rank by their number of buyers, so a customer gets fewer than `offers`
-    only if no other product is left.
+    `items` is a stored table of `basket_items`. A product's score is its number of buyers in the
+    customer's cluster, and ties go to the product with more buyers overall. A customer gets fewer
+    than `offers` only if no other product is left.
     """
-    # Stored in order, a customer's votes meet in one task and are added before they are shuffled.
-    counted = items.groupBy(*_PURCHASE).agg(F.count("*").alias("invoices"))
-    purchases = materialize(counted.orderBy(*_PURCHASE))
-    catalogue, neighbours = concurrently(
-        items.sparkSession,
-        lambda: _by_popularity(purchases),
-        lambda: _neighbours(items),
+    purchases = materialize(items.groupBy(*_PURCHASE).agg(F.count("*").alias("invoices")))
+    customers = _cluster(_tastes(purchases))
+    bought = lookup(purchases, customers, ["customer_id"]).groupBy("stock_code")
+    products = materialize(
+        bought.agg(F.count("*").alias("buyers"), _per_cluster("count_if(cluster = {n})").alias("scores"))
     )
-    partners = catalogue.withColumnRenamed("stock_code", "partner")
-    neighbours = materialize(lookup(neighbours, partners, ["partner"]).drop("partner"))
+    catalogue_size = max(products.count(), 1)
+    scores = products.select("stock_code", "buyers", F.posexplode("scores").alias("cluster", "score"))
+    ranking = number_rows(scores, "entry", ["cluster", F.desc("score"), F.desc("buyers"), "stock_code"])
 
-    votes = lookup(purchases, neighbours, ["stock_code"]).select(
-        "customer_id", "popularity", (F.col("invoices") * F.col("similarity")).alias("votes")
-    )
-    owned = lookup(purchases, catalogue, ["stock_code"]).select(
-        "customer_id", "popularity", F.lit(True).alias("owned")
-    )
-    # Whatever a customer owns, enough of this many most popular products are not among it.
-    reach = F.least(F.col("count") + offers, F.lit(catalogue.count()))
-    popular = count_up_to(purchases.groupBy("customer_id").count(), reach, "popularity").drop("count")
-
-    candidates = (
-        stack([votes, owned, popular])
-        .groupBy("customer_id", "popularity")
-        .agg(F.coalesce(F.sum("votes"), F.lit(0)).alias("votes"), F.max("owned").alias("owned"))
-        .where(F.col("owned").isNull())
-    )
-    best = top_per_key(candidates, ["customer_id"], [F.desc("votes"), "popularity"], offers, "offer_rank")
-    return lookup(best, catalogue, ["popularity"]).select(
-        "customer_id", "offer_rank", "stock_code", (F.col("votes") / 1e6).alias("score")
-    )
+    # Whatever a customer owns, enough of their cluster's first products are not among it.
+    places = count_up_to(customers, F.least(F.col("owned") + offers, F.lit(catalogue_size)), "place")
+    entry = F.col("cluster").cast("bigint") * catalogue_size + F.col("place")
+    candidates = lookup(places.select("customer_id", entry.alias("entry")), ranking, ["entry"])
+    unbought = candidates.join(purchases, _PURCHASE, "left_anti")
+    best = top_per_key(unbought, ["customer_id"], ["entry"], offers, "offer_rank")
+    return best.select("customer_id", "offer_rank", "stock_code", F.col("score").cast("double"))
 
 
 def backtest_offers(items: DataFrame, horizon_days: int = 90) -> DataFrame:
@@ -76,20 +56,48 @@ def backtest_offers(items: DataFrame, horizon_days: int = 90) -> DataFrame:
     return offers.join(later, _PURCHASE, "left").fillna(False).select(*offers.columns, "bought_later")
 
 
-def _by_popularity(purchases: DataFrame) -> DataFrame:
-    """Number the products from the most bought; the number also serves as a compact key."""
-    buyers = purchases.groupBy("stock_code").count()
-    return number_rows(buyers, "popularity", [F.desc("count"), "stock_code"]).drop("count")
-
+def _tastes(purchases: DataFrame) -> DataFrame:
+    """Weigh purchases so that best sellers count less and every customer's vector is equally long.
 
-def _neighbours(items: DataFrame) -> DataFrame:
-    pairs = pair_counts(items.select("invoice_no", "stock_code").toDF("basket", "item"), MIN_SHARED_INVOICES)
-    cosine = F.col("baskets") / (F.sqrt("item_baskets") * F.sqrt("partner_baskets"))
-    ends = [
-        F.struct(F.col(one).alias("stock_code"), F.col(other).alias("partner"))
-        for one, other in [("item", "partner"), ("partner", "item")]
-    ]
-    # Whole millionths add up alike in any order, which keeps rankings repeatable.
-    both_ways = pairs.select(F.inline(F.array(*ends)), F.ceil(cosine * 1e6).alias("similarity"))
-    order = [F.desc("similarity"), "partner"]
-    return top_per_key(both_ways, ["stock_code"], order, NEIGHBOURS, "place").drop("place")
+    Whole numbers add up alike in any order, which keeps the clusters repeatable.
+    """
+    buyers = purchases.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+    rarity = F.ceil(1000 * F.sqrt(F.col("invoices") / F.col("buyers")))
+    weighted = lookup(purchases, buyers, ["stock_code"]).withColumn("weight", rarity)
+    lengths = weighted.groupBy("customer_id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    weight = F.ceil(1000 * F.col("weight") / F.col("length")).alias("weight")
+    return materialize(lookup(weighted, lengths, ["customer_id"]).select(*_PURCHASE, weight))
+
+
+def _cluster(tastes: DataFrame) -> DataFrame:
+    """Return `customer_id, cluster, owned`, starting from clusters drawn by hash."""
+    placed = tastes.withColumn("cluster", F.pmod(F.hash("customer_id"), F.lit(CLUSTERS)))
+    for _ in range(ITERATIONS):
+        sums = _per_cluster("sum(if(cluster = {n}, weight, 0))").alias("centre")
+        centres = materialize(placed.groupBy("stock_code").agg(sums))
+        (squares,) = centres.agg(_per_cluster("sum(CAST(centre[{n}] AS decimal(18)) * centre[{n}])")).first()
+        compared = lookup(placed, centres, ["stock_code"]).groupBy("customer_id", "cluster").agg(
+            _per_cluster("sum(weight * centre[{n}])").alias("products"),
+            F.expr("sum(weight * weight) AS square"),
+            F.count("*").alias("owned"),
+        )
+        nearest = _nearest_cluster([float(square or 0) for square in squares])
+        customers = materialize(compared.select("customer_id", nearest.alias("cluster"), "owned"))
+        placed = lookup(tastes, customers, ["customer_id"])
+    return customers
+
+
+def _nearest_cluster(centre_squares: list[float]) -> Column:
+    """A customer is left out of their own centre, or they would hardly ever move."""
+
+    def cosine(product: Column, number: Column) -> Column:
+        is_own = (number == F.col("cluster")).cast("int")
+        square = F.lit(centre_squares)[number] - is_own * (2 * product - F.col("square"))
+        nearness = (product - is_own * F.col("square")) / F.sqrt(F.greatest(square, F.lit(1.0)))
+        return F.struct(nearness.alias("nearness"), number.alias("number"))
+
+    return F.array_max(F.transform("products", cosine))["number"]
+
+
+def _per_cluster(aggregate: str) -> Column:
+    return F.expr(f"array({', '.join(aggregate.format(n=n) for n in range(CLUSTERS))})")
