@@ -6,8 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support.rows import LEDGER, frame, sale, write_dataset
+from tillhouse.analytics import returns
 from tillhouse.operators.joins import lookup, salted_lookup
-from tillhouse.queries import cleaning, estimates, quality, reports, tables
+from tillhouse.plans.cleaning import return_rows, valid_rows
+from tillhouse.plans.load_reports import overlapping_sheets, sheet_pairs
+from tillhouse.plans.star import flatten
+from tillhouse.queries import cleaning, estimates, inputs, quality, reports, tables
+from tillhouse.scratch import materialize
 from tillhouse.session import session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -83,3 +89,31 @@ def test_plans_need_no_broadcast_cross_join_or_global_window(spark, data_root, q
         plan = executed_plan(query(spark, data_root / "sf0.001"))
     assert not re.search("Broadcast|CartesianProduct", plan)
     assert "Window" not in plan or "SinglePartition" not in plan
+
+
+def task_sizes(df: DataFrame) -> list[int]:
+    return [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_filter_on_the_flat_star_reaches_the_scans(spark, tmp_path):
+    marts = inputs.marts(spark, write_dataset(tmp_path, invoice_raw=LEDGER))
+    flat = flatten({name: materialize(df) for name, df in marts.items()})
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert executed_plan(flat.where("customer_id = 1")).count("EqualTo(customer_id,1)") == 2
+
+
+def test_a_row_on_thousands_of_sheets_is_expanded_by_all_tasks(spark):
+    valid = valid_rows(frame(spark, [sale(source_sheet=str(n)) for n in range(2000)]))
+    sizes = task_sizes(sheet_pairs(valid))
+    assert sum(sizes) == 2000 * 1999 // 2 and max(sizes) < sum(sizes) / 6
+    assert overlapping_sheets(valid.where("int(source_sheet) < 200")).count() == 200 * 199 // 2
+
+
+def test_the_purchases_that_a_hot_return_may_refer_to_are_found_by_all_tasks(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(returns, "materialize", lambda df: stored.append(df) or materialize(df))
+    rows = [sale(invoice=f"{n:04}") for n in range(8000)] + [sale(invoice="C1", quantity="-1")]
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        matched = returns.match_returns(valid_rows(frame(spark, rows)), return_rows(frame(spark, rows)))
+        sizes = task_sizes(stored[-1])
+    assert sum(sizes) == 8000 and max(sizes) < 2000 and matched.first().sale_invoice_no == "0000"

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import TOTAL_TYPE, ratio, total
-from tillhouse.operators.joins import lookup
 
 
 def revenue_by_month(sales: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def metrics_by_month(sales: DataFrame) -> DataFrame:
 def metrics_by_country(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Return `metrics_by_month` per `country_name` of the customer dimension."""
     countries = customers.select("customer_id", "country_name")
-    activity = lookup(with_first_month(customer_months(sales)), countries, ["customer_id"])
+    activity = with_first_month(customer_months(sales)).join(countries, "customer_id")
     return with_ratios(month_counts(activity, by=["country_name"]))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import TOTAL_TYPE, line_amount, ratio, total
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import as_of_join, lookup
+from tillhouse.operators.joins import as_of_join, salted_lookup
 from tillhouse.scratch import materialize
 
 _PURCHASE = ["customer_id", "stock_code"]
@@ -37,8 +37,9 @@ def match_returns(valid: DataFrame, returns: DataFrame) -> DataFrame:
         )
     )
     # Most purchases are of something the customer never returned.
-    sales = valid.select(*_PURCHASE, "invoice_no", "invoice_ts")
-    relevant = lookup(sales, returned.select(*_PURCHASE).distinct(), _PURCHASE, "left_semi")
+    sales = valid.select(*_PURCHASE, "invoice_no", "invoice_ts").distinct()
+    returned_goods = returned.select(*_PURCHASE).distinct()
+    relevant = salted_lookup(sales, returned_goods, _PURCHASE, ["invoice_no", "invoice_ts"], "left_semi")
     return as_of_join(returned, materialize(relevant), _PURCHASE, "invoice_ts").select(
         *returned.columns,
         F.col("match.invoice_no").alias("sale_invoice_no"),

@@ -1,6 +1,7 @@
 """Exact frequent item sets, with a limit on what any one task has to hold."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tillhouse.session import ship_with_tasks
 
 TASK_ITEMS = 1_000_000
 
+_BATCH_SETS = 10_000
+
 
 def frequent_sets(contents: DataFrame, min_baskets: int, task_items: int = TASK_ITEMS) -> DataFrame:
     """Return `items, baskets` for each sorted set of two or more items in `min_baskets` baskets.
@@ -76,18 +79,20 @@ def _extend_by_one(tails: DataFrame, min_baskets: int) -> tuple[DataFrame, DataF
 
 
 def _finish_in_tasks(tails: DataFrame, min_baskets: int) -> DataFrame:
-    def finish(group: pa.Table) -> pa.Table:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
         lists, weights = group["tail"].combine_chunks(), group["baskets"].to_numpy()
         items = lists.flatten().unique().sort()
         rows = pc.list_parent_indices(lists).to_numpy()
         codes = pc.index_in(lists.flatten(), items).to_numpy()
         prefix, names = group["prefix"][0].as_py(), items.to_pylist()
-        sets = [
+        sets = (
             {"items": prefix + [names[code] for code in suffix], "baskets": baskets}
             for suffix, baskets in _grow(rows, codes, weights, min_baskets)
-        ]
+        )
         schema = pa.schema({"items": pa.list_(items.type), "baskets": pa.int64()})
-        return pa.Table.from_pylist(sets, schema)
+        while some := list(islice(sets, _BATCH_SETS)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     kind = tails.schema["tail"].dataType.simpleString()
     return tails.groupBy("prefix").applyInArrow(finish, f"items {kind}, baskets bigint")

@@ -20,7 +20,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     Spark broadcasts the table if its measured size allows, and otherwise splits the oversized
     partitions of `rows`. It declines to split, though, when the join shares a shuffle with an
     aggregate before or after it. Hiding how the table and the result are partitioned gives the
-    join shuffles of its own.
+    join shuffles of its own. It also keeps a later filter on the key from reaching the scans, so
+    frames that users filter are made with plain joins.
     """
     # Both expressions leave the key as it is, in a way that the planner cannot see through. The
     # generator also keeps inferred filters out of the table, so it can share a stage with `rows`.

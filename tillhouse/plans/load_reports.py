@@ -10,6 +10,9 @@ from tillhouse.operators.profiling import distinct_rows, profile
 from tillhouse.plans import cleaning
 from tillhouse.plans.sales import invoice_sales
 from tillhouse.schemas import RAW_FIELDS, TYPED_FIELDS
+from tillhouse.session import shuffle_partitions
+
+SHEET_BLOCKS = 64
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
@@ -40,30 +43,9 @@ def rule_funnel(raw: DataFrame) -> DataFrame:
 
 
 def overlapping_sheets(valid: DataFrame) -> DataFrame:
-    """Return each pair of sheets that hold the same sales, with how many and from when to when.
-
-    Rows are never joined to their copies. They are counted by the set of sheets that holds them,
-    and only each distinct set is spread into pairs, every one of which is a row of the result. A
-    set is thus far smaller than the result, however many copies a row has.
-    """
-    sheet = F.struct(F.col("_source_file").alias("file"), F.col("source_sheet").alias("sheet"))
-    sheet_sets = (
-        valid.groupBy(*TYPED_FIELDS)
-        .agg(F.sort_array(F.collect_set(sheet)).alias("sheets"))
-        .where(F.size("sheets") > 1)
-        .groupBy("sheets")
-        .agg(
-            F.count("*").alias("shared_rows"),
-            F.min("invoice_ts").alias("first_ts"),
-            F.max("invoice_ts").alias("last_ts"),
-        )
-    )
-    later_sheets = F.slice("sheets", F.col("place") + 2, F.size("sheets"))
+    """Return each pair of sheets that hold the same sales, with how many and from when to when."""
     return (
-        sheet_sets.select("*", F.posexplode("sheets").alias("place", "a"))
-        .withColumn("sheets", later_sheets)
-        .repartition("a")
-        .withColumn("b", F.explode("sheets"))
+        sheet_pairs(valid)
         .groupBy(
             F.col("a.file").alias("file_a"),
             F.col("a.sheet").alias("sheet_a"),
@@ -78,6 +60,38 @@ def overlapping_sheets(valid: DataFrame) -> DataFrame:
     )
 
 
+def sheet_pairs(valid: DataFrame) -> DataFrame:
+    """Return `a, b, shared_rows, first_ts, last_ts`; the figures of one pair may come in several parts.
+
+    A row's sheets are hashed into blocks, and its blocks are paired. Rows are counted by such pairs of
+    blocks, which are dealt out to all tasks before they are spread into pairs of sheets. A row that is
+    on thousands of sheets is thus neither gathered nor expanded by one task.
+    """
+    sheet = F.struct(F.col("_source_file").alias("file"), F.col("source_sheet").alias("sheet"))
+    block = F.pmod(F.hash(sheet), F.lit(SHEET_BLOCKS))
+    blocks = valid.groupBy(*TYPED_FIELDS, block).agg(F.sort_array(F.collect_set(sheet)))
+    ones, others = blocks.toDF(*TYPED_FIELDS, "block", "ones"), blocks.toDF(*TYPED_FIELDS, "later", "others")
+    is_within = F.col("block") == F.col("later")
+    block_pairs = (
+        ones.join(others, list(TYPED_FIELDS))
+        .where((F.col("block") < F.col("later")) | (is_within & (F.size("ones") > 1)))
+        .groupBy("ones", "others", is_within.alias("is_within"))
+        .agg(
+            F.count("*").alias("shared_rows"),
+            F.min("invoice_ts").alias("first_ts"),
+            F.max("invoice_ts").alias("last_ts"),
+        )
+    )
+    return (
+        block_pairs.repartition(shuffle_partitions(valid.sparkSession))
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
+        .where(~F.col("is_within") | (F.col("one") < F.col("other")))
+        .withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
+        .select("a", "b", "shared_rows", "first_ts", "last_ts")
+    )
+
+
 def reconcile_builds(valid: DataFrame) -> DataFrame:
     """Account, month by month, for the gap between the direct build's revenue and the warehouse's.
 

@@ -18,23 +18,24 @@ from tillhouse.schemas import FACT_COLUMNS, LINEAGE, Table
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 
+CALENDAR_PARTS = {
+    "year": F.year,
+    "quarter": F.quarter,
+    "month": F.month,
+    "day": F.dayofmonth,
+    "week": F.weekofyear,
+}
+
 
 def build_date_dim(invoices: DataFrame, loaded_at: datetime) -> DataFrame:
     """Return every day from the first to the last `invoice_ts`.
 
     `week` is the ISO week while `year` is the calendar year, so 2021-01-01 is week 53 of 2021.
     """
-    parts = {
-        "year": F.year,
-        "quarter": F.quarter,
-        "month": F.month,
-        "day": F.dayofmonth,
-        "week": F.weekofyear,
-    }
     return date_spine(invoices, "invoice_ts", "full_date").select(
         date_key("full_date").alias("date_id"),
         "full_date",
-        *(part("full_date").cast("smallint").alias(name) for name, part in parts.items()),
+        *(part("full_date").cast("smallint").alias(name) for name, part in CALENDAR_PARTS.items()),
         local_time(loaded_at).alias("_loaded_at"),
         F.lit("calendar").alias("_source_file"),
     )
@@ -101,5 +102,5 @@ def with_dates(fact: DataFrame, dates: DataFrame) -> DataFrame:
 def flatten(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Return every fact with the date, the customer and the product attributes it points to."""
     dated = with_dates(marts[Table.FACT], marts[Table.DATE_DIM])
-    with_customers = lookup(dated, marts[Table.CUSTOMER_DIM].drop(*LINEAGE), ["customer_id"])
-    return lookup(with_customers, marts[Table.PRODUCT_DIM].drop(*LINEAGE), ["product_id"])
+    with_customers = dated.join(marts[Table.CUSTOMER_DIM].drop(*LINEAGE), "customer_id")
+    return with_customers.join(marts[Table.PRODUCT_DIM].drop(*LINEAGE), "product_id")
