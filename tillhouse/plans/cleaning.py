@@ -89,7 +89,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def faulty_rows(raw: DataFrame) -> DataFrame:
     """Return the rejected rows that refuse a warehouse refresh."""
-    return rejected_rows(raw).where(F.col("reason").isin(*FAULTS))
+    # Shorter numbers can exceed neither their types nor the amount limit, so they are not parsed.
+    quantity, price, customer = (F.coalesce(F.length(name), F.lit(0)) for name in ("quantity", "price", "customer_id"))
+    has_long_number = (quantity + price >= 10) | (price >= 9) | (customer >= 19)
+    suspects = raw.where(has_long_number | parsing.parse_timestamp("invoice_date").isNull())
+    return rejected_rows(suspects).where(F.col("reason").isin(*FAULTS))
 
 
 def return_rows(raw: DataFrame) -> DataFrame:
