@@ -13,6 +13,9 @@ from tillhouse.llm.corpus import or_empty
 from tillhouse.llm.page_lines import GROUPING, HEADINGS, PROSE, Box, Line, page_lines
 from tillhouse.llm.tasks import Rows, map_rows
 
+# An article starts within this many lines of its main heading.
+_TITLE_REACH = 3
+
 
 def extract_pages(
     pages: DataFrame, sigma: float = 1.0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
@@ -84,7 +87,9 @@ def _article(lines: list[Line], is_dense: list[bool]) -> list[Line]:
     for line, dense in zip(lines, is_dense):
         if chars := _plain_chars(line):
             weights[places[line.box]] += chars if dense else 0
-    core, wrapper = max(weights, key=lambda place: _standing(place[0], weights[place]))
+    headings = (number for number, line in enumerate(lines) if line.box.tag == "h1" and not line.box.is_furniture)
+    titled = {places[line.box] for number in headings for line in lines[number : number + _TITLE_REACH]}
+    core, wrapper = max(weights, key=lambda place: _standing(place[0], weights[place], place in titled))
     if core.article:
         return [line for line in lines[core.article.first : core.article.end] if _belongs(line, core.article)]
 
@@ -105,10 +110,10 @@ def _article(lines: list[Line], is_dense: list[bool]) -> list[Line]:
     return _title(lines[: own[0]], body, container) + body
 
 
-def _standing(holder: Box, weight: int) -> tuple[bool, int]:
+def _standing(holder: Box, weight: int, is_titled: bool) -> tuple[bool, int]:
     """A marked article with the main heading goes first. Either sign alone triples the dense text."""
-    is_marked, is_titled = bool(holder.article or holder.in_main), (holder.article or holder).has_landmark
-    return is_marked and is_titled, weight * (3 if is_marked or is_titled else 1)
+    is_likely = is_titled or holder.article or holder.in_main
+    return bool(holder.article and holder.article.has_landmark), weight * (3 if is_likely else 1)
 
 
 def _place(box: Box) -> tuple[Box, tuple[str, str] | None]:
@@ -139,6 +144,6 @@ def _title(before: list[Line], body: list[Line], container: Box) -> list[Line]:
     """Return the main heading that stands shortly before a body without one."""
     if any(line.box.tag == "h1" for line in body):
         return []
-    near = [line for line in before if not line.box.is_furniture][-3:]
+    near = [line for line in before if not line.box.is_furniture][-_TITLE_REACH:]
     titles = [line for line in near if line.box.tag == "h1"]
     return [line for line in titles[-1:] if _belongs(line, line.box.header.parent if line.box.header else container)]
