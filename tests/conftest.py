@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Pacific/Auckland",
     }
     session = build_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,15 @@ def ledger_workbook(rows: Sequence[tuple] = LEDGER) -> bytes:
     return xlsx({name: [list(HEADERS), *(r[:8] for r in rows if r[8] == name)] for name in names})
 
 
+def write_deliveries(folder: Path) -> None:
+    """Lay out workbooks that are easy to overlook, and damaged ones that are made up for the test."""
+    files = {name: ledger_workbook(LEDGER[:2]) for name in ("_b.xlsx", "_old/.c %41.xlsx", "sub/[1] {é} %41.xlsx")}
+    files |= {"jan/sales.xlsx": ledger_workbook(), "feb/sales.xlsx": b"PK", "z.xlsx": b"", "notes.txt": b"no"}
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def file_rows(files: Mapping[str, bytes]) -> list[tuple]:
     return [(name, LOADED_AT, content) for name, content in files.items()]
 

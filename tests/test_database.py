@@ -20,6 +20,7 @@ def test_replace_and_append_keep_every_value(spark, database):
     odd = [
         sale(invoice=None, stock_code="", description="\U0001f381 'x'\n" * 9000, country=" é "),
         sale(_loaded_at=datetime(2020, 9, 27, 2, 30, 0, 999_999)),
+        *(sale(_loaded_at=datetime(2021, 4, day, hour, 30)) for day, hour in [(3, 13), (3, 14), (4, 2)]),
     ]
     database.replace("kept", frame(spark, LEDGER))
     database.replace("kept", frame(spark, odd))
@@ -28,6 +29,14 @@ def test_replace_and_append_keep_every_value(spark, database):
     assert database.read("kept").rdd.getNumPartitions() == database.connections
 
 
+def test_a_table_of_texts_that_another_program_wrote_is_read_in_parts(database):
+    database._execute("CREATE TABLE theirs (name VARCHAR(9), seen TIMESTAMP)")
+    database._execute("INSERT INTO theirs VALUES ('a', '2021-01-02 03:04:05.000006'), ('bc', NULL), (NULL, NULL)")
+    rows = database.read("theirs")
+    assert rows_of(rows) == [(None, None), ("a", datetime(2021, 1, 2, 3, 4, 5, 6)), ("bc", None)]
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 2
+
+
 def test_rows_that_a_lost_task_committed_are_not_doubled(spark, database, monkeypatch):
     insert = database._insert
 

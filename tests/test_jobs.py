@@ -3,6 +3,7 @@
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import in_order, rows_of
 from tests.support.rows import LEDGER, frame, sale, tangled_legacy_layer, tangled_rows, write_dataset
-from tests.support.workbooks import file_rows, ledger_workbook
+from tests.support.workbooks import file_rows, files_frame, ledger_workbook
 from tillhouse.jobs import export, merge
+from tillhouse.jobs.corrections import correct_facts
 from tillhouse.jobs.findings import Refused
 from tillhouse.jobs.landing import reload_files
 from tillhouse.jobs.legacy import import_legacy_fact
@@ -19,7 +21,8 @@ from tillhouse.jobs.refresh import refresh_warehouse, table_totals
 from tillhouse.plans import normalised, star
 from tillhouse.plans.rules import STORED_LINE_KEY
 from tillhouse.queries import runs
-from tillhouse.schemas import MART_TABLES, WAREHOUSE_TABLES, Table
+from tillhouse.schemas import LAYOUTS, MART_TABLES, WAREHOUSE_TABLES, Table
+from tillhouse.session import session_settings
 from tillhouse.sources.datasets import legacy_layer
 from tillhouse.sources.store import TableStore
 
@@ -117,6 +120,55 @@ def test_merging_equals_rebuilding_keeps_keys_and_can_be_repeated(spark, store,
         assert rows_of(again.read(name)) == rows_of(new.read(name))
 
 
+def test_a_merge_neither_reads_nor_rewrites_the_months_that_it_does_not_touch(spark, store):
+    def month(number: int, code: str = "A1") -> list[tuple]:
+        day = f"{2020 + number // 12}-{number % 12 + 1:02}-15"
+        return [sale(invoice=f"{number:02}{n}", invoice_date=day, customer_id=n, stock_code=code) for n in "012345678"]
+
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "9"}):
+        refresh_warehouse(store, frame(spark, [row for number in range(24) for row in month(number)]))
+    files = {uri: Path(unquote(urlparse(uri).path)) for name in LAYOUTS for uri in store.read(name).inputFiles()}
+    untouched = {uri for uri, path in files.items() if pq.read_table(path)["invoice_no"][0].as_py() != "050"}
+    assert len(untouched) == 23 * len(LAYOUTS)
+
+    # These files are corrupted for the test, so that any read of them fails.
+    contents = {uri: files[uri].read_bytes() for uri in untouched}
+    for uri, content in contents.items():
+        files[uri].write_bytes(bytes(len(content)))
+    with store.transaction() as draft:
+        merge.merge_rows(draft, frame(spark, month(24) + month(5, "late")[:3]))
+    for uri, content in contents.items():
+        files[uri].write_bytes(content)
+
+    assert untouched <= {uri for name in LAYOUTS for uri in store.read(name).inputFiles()}
+    assert [store.read(name).count() for name in LAYOUTS] == [228, 225, 228, 228]
+
+
+def test_corrected_files_withdraw_redate_and_restore_sales(spark, store):
+    first = [sale(invoice="1"), sale(invoice="2"), sale(invoice="3", invoice_date="2021-02-01")]
+    first += [sale(invoice="4", customer_id="8"), *(sale(invoice=n, _source_file="b.xlsx") for n in "234")]
+    store.publish({Table.LANDING: frame(spark, first)})
+    kept_keys = rows_of(merge.merge_load(store, frame(spark, first)).read(Table.FACT), "invoice_no", "transaction_id")
+
+    delivery, price = frame(spark, [sale(invoice="1", quantity="2")]), Decimal("2.5")
+    assert rows_of(correct_facts(store, delivery)) == [
+        ("1", "A1", 1, price, "deleted", 7, 20210301, None, None, -price),
+        ("1", "A1", 2, price, "inserted", None, None, 7, 20210301, 2 * price),
+        ("3", "A1", 1, price, "updated", 7, 20210201, 7, 20210301, 0),
+        ("4", "A1", 1, price, "inserted", None, None, 7, 20210301, price),
+    ]
+    fact = store.read(Table.FACT)
+    assert rows_of(fact, "invoice_no", "transaction_id")[1:3] == kept_keys[1:]
+    assert rows_of(fact, "_source_file") == [("a.xlsx",), *[("b.xlsx",)] * 3]
+    assert store.read(Table.INVOICE_CONFLICTS).isEmpty() and correct_facts(store, delivery).isEmpty()
+
+
+def test_sql_finds_the_ten_tables_by_name_after_a_refresh(spark, tmp_path):
+    columns = rows_of(runs.warehouse_catalog(spark, write_dataset(tmp_path, invoice_raw=LEDGER)))
+    assert len(columns) == 66 and (Table.FACT, "revenue", 8, "decimal(14,4)", 10) in columns
+    assert spark.sql("SELECT sum(revenue) FROM marts.f_transactions").first()[0] == Decimal("63.5003")
+
+
 def test_a_file_sent_again_replaces_all_its_rows_and_no_others(spark, store):
     kept = [sale(_source_file="A.xlsx")] * 2
     reload_files(store, frame(spark, [*kept, sale(source_sheet="S1"), sale(source_sheet="S2")]))
@@ -139,14 +191,31 @@ def test_every_legacy_line_becomes_a_fact_or_is_quarantined(spark, store, tmp_pa
     assert len(set(rows_of(rejects, "reason"))) == 8
 
 
-def test_an_export_replaces_the_one_before_and_lists_empty_marts(warehouse, store):
+def test_an_export_replaces_the_one_before_and_lists_empty_marts(spark, warehouse, tmp_path):
     marts = export.read_marts(warehouse.snapshot())
-    export.export_marts(store, marts)
-    report = export.export_marts(store, {name: df.limit(0) for name, df in marts.items()})
+    (tmp_path / "notes.txt").write_text("not part of the export")
+    export.export_marts(spark, tmp_path, marts)
+    report = export.export_marts(spark, tmp_path, {name: df.limit(0) for name, df in marts.items()})
     assert rows_of(report, "table_name", "row_count") == [(name, 0) for name in sorted(MART_TABLES)]
     for row in report.collect():
+        assert row.path == f"{tmp_path}/{row.table_name.removeprefix('marts.')}.parquet"
         assert pq.read_table(row.path).shape == (0, len(marts[row.table_name].columns))
-        assert store.read(row.table_name).isEmpty()
+        assert spark.read.parquet(row.path).dtypes == marts[row.table_name].dtypes
+    (earlier,) = (tmp_path / export.SUPERSEDED).glob("*/f_transactions.parquet")
+    assert pq.read_table(earlier).num_rows == 10 and (tmp_path / "notes.txt").exists()
+
+
+def test_a_second_direct_export_is_all_that_a_plain_reader_finds(spark, tmp_path):
+    for rows in (LEDGER, [sale()]):
+        export.export_direct_star(files_frame(spark, {"a.xlsx": ledger_workbook(rows)}), tmp_path)
+    assert pq.read_table(tmp_path / "f_transactions.parquet")["revenue"].to_pylist() == [Decimal("2.5")]
+
+
+def test_an_export_refuses_an_address_that_it_did_not_make(spark, warehouse, tmp_path):
+    (tmp_path / "d_dates.parquet").mkdir()
+    with pytest.raises(FileExistsError):
+        export.export_marts(spark, tmp_path, export.read_marts(warehouse.snapshot()))
+    assert list(tmp_path.iterdir()) == [tmp_path / "d_dates.parquet"]
 
 
 def test_the_size_report_is_true_of_the_snappy_files(spark, tmp_path):

@@ -8,8 +8,9 @@ import pytest
 
 from tests.support.compare import rows_of
 from tillhouse.scratch import materialize, scratch_scope, shared_root
+from tillhouse.session import session_settings
 from tillhouse.sources.catalog import register_views
-from tillhouse.sources.store import MissingTable, TableStore
+from tillhouse.sources.store import WRITES_PER_COMPACTION, MissingTable, TableStore
 
 
 def numbers(spark, start, end, label="old", files=1):
@@ -63,6 +64,26 @@ def test_only_files_with_a_matching_row_are_rewritten(spark, store):
     assert original <= on_disk and unused == on_disk - local_files(store.read("a.one"))
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_laid_out_table_opens_only_the_files_of_the_keys_asked_for(spark, store, kind):
+    rows = spark.range(100, 200).selectExpr(f"CAST(id AS {kind}) AS key")
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}), store.transaction() as draft:
+        draft.replace("a.one", rows.repartition(3), layout=["key"])
+    keys = spark.range(300).where("id IN (7, 100, 139, 140, 145, 250)").selectExpr(f"CAST(id AS {kind}) AS key")
+    found = store.snapshot().matching("a.one", keys)
+    assert [int(key) for (key,) in rows_of(found)] == [100, 139, 140, 145] and len(found.inputFiles()) == 3
+    assert [int(end) for end in store.snapshot().extent("a.one", "key")] == [100, 199]
+
+
+def test_many_small_writes_leave_few_paths(spark, store):
+    for number in range(2 * WRITES_PER_COMPACTION + 4):
+        with store.transaction() as draft:
+            draft.append("a.one", numbers(spark, number, number + 1))
+            draft.compact("a.one")
+        assert len(draft.paths("a.one")) <= WRITES_PER_COMPACTION + 1
+    assert rows_of(store.read("a.one"), "id") == list(zip(range(number + 1)))
+
+
 def test_the_newest_of_many_commits_is_found(store):
     for number in range(1, 21):
         with store.transaction() as draft:

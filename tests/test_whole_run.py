@@ -12,6 +12,7 @@ from tillhouse.cli import main
 from tillhouse.jobs.run import WholeRun
 from tillhouse.queries import runs
 from tillhouse.schemas import WAREHOUSE_TABLES, Table
+from tillhouse.sources.database import Database
 
 
 def delivered(folder, rows):
@@ -56,6 +57,33 @@ def test_a_stopped_run_resumes_at_its_unfinished_step(spark, store):
     assert rows_of(store.read(Table.LANDING)) == landed
 
 
+def test_resuming_with_another_source_starts_anew(spark, store):
+    def stop(_clean):
+        raise InterruptedError
+
+    for rows in (LEDGER, [sale()]):
+        files = files_frame(spark, {"a.xlsx": ledger_workbook(rows)})
+        with pytest.raises(InterruptedError):
+            WholeRun(files, store, after_staging=stop).start(resume=True)
+    assert store.read(Table.LANDING).count() == 1
+
+
+def test_a_warehouse_can_keep_both_its_ends_in_a_database(spark, tmp_path):
+    assert rows_of(runs.database_warehouse(spark, delivered(tmp_path, LEDGER))) == [
+        ("marts.d_customers", True, 4, 4, None),
+        ("marts.d_dates", True, 92, 92, None),
+        ("marts.d_products", True, 5, 5, None),
+        ("marts.f_transactions", True, 10, 10, Decimal("63.5003")),
+        ("raw.landed_rows", True, 23, None, None),
+    ]
+    database, source = Database.from_session(spark), tmp_path / "a.xlsx"
+    source.write_bytes(ledger_workbook([sale()]))
+    assert main(["land", str(source), str(tmp_path / "other"), "--database", database.url]) == 0
+    assert main(["export", str(tmp_path / "other"), "--database", database.url]) == 0
+    assert database.count("raw.landed_rows") == 1
+    assert ("year", "smallint") in spark.read.parquet(str(tmp_path / "other/exports/d_dates.parquet")).dtypes
+
+
 @pytest.fixture
 def output_of(spark, capsys):
     """Run a command that has to succeed, and return what it printed, without spaces."""
@@ -89,6 +117,11 @@ def test_each_step_runs_alone_from_the_command_line(output_of, tmp_path):
     assert "|raw.invoice_rows|23|" in output_of("land", source, warehouse)
     assert "|marts.f_transactions|10|63.5003|" in output_of("build", warehouse)
     assert "|marts.f_transactions|11|163.5003|" in output_of("merge", late, warehouse)
+    assert "|marts.f_transactions|11|163.5003|" in output_of("merge", late, warehouse)
+    # This file is cut off for the test.
+    late.write_bytes(ledger_workbook()[:300])
+    assert main(["run", str(late), str(warehouse)]) == 1
+    assert "|raw.invoice_rows|24|" in output_of("tables", warehouse)
     assert "|marts.d_customers|5|" in output_of("export", warehouse, "--to", tmp_path / "out")
     assert "|marts.d_products|5|5|" in output_of("tables", tmp_path / "out")
     assert "|2010-03-01|35.5000|4|8.875|2|0.5|" in output_of("metrics", tmp_path / "out")

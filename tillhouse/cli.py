@@ -8,26 +8,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import monthly
-from tillhouse.jobs.export import export_direct_star
+from tillhouse.jobs.database import LANDED_ROWS, build_from_database, database_marts, land_in_database
+from tillhouse.jobs.export import export_direct_star, export_marts, read_export
 from tillhouse.jobs.findings import Refused
-from tillhouse.jobs.landing import append_workbooks
-from tillhouse.jobs.merge import merge_load
+from tillhouse.jobs.landing import land_workbooks, refuse_if_unreadable
+from tillhouse.jobs.merge import merge_workbooks
 from tillhouse.jobs.refresh import table_totals
-from tillhouse.jobs.run import WholeRun
+from tillhouse.jobs.run import WholeRun, default_export_root
 from tillhouse.operators.frames import preview, table_shapes
 from tillhouse.plans.star import with_dates
 from tillhouse.queries.registry import all_queries
 from tillhouse.schemas import RAW_SCHEMA, Table
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import register_views
+from tillhouse.sources.database import Database
+from tillhouse.sources.folders import list_workbooks
 from tillhouse.sources.store import MissingTable, TableStore
-from tillhouse.sources.workbooks import list_workbooks, read_workbooks
+from tillhouse.sources.workbooks import Workbooks, read_workbooks
 from tillhouse.streaming import totals
-from tillhouse.streaming.rows import start_cleaning, start_landing
-from tillhouse.streaming.sources import parquet_inbox, workbook_inbox
+from tillhouse.streaming.rows import start_cleaning, start_folder_landing
+from tillhouse.streaming.sources import parquet_inbox
 
 STREAMS = {
-    "landing": start_landing,
+    "landing": start_folder_landing,
     "cleaning": start_cleaning,
     "daily-revenue": totals.start_daily_revenue,
     "customers": totals.start_customers,
@@ -48,55 +51,59 @@ def profile(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     return TableStore(spark, warehouse).read(Table.SHEET_PROFILE).orderBy("file_name", "sheet_name")
 
 
-def land(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
+def land(spark: SparkSession, source: str, warehouse: str, database: str | None) -> DataFrame:
     """Replace the landing table with the rows of all sheets."""
-    _whole_run(spark, warehouse, source).land()
-    return table_shapes({Table.LANDING: TableStore(spark, warehouse).read(Table.LANDING)})
+    store = TableStore(spark, warehouse)
+    workbooks = _readable_workbooks(store, source)
+    if not database:
+        return table_shapes({Table.LANDING: land_workbooks(store, workbooks)})
+    land_in_database(Database(spark, database), store, workbooks)
+    return table_shapes({LANDED_ROWS: Database(spark, database).read(LANDED_ROWS)})
 
 
-def build(spark: SparkSession, warehouse: str) -> DataFrame:
+def build(spark: SparkSession, warehouse: str, database: str | None) -> DataFrame:
     """Rebuild, validate and publish the ten warehouse tables from the landing table."""
-    _whole_run(spark, warehouse).build()
+    if database:
+        build_from_database(Database(spark, database), TableStore(spark, warehouse))
+    else:
+        _whole_run(spark, warehouse).build()
     return table_totals(TableStore(spark, warehouse).snapshot())
 
 
-def export(spark: SparkSession, warehouse: str, to: str | None) -> DataFrame:
+def export(spark: SparkSession, warehouse: str, to: str | None, database: str | None) -> DataFrame:
     """Export the four marts as Snappy Parquet."""
+    store = TableStore(spark, warehouse)
+    if database:
+        return export_marts(spark, to or default_export_root(store), database_marts(Database(spark, database)))
     _whole_run(spark, warehouse, to=to).export()
-    return TableStore(spark, warehouse).read(Table.EXPORT_SIZES).orderBy("table_name")
+    return store.read(Table.EXPORT_SIZES).orderBy("table_name")
 
 
 def merge(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     """Add further workbooks to the landing table and merge them into the warehouse."""
     store = TableStore(spark, warehouse)
-    with store.transaction() as draft:
-        landed = append_workbooks(draft, read_workbooks(list_workbooks(spark, source)))
-    return table_totals(merge_load(store, landed))
+    return table_totals(merge_workbooks(store, _readable_workbooks(store, source)))
 
 
 def direct(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Export a star straight from workbooks, without a warehouse."""
-    return export_direct_star(TableStore(spark, folder), list_workbooks(spark, source))
+    return export_direct_star(list_workbooks(spark, source), folder, require_readable=True)
 
 
 def metrics(spark: SparkSession, warehouse: str) -> DataFrame:
     """Show revenue, ARPU, new customers and retention by month."""
-    marts = TableStore(spark, warehouse).snapshot()
-    sales = with_dates(marts.read(Table.FACT), marts.read(Table.DATE_DIM))
-    return monthly.metrics_by_month(sales).orderBy("month_start")
+    fact, dates = _stored(spark, warehouse, Table.FACT, Table.DATE_DIM).values()
+    return monthly.metrics_by_month(with_dates(fact, dates)).orderBy("month_start")
 
 
 def tables(spark: SparkSession, warehouse: str) -> DataFrame:
     """List the stored tables with their numbers of rows and columns."""
-    snapshot = TableStore(spark, warehouse).snapshot()
-    if not (stored := {name: snapshot.read(name) for name in snapshot}):
-        raise MissingTable(f"No tables in {warehouse}")
-    return table_shapes(stored)
+    return table_shapes(_stored(spark, warehouse))
 
 
 def show(spark: SparkSession, warehouse: str, table: str, rows: int) -> DataFrame:
     """Show the first rows of a stored table."""
-    stored = TableStore(spark, warehouse).read(table)
+    stored = _stored(spark, warehouse, table)[table]
     return preview(stored, stored.columns, rows)
 
 
@@ -113,8 +120,7 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
 
 def stream(spark: SparkSession, job: str, inbox: str, warehouse: str, every: str | None) -> DataFrame:
     """Take in what has arrived in an inbox: XLSX files for landing, else Parquet landing rows."""
-    is_landing = job == "landing"
-    arrivals = workbook_inbox(spark, inbox) if is_landing else parquet_inbox(spark, inbox, RAW_SCHEMA)
+    arrivals = inbox if job == "landing" else parquet_inbox(spark, inbox, RAW_SCHEMA)
     STREAMS[job](arrivals, TableStore(spark, warehouse), every).awaitTermination()
     return tables(spark, warehouse)
 
@@ -139,13 +145,14 @@ ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder that holds invoice_raw.parquet and the other inputs"},
     "--to": {"help": "the folder to export to (default: exports inside the warehouse)"},
+    "--database": {"help": "a JDBC address, to keep the landing table and the marts there"},
     "--resume": {"action": "store_true", "help": "skip the steps that a stopped run has finished"},
     "--every": {"help": "keep running, and look for arrivals this often, as in '1 minute'"},
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and print its result. Returns 1 if data is missing or was refused."""
+    """Run one command and print or save its result. Returns 1 if data is missing or was refused."""
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
@@ -153,10 +160,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(arguments["cores"])
     try:
         result = command(spark, **{name: arguments[name] for name in _parameters(command)})
-    except (Refused, MissingTable, FileNotFoundError) as error:
+    except (Refused, MissingTable, FileNotFoundError, FileExistsError) as error:
         log.error("Stopped: %s", error)
         return 1
-    result.show(arguments["rows"], truncate=False)
+    if arguments["save"]:
+        result.write.parquet(arguments["save"])
+    else:
+        result.show(arguments["rows"], truncate=False)
     return 0
 
 
@@ -168,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         sub.add_argument("--cores", type=int, help="run on this machine, with this many cores")
         sub.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
+        sub.add_argument("--save", help="write the whole result as Parquet to this new folder instead")
         for name in _parameters(command):
             for spelling in ARGUMENTS.keys() & {name, f"--{name}"}:
                 sub.add_argument(spelling, **ARGUMENTS[spelling])
@@ -182,4 +193,19 @@ def _whole_run(
     spark: SparkSession, warehouse: str, source: str | None = None, to: str | None = None
 ) -> WholeRun:
     files = list_workbooks(spark, source) if source else None
-    return WholeRun(files, TableStore(spark, warehouse), TableStore(spark, to) if to else None)
+    return WholeRun(files, TableStore(spark, warehouse), to)
+
+
+def _readable_workbooks(store: TableStore, source: str) -> Workbooks:
+    workbooks = read_workbooks(list_workbooks(store.spark, source))
+    refuse_if_unreadable(store, workbooks)
+    return workbooks
+
+
+def _stored(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Return the named tables of a warehouse or an export, or all of them."""
+    snapshot = TableStore(spark, folder).snapshot()
+    stored = {name: snapshot.read(name) for name in snapshot} or read_export(spark, folder)
+    if not stored or not stored.keys() >= set(names):
+        raise MissingTable(f"No {' and '.join(names) or 'tables'} in {folder}")
+    return {name: stored[name] for name in names or stored}

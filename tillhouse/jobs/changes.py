@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.filters import all_of
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.numbering import highest, number_rows
+from tillhouse.operators.numbering import number_rows
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.store import Draft
@@ -34,7 +33,7 @@ def merge_table(
     `unchanged`.
     """
     stored = draft.read(table)
-    in_scope = stored if scope is None else lookup(stored, scope, scope.columns, "left_semi")
+    in_scope = stored if scope is None else draft.matching(table, scope)
     old = in_scope.select(*on, F.struct(*stored.columns).alias("old"))
     new = wanted.select(*on, F.struct(*wanted.columns).alias("new"))
 
@@ -62,7 +61,7 @@ def merge_table(
     if surrogate_key:
         # Noted, because removing the row with the highest key must not free that key.
         note = f"{table}.highest_key"
-        draft.notes[note] = max(draft.notes.get(note, 0), highest(stored, surrogate_key))
+        draft.notes[note] = max(draft.notes.get(note, 0), draft.extent(table, surrogate_key)[1] or 0)
         unkeyed = rows["inserted"].drop(surrogate_key)
         rows["inserted"] = number_rows(unkeyed, surrogate_key, on, start=draft.notes[note] + 1)
     outdated = changes.where(F.col("action") != "inserted").select(*on)

@@ -1,7 +1,8 @@
 """Merging a new load into stored tables, with the result of a full rebuild but stable keys.
 
-Earlier loads are never cleaned again, and merging a load twice changes nothing. Unlike a refresh,
-a merge is not refused for bad rows or disputed invoices: it sets them aside in quarantine.
+Earlier loads are never cleaned again, and merging a load twice changes nothing. Of the large tables,
+only the files that may hold the load's invoices are opened. Unlike a refresh, a merge is not refused
+for bad rows or disputed invoices: it sets them aside in quarantine.
 """
 
 from dataclasses import dataclass
@@ -15,8 +16,9 @@ from tillhouse.functions.money import line_amount
 from tillhouse.jobs import build
 from tillhouse.jobs.changes import merge_table, write_changes
 from tillhouse.jobs.findings import warn_about
-from tillhouse.jobs.refresh import validate
-from tillhouse.operators.frames import stack
+from tillhouse.jobs.landing import append_workbooks
+from tillhouse.jobs.refresh import name_tables, validate
+from tillhouse.operators.frames import small_frame, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import cleaning, normalised, star
 from tillhouse.plans.rules import STORED_LINE_KEY
@@ -24,6 +26,7 @@ from tillhouse.schemas import LINEAGE, TYPED_FIELDS, Table
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import concurrently
 from tillhouse.sources.store import Draft, Snapshot, TableStore
+from tillhouse.sources.workbooks import Workbooks
 
 
 @dataclass(frozen=True)
@@ -46,14 +49,30 @@ def merge_load(store: TableStore, raw: DataFrame) -> Snapshot:
     The first load creates the tables.
     """
     with scratch_scope(store.spark), store.transaction() as draft:
-        if Table.STAGING in draft:
-            _merge_layers(draft, merge_staging(draft, raw))
-        else:
-            clean = build.write_staging(draft, raw)
-            build.write_conflicts(draft, clean)
-            build.write_layers(draft, clean)
-        validate(draft)
-    return store.snapshot()
+        merge_rows(draft, raw)
+    return name_tables(store)
+
+
+def merge_workbooks(store: TableStore, workbooks: Workbooks) -> Snapshot:
+    """Land workbooks and merge their rows, in one transaction. No file is landed twice unchanged."""
+    with scratch_scope(store.spark), store.transaction() as draft:
+        known = draft.read(Table.SEEN_FILES) if Table.SEEN_FILES in draft else workbooks.files.limit(0)
+        landed = append_workbooks(draft, workbooks.without(known))
+        merge_rows(draft, landed if Table.STAGING in draft else draft.read(Table.LANDING))
+    return name_tables(store)
+
+
+def merge_rows(draft: Draft, raw: DataFrame) -> None:
+    """Merge landing rows into the ten tables of an open transaction, and validate them."""
+    if Table.STAGING in draft:
+        _merge_layers(draft, merge_staging(draft, raw))
+    else:
+        clean = build.write_staging(draft, raw)
+        build.write_invoices(draft, clean)
+        build.write_layers(draft, clean)
+    validate(draft)
+    for table in draft:
+        draft.compact(table)
 
 
 def changed(merged: DataFrame) -> DataFrame:
@@ -73,12 +92,8 @@ def merge_staging(draft: Draft, raw: DataFrame) -> DataFrame:
     )
     warn_about(draft, Table.FAULTY_ROWS, faults)
 
-    # A copy has the time of its original, so days without new rows need not be shuffled. The
-    # calendar bounds the list of days.
-    day = F.to_date("invoice_ts")
-    days = F.broadcast(load.select(day.alias("day")).distinct())
     origin = F.struct(*cleaning.COPY_ORDER)
-    stored = draft.read(Table.STAGING).join(days, day == F.col("day"), "left_semi")
+    stored = draft.matching(Table.STAGING, load.select("invoice_no").distinct())
     compared = load.join(stored.select(*TYPED_FIELDS, origin.alias("old")), list(TYPED_FIELDS), "left")
 
     is_new = F.col("old").isNull()
@@ -93,16 +108,21 @@ def merge_invoices(draft: Draft, staged: DataFrame) -> TouchedInvoices:
     A late row may move an invoice to an earlier time, or give it a second customer.
     """
     numbers = materialize(changed(staged).select("invoice_no").distinct())
-    rows = materialize(_matching(draft.read(Table.STAGING), numbers))
+    return rebuild_invoices(draft, numbers, materialize(draft.matching(Table.STAGING, numbers)))
+
 
-    def rebuild_headers() -> DataFrame:
-        draft.delete(Table.INVOICES, numbers)
-        return draft.append(Table.INVOICES, normalised.build_invoices(rows))
+def rebuild_invoices(draft: Draft, numbers: DataFrame, rows: DataFrame) -> TouchedInvoices:
+    """Replace the headers and the conflicts of some invoices, given all their clean rows."""
+    summaries = materialize(normalised.summarise_invoices(rows))
+
+    def exchange(table: str, new_rows: DataFrame) -> DataFrame:
+        draft.delete(table, numbers)
+        return draft.append(table, new_rows)
 
     headers, conflicts = concurrently(
         draft.spark,
-        rebuild_headers,
-        lambda: draft.upsert(Table.INVOICE_CONFLICTS, normalised.invoice_conflicts(rows), ["invoice_no"]),
+        lambda: exchange(Table.INVOICES, normalised.sound_invoices(summaries)),
+        lambda: exchange(Table.INVOICE_CONFLICTS, normalised.invoice_conflicts(rows, summaries)),
     )
     warn_about(draft, Table.INVOICE_CONFLICTS, conflicts)
     return TouchedInvoices(numbers, rows, headers)
@@ -125,19 +145,28 @@ def merge_customer_dim(draft: Draft, staged: DataFrame, invoices: TouchedInvoice
     """Work out anew every customer on a touched invoice, and return the dimension with `action`."""
     customers = materialize(invoices.rows.select("customer_id").distinct())
     new_pairs = normalised.customer_countries(staged.where(F.col("action") == "inserted"))
-    stored_pairs = _matching(draft.read(Table.CUSTOMER_COUNTRIES), customers)
+    stored_pairs = draft.matching(Table.CUSTOMER_COUNTRIES, customers)
     added_up = normalised.add_up_countries(stack([stored_pairs, new_pairs]))
 
     # A replaced lineage cannot be taken back out of a minimum, so these few customers are recounted.
     restamped = staged.where(F.col("action") == "updated").select("customer_id").distinct()
-    recounted = normalised.customer_countries(_matching(staged, restamped))
+    recounted = normalised.customer_countries(_search_history(staged, restamped))
     pairs = stack([added_up.join(restamped, "customer_id", "left_anti"), recounted])
 
+    # Late rows only move a first purchase earlier, unless they dispute an invoice.
+    disputing = draft.fresh(Table.INVOICE_CONFLICTS).select("customer_id").distinct()
+    undisputed = draft.matching(Table.CUSTOMER_DIM, customers).join(disputing, "customer_id", "left_anti")
+    purchases = [
+        undisputed.select("customer_id", F.col("first_invoice_date").cast("timestamp_ntz").alias("invoice_ts")),
+        _search_history(draft.read(Table.INVOICES), disputing),
+        invoices.headers,
+    ]
+
     countries = normalised.main_countries(draft.upsert(Table.CUSTOMER_COUNTRIES, pairs, ["customer_id"]))
     return merge_table(
         draft,
         Table.CUSTOMER_DIM,
-        wanted=star.build_customer_dim(countries, _matching(draft.read(Table.INVOICES), customers)),
+        wanted=star.build_customer_dim(countries, stack(purchases)),
         on=["customer_id"],
         watched=["country_name", "first_invoice_date"],
         scope=customers,
@@ -170,13 +199,20 @@ def merge_description_history(draft: Draft, rows: DataFrame) -> DataFrame:
     A late row can split a version in two, so every sighting is kept. A code's history is redone
     from its earliest new sighting on; before that, its stored versions stand in for the sightings.
     """
-    sightings = draft.append(Table.DESCRIPTION_SIGHTINGS, description_sightings(rows))
+    sightings = description_sightings(rows)
+    if Table.DESCRIPTION_SIGHTINGS not in draft:
+        draft.clear(Table.DESCRIPTION_SIGHTINGS, sightings.schema, layout=["invoice_ts"])
+    sightings = draft.append(Table.DESCRIPTION_SIGHTINGS, sightings)
     if Table.DESCRIPTION_HISTORY in draft:
         cuts = materialize(sightings.groupBy("stock_code").agg(F.min("invoice_ts").alias("cut")))
         versions = draft.read(Table.DESCRIPTION_HISTORY).withColumnRenamed("valid_from", "invoice_ts")
         is_settled = F.col("invoice_ts") < F.col("cut")
         settled = lookup(versions, cuts, ["stock_code"]).where(is_settled)
-        open_again = lookup(draft.read(Table.DESCRIPTION_SIGHTINGS), cuts, ["stock_code"]).where(~is_settled)
+        # Sightings lie in order of time, so the scan skips those before the earliest cut.
+        (earliest,) = cuts.agg(F.min("cut").cast("string")).first()
+        is_recent = F.col("invoice_ts") >= F.lit(earliest).cast("timestamp_ntz")
+        recent = draft.read(Table.DESCRIPTION_SIGHTINGS).where(is_recent)
+        open_again = lookup(recent, cuts, ["stock_code"]).where(~is_settled)
         sightings = description_sightings(stack([settled, open_again]))
     draft.upsert(Table.DESCRIPTION_HISTORY, description_versions(sightings), ["stock_code"])
     return draft.read(Table.DESCRIPTION_HISTORY)
@@ -188,7 +224,8 @@ def _merge_layers(draft: Draft, staged: DataFrame) -> None:
         lambda: merge_invoices(draft, staged),
         lambda: merge_product_dim(draft, changed(staged)),
     )
-    calendar = star.build_date_dim(draft.read(Table.INVOICES), utc_now())
+    ends = [(str(end),) for end in draft.extent(Table.INVOICES, "invoice_ts") if end]
+    calendar = star.build_date_dim(small_frame(draft.spark, ends, "invoice_ts string"), utc_now())
     concurrently(
         draft.spark,
         lambda: _merge_customer_tables(draft, staged, invoices),
@@ -212,10 +249,14 @@ def _merge_customer_tables(draft: Draft, staged: DataFrame, invoices: TouchedInv
 
 
 def _merge_line_tables(draft: Draft, invoices: TouchedInvoices) -> None:
-    facts = _matching(merge_fact(draft, invoices), invoices.numbers)
-    draft.delete(Table.INVOICE_LINES, invoices.numbers)
-    draft.append(Table.INVOICE_LINES, star.lines_of(facts))
+    concurrently(
+        draft.spark,
+        lambda: merge_fact(draft, invoices),
+        lambda: draft.delete(Table.INVOICE_LINES, invoices.numbers),
+    )
+    draft.append(Table.INVOICE_LINES, star.lines_of(draft.matching(Table.FACT, invoices.numbers)))
 
 
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return lookup(rows, keys, keys.columns, "left_semi")
+def _search_history(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Return some customers' rows of a table laid out by invoice. It is scanned only if there are any."""
+    return rows.limit(0) if customers.isEmpty() else lookup(rows, customers, ["customer_id"], "left_semi")

@@ -5,9 +5,10 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.jobs.export import export_marts, read_marts
-from tillhouse.jobs.landing import land_workbooks, profile_source
+from tillhouse.jobs.landing import land_workbooks, profile_source, refuse_if_unreadable
 from tillhouse.jobs.refresh import refresh_warehouse
 from tillhouse.operators.frames import small_frame
 from tillhouse.schemas import Table
@@ -22,32 +23,44 @@ _PROGRESS_SCHEMA = "step_no int, step_name string, finished_in_run int, row_coun
 log = logging.getLogger(__name__)
 
 
+def default_export_root(warehouse: TableStore) -> str:
+    """Return where a warehouse's marts are exported unless another folder is named."""
+    return f"{warehouse.root}/exports"
+
+
 class WholeRun:
     """Profile XLSX files, land them, rebuild the warehouse and export the marts.
 
     Each step is a method that can be called alone and returns the number of rows it delivered;
     only the first two need `files`. `after_staging` is called within the build, before anything is
-    published, and stops the run by raising.
+    published, and stops the run by raising. With `require_readable`, a source without one readable
+    file is refused instead of emptying the warehouse.
     """
 
     def __init__(
         self,
         files: DataFrame | None,
         warehouse: TableStore,
-        export: TableStore | None = None,
+        export_root: str | None = None,
         after_staging: Callable[[DataFrame], None] | None = None,
+        require_readable: bool = True,
     ):
         self.files = files
         self.warehouse = warehouse
-        self.exports = export or TableStore(warehouse.spark, f"{warehouse.root}/exports")
+        self.export_root = export_root or default_export_root(warehouse)
         self._after_staging = after_staging
+        self._require_readable = require_readable
 
     def start(self, resume: bool = False) -> DataFrame:
         """Run the steps in order and return the `progress`. An error stops the later steps.
 
-        With `resume`, the steps that earlier starts have finished are not repeated.
+        With `resume`, the steps that earlier starts have finished are not repeated, unless the files
+        differ from theirs: then the run starts anew.
         """
-        record = self._record() if resume else {"runs": 0, "steps": {}}
+        record = self._record()
+        source = record.get("source") if self.files is None else self._fingerprint()
+        if not resume or source != record.get("source"):
+            record = {"runs": 0, "steps": {}, "source": source}
         record["runs"] += 1
         self._save(record)
         for step in STEPS:
@@ -79,13 +92,20 @@ class WholeRun:
         return published.read(Table.FACT).count()
 
     def export(self) -> int:
-        sizes = export_marts(self.exports, read_marts(self.warehouse.snapshot()))
+        marts = read_marts(self.warehouse.snapshot())
+        sizes = export_marts(self.warehouse.spark, self.export_root, marts)
         self.warehouse.publish({Table.EXPORT_SIZES: sizes})
-        return self.exports.read(Table.FACT).count()
+        return sizes.where(F.col("table_name") == Table.FACT).first().row_count
 
     @cached_property
     def _workbooks(self) -> Workbooks:
-        return read_workbooks(self.files)
+        workbooks = read_workbooks(self.files)
+        if self._require_readable:
+            refuse_if_unreadable(self.warehouse, workbooks)
+        return workbooks
+
+    def _fingerprint(self) -> list[int]:
+        return list(self.files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name", "file_bytes"))).first())
 
     def _record(self) -> dict:
         return self.warehouse.snapshot().notes.get(_NOTE, {"runs": 0, "steps": {}})

@@ -33,8 +33,3 @@ def number_rows(
         start += size
     shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_part")]
     return placed.select((F.col("_place") + shift).alias(name), *df.columns)
-
-
-def highest(df: DataFrame, name: str) -> int:
-    """Return the highest number in a column, 0 if there is none."""
-    return df.agg(F.max(name)).first()[0] or 0

@@ -131,9 +131,13 @@ def build_invoices(clean: DataFrame) -> DataFrame:
     return sound_invoices(summarise_invoices(clean))
 
 
-def invoice_conflicts(rows: DataFrame) -> DataFrame:
-    """Break each disputed invoice down by customer. Copies among the valid rows count once."""
-    disputed = materialize(disputed_invoices(summarise_invoices(rows)).select("invoice_no"))
+def invoice_conflicts(rows: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
+    """Break each disputed invoice down by customer. Copies among the valid rows count once.
+
+    `summaries` are the rows' `summarise_invoices`, if those are at hand.
+    """
+    summaries = summarise_invoices(rows) if summaries is None else summaries
+    disputed = materialize(disputed_invoices(summaries).select("invoice_no"))
     their_rows = lookup(rows, disputed, ["invoice_no"], "left_semi").select(*TYPED_FIELDS).distinct()
     shares = their_rows.groupBy("invoice_no", "customer_id").agg(
         F.min("invoice_ts").alias("invoice_ts"),

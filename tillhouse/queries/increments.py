@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.monthly import restate_months
 from tillhouse.jobs import build, merge, refresh
+from tillhouse.jobs.corrections import correct_facts
 from tillhouse.jobs.landing import reload_files
 from tillhouse.plans.cleaning import valid_rows
 from tillhouse.plans.sales import sales_before_and_after
 from tillhouse.queries import inputs
 from tillhouse.schemas import LINEAGE, Table
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.datasets import first_load, next_load
+from tillhouse.sources.store import Draft
 
 
 def landing_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +27,8 @@ def landing_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the next load is merged in, with the inserted rows marked."""
     store = inputs.new_store(spark)
-    store.publish({Table.STAGING: inputs.clean(spark, data_dir)})
+    with store.transaction() as draft:
+        build.write_table(draft, Table.STAGING, inputs.clean(spark, data_dir))
     with store.transaction() as draft:
         staged = merge.merge_staging(draft, next_load(spark, data_dir))
     return staged.withColumn("is_new", F.col("action") == "inserted").drop("action")
@@ -44,7 +48,9 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the next load, whose late rows can change what was stored."""
     store = inputs.new_store(spark)
     with store.transaction() as draft:
-        build.write_customer_dim(draft, draft.replace(Table.STAGING, inputs.clean(spark, data_dir)))
+        clean = build.write_table(draft, Table.STAGING, inputs.clean(spark, data_dir))
+        build.write_invoices(draft, clean)
+        build.write_customer_dim(draft, clean)
     with store.transaction() as draft:
         staged = merge.merge_staging(draft, next_load(spark, data_dir))
         customers = merge.merge_customer_dim(draft, staged, merge.merge_invoices(draft, staged))
@@ -55,14 +61,7 @@ def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the next load has added, redated and removed lines; stored keys stay."""
     store = inputs.new_store(spark)
     with store.transaction() as draft:
-        clean = draft.replace(Table.STAGING, inputs.clean(spark, data_dir))
-        lines, _, _ = concurrently(
-            spark,
-            lambda: build.keyed_lines(draft, clean),
-            lambda: build.write_invoices(draft, clean),
-            lambda: build.write_conflicts(draft, clean),
-        )
-        build.write_fact(draft, lines)
+        _write_fact(draft, build.write_table(draft, Table.STAGING, inputs.clean(spark, data_dir)))
     with store.transaction() as draft:
         staged = merge.merge_staging(draft, next_load(spark, data_dir))
         invoices, _ = concurrently(
@@ -74,6 +73,18 @@ def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.drop(*LINEAGE)
 
 
+def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that change when the next delivery's files replace those sent before under their names."""
+    store = inputs.new_store(spark)
+    with store.transaction() as draft:
+        concurrently(
+            spark,
+            lambda: draft.replace(Table.LANDING, first_load(spark, data_dir)),
+            lambda: _write_fact(draft, materialize(inputs.clean(spark, data_dir))),
+        )
+    return correct_facts(store, next_load(spark, data_dir))
+
+
 def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both loads in turn into all ten tables, and show their rows and amounts afterwards."""
     store = inputs.new_store(spark)
@@ -94,3 +105,10 @@ def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame
         with store.transaction() as draft:
             merge.merge_description_history(draft, valid_rows(load(spark, data_dir)))
     return store.read(Table.DESCRIPTION_HISTORY)
+
+
+def _write_fact(draft: Draft, clean: DataFrame) -> None:
+    lines, _ = concurrently(
+        draft.spark, lambda: build.keyed_lines(draft, clean), lambda: build.write_invoices(draft, clean)
+    )
+    build.write_fact(draft, lines)

@@ -1,5 +1,7 @@
 """What many queries start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import utc_now
@@ -9,9 +11,9 @@ from tillhouse.sources.datasets import first_load
 from tillhouse.sources.store import TableStore
 
 
-def new_store(spark: SparkSession, label: str = "warehouse") -> TableStore:
+def new_store(spark: SparkSession) -> TableStore:
     """Return an empty store in the shared checkpoint folder."""
-    return TableStore(spark, new_folder(spark, label))
+    return TableStore(spark, new_folder(spark, "warehouse"))
 
 
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +26,9 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_rows(first_load(spark, data_dir))
 
 
-def marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Return the four marts of the landed rows, by table name."""
-    return star.build_star(materialize(clean(spark, data_dir)), utc_now())
+def marts(spark: SparkSession, data_dir: str, load: Callable[..., DataFrame] = first_load) -> dict[str, DataFrame]:
+    """Return the four marts of a load of landed rows, by table name."""
+    return star.build_star(materialize(cleaning.clean_rows(load(spark, data_dir))), utc_now())
 
 
 def invoice_sales(spark: SparkSession, data_dir: str) -> DataFrame:

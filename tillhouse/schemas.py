@@ -59,6 +59,7 @@ class Table:
     """Names of the stored tables, as `schema.table`."""
 
     LANDING = "raw.invoice_rows"
+    SEEN_FILES = "raw.seen_files"
 
     STAGING = "staging.clean_rows"
 
@@ -106,3 +107,12 @@ class Table:
 ODS_TABLES = (Table.COUNTRIES, Table.CUSTOMERS, Table.PRODUCTS, Table.INVOICES, Table.INVOICE_LINES)
 MART_TABLES = (Table.DATE_DIM, Table.CUSTOMER_DIM, Table.PRODUCT_DIM, Table.FACT)
 WAREHOUSE_TABLES = (Table.STAGING, *ODS_TABLES, *MART_TABLES)
+
+# The warehouse tables that grow with every sale. Their files are ranges of the first column, and the
+# store knows each file's range in all the columns named.
+LAYOUTS = {
+    Table.STAGING: ("invoice_no",),
+    Table.INVOICES: ("invoice_no", "invoice_ts"),
+    Table.INVOICE_LINES: ("invoice_no",),
+    Table.FACT: ("invoice_no", "transaction_id"),
+}

@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Landed text compresses about tenfold and is costly to type, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # A refresh generates more classes than the default cache of 100 holds.
@@ -33,8 +34,6 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("tillhouse").config(map=SETTINGS)
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
-        # The embedded database keeps times in the JVM's zone.
-        builder = builder.config("spark.driver.extraJavaOptions", "-Duser.timezone=UTC")
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

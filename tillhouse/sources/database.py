@@ -1,15 +1,18 @@
 """Tables in a relational database, written and read over JDBC."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType, TimestampNTZType
 
 from tillhouse.operators.numbering import number_rows
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import is_local
 
 URL_SETTING = "spark.tillhouse.database.url"
@@ -26,8 +29,9 @@ log = logging.getLogger(__name__)
 class Database:
     """A JDBC address, used by at most `connections` tasks at a time.
 
-    Tables written here get a uniquely indexed `_row_id`. It splits reads into ranges, and keeps a
-    retried task from inserting rows that its lost predecessor had already committed.
+    Rows go to a loading table first, and from there into their table by one statement. Its uniquely
+    indexed `_row_id` keeps a retried task from inserting rows that its lost predecessor had already
+    committed. Times travel as text both ways, because JDBC would shift them by the JVM's zone.
     """
 
     def __init__(
@@ -48,7 +52,6 @@ class Database:
 
         Without one, a single-machine session gets an embedded in-memory database, which only its
         own process sees. The executors of a cluster could not reach that, so there it is an error.
-        Run the JVM on UTC for it: in a zone with summer time, it shifts one hour of every autumn.
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url, int(spark.conf.get(CONNECTIONS_SETTING, "8")))
@@ -60,24 +63,65 @@ class Database:
         return cls(spark, "jdbc:derby:memory:tillhouse;create=true", connections=2)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Create the table anew and fill it with `rows`."""
-        numbered = number_rows(rows, ROW_ID, order_by=[])
-        numbered.limit(0).write.jdbc(self.url, table, "overwrite", self._properties)
-        index = f"{table.replace('.', '_')}{ROW_ID}"
-        self._execute(f"CREATE UNIQUE INDEX {index} ON {table} ({self._quoted(ROW_ID)})")
-        self._insert_once(table, numbered, first_id=1)
+        """Create the table anew and fill it with `rows`. It stays as it was until they are all loaded."""
+        with self._loading(table, rows):
+            rows.limit(0).write.jdbc(self.url, table, "overwrite", self._properties)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add `rows` to a table that `replace` created."""
-        first_id = self._bounds(table, ROW_ID)[1] + 1
-        self._insert_once(table, number_rows(rows, ROW_ID, order_by=[], start=first_id), first_id)
+        """Add `rows` to a table, all or none; it is created if absent."""
+        with self._loading(table, rows):
+            rows.limit(0).write.jdbc(self.url, table, "append", self._properties)
 
-    def read(self, table: str, split_on: str = ROW_ID) -> DataFrame:
-        """Scan a whole table in ranges of a whole-number column, one range per connection."""
-        low, high = self._bounds(table, split_on)
-        return self._scan(table, split_on, low, high).drop(ROW_ID)
+    def read(self, table: str) -> DataFrame:
+        """Scan a whole table, whoever wrote it, in one part per connection.
 
-    def _insert_once(self, table: str, numbered: DataFrame, first_id: int) -> None:
+        The parts are ranges of its first whole-number column. Without one, they go by the length of a
+        row's texts.
+        """
+        schema = self._query(f"SELECT * FROM {table}").schema
+        times = _columns_of(schema, TimestampNTZType)
+        selected = (_time_as_text(self._quoted(name)) if name in times else self._quoted(name) for name in schema.names)
+        source = f"(SELECT {', '.join(selected)} FROM {table}) whole"
+        reader = self.spark.read.option("fetchsize", BATCH_ROWS)
+        if numbers := _columns_of(schema, IntegralType):
+            column = self._quoted(numbers[0])
+            low, high = self._query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
+            rows = reader.jdbc(
+                self.url, source, numbers[0], low or 0, high or 0, self.connections, properties=self._properties
+            )
+        else:
+            lengths = [f"COALESCE(LENGTH({self._quoted(name)}), 0)" for name in _columns_of(schema, StringType)]
+            parts = [f"MOD({' + '.join(lengths) or 0}, {self.connections}) = {n}" for n in range(self.connections)]
+            rows = reader.jdbc(self.url, source, predicates=parts, properties=self._properties)
+        return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
+
+    def count(self, table: str) -> int:
+        """Return the number of rows in a table."""
+        return self._query(f"SELECT COUNT(*) AS counted FROM {table}").first()[0]
+
+    @contextmanager
+    def _loading(self, table: str, rows: DataFrame) -> Iterator[None]:
+        """Fill a loading table before the block, and copy it into `table` after."""
+        loading, times = f"{table}_{uuid.uuid4().hex[:12]}", _columns_of(rows.schema, TimestampNTZType)
+        with scratch_scope(self.spark):
+            as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
+            numbered = number_rows(as_text, ROW_ID, order_by=[])
+            types = {"createTableColumnTypes": ", ".join(f"`{name}` VARCHAR(32)" for name in times)} if times else {}
+            numbered.limit(0).write.options(**types).jdbc(self.url, loading, "error", self._properties)
+            try:
+                index = f"{loading.replace('.', '_')}{ROW_ID}"
+                self._execute(f"CREATE UNIQUE INDEX {index} ON {loading} ({self._quoted(ROW_ID)})")
+                self._insert_once(loading, numbered)
+                yield
+                columns = {name: self._quoted(name) for name in rows.columns}
+                values = (self._text_as_time(quoted) if name in times else quoted for name, quoted in columns.items())
+                self._execute(
+                    f"INSERT INTO {table} ({', '.join(columns.values())}) SELECT {', '.join(values)} FROM {loading}"
+                )
+            finally:
+                self._execute(f"DROP TABLE {loading}")
+
+    def _insert_once(self, table: str, numbered: DataFrame) -> None:
         pending = numbered
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             try:
@@ -86,24 +130,18 @@ class Database:
                 if attempt == _WRITE_ATTEMPTS:
                     raise
             log.warning("Writing to %s failed part way; writing the missing rows again", table)
-            stored = self._scan(table, ROW_ID, first_id, max(first_id, *self._bounds(table, ROW_ID)))
-            arrived = stored.select(ROW_ID).where(F.col(ROW_ID) >= first_id)
-            pending = materialize(numbered.join(arrived, ROW_ID, "left_anti"))
+            pending = materialize(numbered.join(self.read(table).select(ROW_ID), ROW_ID, "left_anti"))
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
         writer.jdbc(self.url, table, "append", self._properties)
 
-    def _scan(self, table: str, column: str, low: int, high: int) -> DataFrame:
-        return self.spark.read.option("fetchsize", BATCH_ROWS).jdbc(
-            self.url, table, column, low, high + 1, self.connections, properties=self._properties
-        )
+    def _query(self, statement: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, f"({statement}) asked", properties=self._properties)
 
-    def _bounds(self, table: str, column: str) -> tuple[int, int]:
-        name = self._quoted(column)
-        query = f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}) bounds"
-        low, high = self.spark.read.jdbc(self.url, query, properties=self._properties).first()
-        return int(low or 0), int(high or 0)
+    def _text_as_time(self, column: str) -> str:
+        # Derby's cast goes through the JVM's calendar, and its function does not.
+        return f"TIMESTAMP({column})" if self.url.startswith("jdbc:derby:") else f"CAST({column} AS TIMESTAMP)"
 
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
@@ -118,3 +156,13 @@ class Database:
             connection.createStatement().execute(statement)
         finally:
             connection.close()
+
+
+def _columns_of(schema: StructType, kind: type) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, kind)]
+
+
+def _time_as_text(column: str) -> str:
+    """Date, time and fraction are taken apart: as a whole, a skipped hour of spring may be moved on."""
+    day, time = f"CAST(CAST({column} AS DATE) AS CHAR(10))", f"CAST(CAST({column} AS TIME) AS CHAR(8))"
+    return f"{day} || ' ' || {time} || SUBSTR(CAST({column} AS VARCHAR(32)), 20) AS {column}"

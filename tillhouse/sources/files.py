@@ -1,10 +1,22 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
 import uuid
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A file found below a folder; `root + name` is its full path."""
+
+    root: str
+    name: str
+    size: int
+    modified_at: datetime
+
+
 class Files:
     """Paths on any file system that the session can reach, through Hadoop."""
 
@@ -25,6 +37,36 @@ class Files:
         system, located = self._locate(folder)
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
+    def walk(self, source: str) -> list[FileEntry]:
+        """Return all files at or below a path or glob; `FileNotFoundError` if nothing is there.
+
+        Names are relative to the folder given, or else to the folder of the file or of the first pattern.
+        """
+        system, located = self._locate(source)
+        matches = [system.getFileStatus(located)] if system.exists(located) else system.globStatus(located)
+        if not matches:
+            raise FileNotFoundError(f"No such source: {source}")
+        full = system.makeQualified(located).toString()
+        if system.isDirectory(located):
+            root = full.rstrip("/") + "/"
+        else:
+            root = (full if system.exists(located) else re.split(r"[*?\[{]", full)[0]).rpartition("/")[0] + "/"
+        pending, entries = list(matches), []
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending += system.listStatus(status.getPath())
+            else:
+                modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+                name = status.getPath().toString().removeprefix(root)
+                entries.append(FileEntry(root, name, status.getLen(), modified_at))
+        return sorted(entries)
+
+    def size(self, path: str) -> int:
+        """Return the bytes of a file, or of all files in a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def make_folder(self, folder: str) -> None:
         system, located = self._locate(folder)
         system.mkdirs(located)

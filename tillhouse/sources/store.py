@@ -5,6 +5,9 @@ Plain Parquet has no transaction across tables, so every write goes to a new fol
 that lists the paths of all tables. Readers follow the newest of these files: they never see a
 half-written table, or tables of two jobs mixed. Committed files are never changed or removed.
 
+A table may have a layout: its files then hold narrow ranges of a key, and the commit lists each file's
+range, so that work on some keys opens only their files.
+
 A store takes one writer at a time. A writer that finds it has been overtaken fails.
 """
 
@@ -14,7 +17,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,10 +25,15 @@ from tillhouse.operators.frames import empty_frame, small_frame
 from tillhouse.operators.joins import lookup
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Files
+from tillhouse.sources.key_ranges import Range, files_with_keys, measure_ranges
 
 # A data file lies at <schema>/<table>/<id>/<file> below the root.
 _FILE_DEPTH = 4
 
+# After this many writes to a table, its paths of under SMALL_BYTES are written again as one.
+WRITES_PER_COMPACTION = 16
+SMALL_BYTES = 16 << 20
+
 
 class MissingTable(LookupError):
     """The store holds no table of that name."""
@@ -54,6 +62,35 @@ class Snapshot:
         """Scan the whole table. Later commits do not affect the returned frame."""
         return self._scan(name, self.paths(name))
 
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """Return the rows that match a row of `keys`, which is read twice."""
+        near = self._scan_files(name, self._files_near(name, keys))
+        return lookup(near, keys, keys.columns, "left_semi").select(*near.columns)
+
+    def extent(self, name: str, column: str) -> Range:
+        """Return a column's least and greatest value, without a scan if the layout names it."""
+        if column not in self._layout(name):
+            return tuple(self.read(name).agg(F.min(column), F.max(column)).first())
+        ends = {end for ranges in self._tables[name]["ranges"].values() for end in ranges[column]} - {None}
+        return min(ends, default=None), max(ends, default=None)
+
+    def _layout(self, name: str) -> Sequence[str]:
+        return self._tables[name].get("layout", ())
+
+    def _files(self, name: str) -> list[str]:
+        return sorted(_below_root(uri) for uri in self.read(name).inputFiles())
+
+    def _files_near(self, name: str, keys: DataFrame) -> list[str]:
+        """Return the files that may hold one of the keys."""
+        for column in self._layout(name):
+            if column in keys.columns:
+                ranges = {path: ranges[column] for path, ranges in self._tables[name]["ranges"].items()}
+                return files_with_keys(ranges, keys, column)
+        return self._files(name)
+
+    def _scan_files(self, name: str, files: Sequence[str]) -> DataFrame:
+        return self._scan(name, [f"{self.root}/{path}" for path in files])
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
@@ -74,20 +111,27 @@ class Draft(Snapshot):
         super().__init__(spark, root, version, tables, notes)
         self._written: list[str] = []
 
-    def clear(self, name: str, schema: StructType | str) -> None:
-        """Make the table, named `schema.table`, empty and give it these columns."""
+    def clear(self, name: str, schema: StructType | str, layout: Sequence[str] = ()) -> None:
+        """Make the table, named `schema.table`, empty and give it these columns.
+
+        With a `layout`, all rows written from now on are sorted into files by its first column, and
+        the range of each of its columns is kept per file.
+        """
         if not all(part.isidentifier() for part in name.partition(".")[::2]):
             raise ValueError(f"A table name has the form schema.table, not {name!r}")
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables[name] = {"schema": columns.jsonValue(), "paths": []}
+        self._tables[name] = {"schema": columns.jsonValue(), "paths": [], "layout": list(layout), "ranges": {}}
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table."""
-        self.clear(name, rows.schema)
+        self.clear(name, rows.schema, layout)
         return self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, creating the table and its schema folder if they are absent."""
+    def append(self, name: str, rows: DataFrame, laid_out: bool = False) -> DataFrame:
+        """Add rows, creating the table and its schema folder if they are absent.
+
+        `laid_out` spares the shuffle for rows that come from a table with the same layout.
+        """
         if name not in self._tables:
             self.clear(name, rows.schema)
         expected = {field.name: field.dataType.simpleString() for field in self._schema(name)}
@@ -96,39 +140,65 @@ class Draft(Snapshot):
         path = f"{name.replace('.', '/')}/v{self.version + 1}-{uuid.uuid4().hex}"
         folder = f"{self.root}/{path}"
         self._written.append(folder)
+        layout = self._layout(name)
+        if layout and not laid_out:
+            # The hash lets a key with very many rows span files.
+            rows = rows.repartitionByRange(layout[0], F.xxhash64(*rows.columns)).sortWithinPartitions(*layout)
         rows.write.parquet(folder, compression="snappy")
-        self._tables[name]["paths"].append(path)
-        return self._scan(name, [folder])
+        written, table = self._scan(name, [folder]), self._tables[name]
+        table["paths"].append(path)
+        table["writes"] = table.get("writes", 0) + 1
+        if layout:
+            table["ranges"].update(measure_ranges(written, _file_column(), layout))
+        return written
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that match a row of `keys`. Only files that hold one are rewritten."""
-        self._rewrite_without(name, self.read(name), keys)
+        self._rewrite_without(name, self._files_near(name, keys), keys)
 
     def upsert(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Add `rows` in place of the stored rows that have the same values in `on`."""
-        stored = self.read(name) if name in self._tables else None
+        stored = set(self._files(name)) if name in self._tables else set()
         written = self.append(name, rows)
-        if stored is not None:
-            self._rewrite_without(name, stored, written.select(*on).distinct())
+        if stored:
+            keys = written.select(*on).distinct()
+            self._rewrite_without(name, sorted(stored.intersection(self._files_near(name, keys))), keys)
         return written
 
-    def _rewrite_without(self, name: str, stored: DataFrame, keys: DataFrame) -> None:
-        files = {_below_root(uri) for uri in stored.inputFiles()}
+    def fresh(self, name: str) -> DataFrame:
+        """Scan the files of a table that this draft has written."""
+        return self._scan(name, [path for path in self.paths(name) if path.startswith(tuple(self._written))])
+
+    def compact(self, name: str) -> None:
+        """Merge a table's small parts if it is due, so that frequent writes leave few paths."""
+        table, files = self._tables[name], Files(self.spark)
+        if table.get("writes", 0) < WRITES_PER_COMPACTION:
+            return
+        small = {path for path in table["paths"] if files.size(f"{self.root}/{path}") < SMALL_BYTES}
+        merged = [path for path in self._files(name) if path in small or _folder_of(path) in small]
+        if len(small) > 1:
+            self._retire(name, merged)
+            self.append(name, self._scan_files(name, merged))
+        table["writes"] = 0
+
+    def _rewrite_without(self, name: str, files: Sequence[str], keys: DataFrame) -> None:
         if not files:
             return
-        file = F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH).alias("_file")
-        placed = stored.select(*keys.columns, file).distinct()
+        placed = self._scan_files(name, files).select(*keys.columns, _file_column())
         matches = lookup(placed, keys, keys.columns, "left_semi")
         # At most one name per data file, and planning any scan of the table lists those already.
-        touched = {row[0] for row in matches.select("_file").distinct().collect()}
-        if not touched:
-            return
-        opened = {path.rpartition("/")[0] for path in touched}
-        siblings = {path for path in files if path.rpartition("/")[0] in opened}
-        table = self._tables[name]
-        table["paths"] = sorted((set(table["paths"]) | siblings) - opened - touched)
-        rows = self._scan(name, [f"{self.root}/{path}" for path in sorted(touched)])
-        self.append(name, lookup(rows, keys, keys.columns, "left_anti").select(*rows.columns))
+        if touched := sorted(row[0] for row in matches.select("_file").distinct().collect()):
+            self._retire(name, touched)
+            rows = self._scan_files(name, touched)
+            self.append(name, lookup(rows, keys, keys.columns, "left_anti").select(*rows.columns))
+
+    def _retire(self, name: str, files: Sequence[str]) -> None:
+        """Take files off the table. Their folders are replaced by the files that remain in them."""
+        table, opened = self._tables[name], set(map(_folder_of, files))
+        siblings = {path for path in self._files(name) if _folder_of(path) in opened}
+        table["paths"] = sorted((set(table["paths"]) | siblings) - opened - set(files))
+        for path in files:
+            table.get("ranges", {}).pop(path, None)
 
     def _commit(self) -> None:
         content = json.dumps({"tables": self._tables, "notes": self.notes})
@@ -199,6 +269,14 @@ class TableStore:
         return {"version": version, **json.loads(files.read_text(_commit_path(self.root, version)))}
 
 
+def _file_column() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH).alias("_file")
+
+
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def _below_root(file_uri: str) -> str:
     return "/".join(file_uri.split("/")[-_FILE_DEPTH:])
 

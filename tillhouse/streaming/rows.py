@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.landing import append_workbooks
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import small_frame, stack
 from tillhouse.plans.cleaning import rejected_rows, valid_rows
 from tillhouse.schemas import LANDING_SCHEMA, TYPED_FIELDS, Table
+from tillhouse.sources.folders import find_workbooks, load_workbooks
 from tillhouse.sources.store import Draft, TableStore
 from tillhouse.sources.workbooks import read_workbooks
 from tillhouse.streaming.distinct import first_arrivals
 from tillhouse.streaming.sink import start_stream
 
+_LANDING_TABLES = {
+    Table.LANDING: LANDING_SCHEMA,
+    Table.SEEN_FILES: "file_name string, size_bytes bigint, sha256 string",
+    Table.UNREADABLE_FILES: "file_name string, error string",
+}
+
 
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Pass on the eight typed values of each distinct valid row once, however late its copies."""
@@ -25,8 +32,25 @@ def start_landing(files: DataFrame, store: TableStore, interval: str | None = No
     def land(draft: Draft, batch: DataFrame) -> None:
         append_workbooks(draft, read_workbooks(batch))
 
-    tables = {Table.LANDING: LANDING_SCHEMA, Table.UNREADABLE_FILES: "file_name string, error string"}
-    return start_stream(files, store, "landing", tables, land, interval)
+    return start_stream(files, store, "landing", _LANDING_TABLES, land, interval)
+
+
+def start_folder_landing(inbox: str, store: TableStore, interval: str | None = None) -> StreamingQuery:
+    """Land, or report as unreadable, each XLSX file that appears anywhere below `inbox`.
+
+    The files are found as a batch landing finds them, which Spark's file source cannot do. The stream
+    only keeps time: each batch takes the paths that the store has not seen, and commits them as seen.
+    """
+    spark = store.spark
+
+    def land(draft: Draft, _tick: DataFrame) -> None:
+        present = {entry.name: entry for entry in find_workbooks(spark, inbox)}
+        names = small_frame(spark, zip(present), "file_name string")
+        if arrived := names.join(draft.read(Table.SEEN_FILES), "file_name", "left_anti").collect():
+            append_workbooks(draft, read_workbooks(load_workbooks(spark, [present[name] for (name,) in arrived])))
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start_stream(ticks, store, "folder_landing", _LANDING_TABLES, land, interval)
 
 
 def start_cleaning(raw: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:

@@ -30,18 +30,22 @@ def start_stream(
     tables: Mapping[str, StructType | str],
     apply_batch: Callable[[Draft, DataFrame], object],
     interval: str | None,
+    keys: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start passing the stream's new and updated rows to `apply_batch`, one transaction per batch.
 
     `tables` are created empty if absent. The batch's number is committed together with its changes,
     so a batch that is replayed after a crash is not applied twice. With an `interval` such as
     `1 minute` the stream keeps running; without, it stops once it has taken in all there is.
+
+    A table named in `keys` is laid out by that column, so a batch opens only the files of its keys.
+    The small files that batches leave are merged as they pile up.
     """
     note = f"{name}.last_batch"
     if not set(tables) <= set(store.snapshot()):
         with store.transaction() as draft:
             for table in set(tables) - set(draft):
-                draft.clear(table, tables[table])
+                draft.clear(table, tables[table], [keys[table]] if keys and table in keys else ())
 
     def commit_batch(batch: DataFrame, batch_no: int) -> None:
         # Batch numbers start again with a new checkpoint, which also gives the stream a new id.
@@ -55,6 +59,8 @@ def start_stream(
             return
         with scratch_scope(store.spark), store.transaction() as draft:
             apply_batch(draft, batch)
+            for table in tables:
+                draft.compact(table)
             draft.notes[note] = (stream_id, batch_no)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

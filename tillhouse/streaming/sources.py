@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.scratch import new_folder
 from tillhouse.sources.files import Files
-from tillhouse.sources.workbooks import WORKBOOK_GLOB, name_files
 
 _INBOX_OPTIONS = {
     "recursiveFileLookup": True,
@@ -18,7 +17,6 @@ _INBOX_OPTIONS = {
     # By default Spark skips a file dated over a week before the newest, as a late one may be.
     "maxFileAge": "36500d",
 }
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def parquet_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
@@ -26,12 +24,6 @@ def parquet_inbox(spark: SparkSession, inbox: str, schema: StructType | str) ->
     return spark.readStream.load(inbox, "parquet", schema, **_INBOX_OPTIONS)
 
 
-def workbook_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """Stream the XLSX files that appear anywhere below `inbox`, one per row."""
-    options = {**_INBOX_OPTIONS, "pathGlobFilter": WORKBOOK_GLOB}
-    return name_files(spark.readStream.load(inbox, "binaryFile", _BINARY_FILE_SCHEMA, **options))
-
-
 def replay(
     tables: Sequence[DataFrame],
     source_file: str,

@@ -8,7 +8,6 @@ from tillhouse.analytics.monthly import month_counts, with_first_month, with_rat
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import TOTAL_TYPE, line_amount, total
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
 from tillhouse.plans.cleaning import valid_rows
 from tillhouse.plans.normalised import country_order, has_one_customer, invoice_header
 from tillhouse.schemas import LINE_KEY, Table
@@ -62,10 +61,9 @@ def start_customers(raw: DataFrame, store: TableStore, interval: str | None = No
     )
 
     def upsert(draft: Draft, updates: DataFrame) -> None:
-        updated = draft.upsert(Table.LIVE_CUSTOMER_COUNTRIES, updates, ["customer_id", "country"])
-        stored = draft.read(Table.LIVE_CUSTOMER_COUNTRIES)
+        updated = draft.upsert(Table.LIVE_CUSTOMER_COUNTRIES, materialize(updates), ["customer_id", "country"])
         customers = (
-            stored.join(updated.select("customer_id"), "customer_id", "left_semi")
+            draft.matching(Table.LIVE_CUSTOMER_COUNTRIES, updated.select("customer_id").distinct())
             .groupBy("customer_id")
             .agg(
                 F.min_by("country", F.struct(*country_order())).alias("country_name"),
@@ -78,7 +76,7 @@ def start_customers(raw: DataFrame, store: TableStore, interval: str | None = No
         draft.upsert(Table.LIVE_CUSTOMERS, customers, ["customer_id"])
 
     tables = {Table.LIVE_CUSTOMER_COUNTRIES: pairs.schema, Table.LIVE_CUSTOMERS: _CUSTOMERS}
-    return start_stream(pairs, store, "customers", tables, upsert, interval)
+    return start_stream(pairs, store, "customers", tables, upsert, interval, dict.fromkeys(tables, "customer_id"))
 
 
 def start_monthly_metrics(raw: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
@@ -101,7 +99,8 @@ def start_monthly_metrics(raw: DataFrame, store: TableStore, interval: str | Non
         Table.LIVE_CUSTOMER_MONTHS: _CUSTOMER_MONTHS,
         Table.LIVE_MONTHS: _MONTHS,
     }
-    return start_stream(invoices, store, "monthly_metrics", tables, _restate_months, interval)
+    keys = {Table.LIVE_INVOICES: "invoice_no", Table.LIVE_CUSTOMER_MONTHS: "customer_id"}
+    return start_stream(invoices, store, "monthly_metrics", tables, _restate_months, interval, keys)
 
 
 def _restate_months(draft: Draft, updates: DataFrame) -> None:
@@ -109,12 +108,11 @@ def _restate_months(draft: Draft, updates: DataFrame) -> None:
         month = month_start("invoice_ts")
         return invoices.where(has_one_customer()).withColumns({"month_start": month, "invoices": F.lit(1)})
 
-    stored_invoices = draft.read(Table.LIVE_INVOICES)
-    new_invoices = draft.upsert(Table.LIVE_INVOICES, updates, ["invoice_no"])
-    old_invoices = stored_invoices.join(new_invoices.select("invoice_no"), "invoice_no", "left_semi")
+    new_invoices = materialize(updates)
+    old_invoices = draft.matching(Table.LIVE_INVOICES, new_invoices.select("invoice_no"))
 
     customers = materialize(stack([old_invoices, new_invoices]).select("customer_id").distinct())
-    old_months = lookup(draft.read(Table.LIVE_CUSTOMER_MONTHS), customers, ["customer_id"], "left_semi")
+    old_months = draft.matching(Table.LIVE_CUSTOMER_MONTHS, customers)
     new_months = materialize(
         _exchange(
             old_months,
@@ -136,7 +134,12 @@ def _restate_months(draft: Draft, updates: DataFrame) -> None:
         draft.delete(Table.LIVE_CUSTOMER_MONTHS, customers)
         draft.append(Table.LIVE_CUSTOMER_MONTHS, new_months)
 
-    concurrently(draft.spark, store_months, lambda: draft.replace(Table.LIVE_MONTHS, with_ratios(report)))
+    concurrently(
+        draft.spark,
+        store_months,
+        lambda: draft.upsert(Table.LIVE_INVOICES, new_invoices, ["invoice_no"]),
+        lambda: draft.replace(Table.LIVE_MONTHS, with_ratios(report)),
+    )
 
 
 def _exchange(
