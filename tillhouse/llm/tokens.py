@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# How byte-level BPE splits a text before it merges.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before it merges. The atomic group spares the backtracking.
+_SPLIT_PATTERN = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 _STRETCH_CHARS = 100_000
 # No token spans the place before white space that follows other text.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
