@@ -1,8 +1,9 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.samples import ODD_ROWS, documents, split_words, stored, table
+from tests.llm.samples import ODD_ROWS, documents, physical_plan, split_words, stored, table
 from tests.llm.test_near_dedup import brute_force
+from tillhouse.llm.corpus import pick_rows, texts
 from tillhouse.llm.queries import read_table
 from tillhouse.scratch import materialize
 
@@ -33,6 +34,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_applying_a_decision_shuffles_the_documents_once(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    picks = materialize(texts(docs, "doc_id", "text").drop("text"))
+    assert physical_plan(pick_rows(docs, picks)).count("Exchange") == 2
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     rows = [(doc_id, text, "small") for doc_id, text, _ in ODD_ROWS if doc_id != 5]
     rows += [(100 + n, f"filler text number {n}", "large") for n in range(50)]

@@ -46,8 +46,9 @@ def with_rows(docs: DataFrame, picks: DataFrame, id_col: str = "doc_id", text_co
 
     Of rows that agree in id and text, the first by their other columns stands for all.
     """
-    keyed = texts(docs, id_col, text_col, row=F.struct("*")).select(F.struct(*IDENTITY).alias("_key"), "row")
+    # Plain, filled key columns let the window and the join share one shuffle of the rows.
+    key = {"_id": F.coalesce("doc_id", F.lit(0)), "_unnamed": F.isnull("doc_id"), "_hash": F.col("text_hash")}
+    keyed = texts(docs, id_col, text_col, row=F.struct("*")).withColumns(key).select(*key, "row")
     other_columns = F.to_json(F.col("row").dropFields(f"`{text_col}`"))
-    distinct = top_per_key(keyed, ["_key"], [other_columns], 1, "_copy")
-    named = picks.withColumn("_key", F.struct(*IDENTITY))
-    return distinct.join(named.hint("merge"), "_key").select(*picks.columns, "row")
+    distinct = top_per_key(keyed, list(key), [other_columns], 1, "_copy")
+    return distinct.join(picks.withColumns(key).hint("merge"), list(key)).select(*picks.columns, "row")
