@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import in_order, rows_of
+from tests.support.compare import expected_rows, in_order, rows_of
 from tests.support.rows import LEDGER, frame, sale, tangled_legacy_layer, tangled_rows, write_dataset
 from tests.support.workbooks import file_rows, files_frame, ledger_workbook
 from tillhouse.jobs import export, merge
@@ -20,8 +20,8 @@ from tillhouse.jobs.legacy import import_legacy_fact
 from tillhouse.jobs.refresh import refresh_warehouse, table_totals
 from tillhouse.plans import normalised, star
 from tillhouse.plans.rules import STORED_LINE_KEY
-from tillhouse.queries import runs
-from tillhouse.schemas import LAYOUTS, MART_TABLES, WAREHOUSE_TABLES, Table
+from tillhouse.queries import increments, runs
+from tillhouse.schemas import LAYOUTS, LINE_KEY, MART_TABLES, WAREHOUSE_TABLES, Table
 from tillhouse.session import session_settings
 from tillhouse.sources.datasets import legacy_layer
 from tillhouse.sources.store import TableStore
@@ -163,6 +163,26 @@ def test_corrected_files_withdraw_redate_and_restore_sales(spark, store):
     assert store.read(Table.INVOICE_CONFLICTS).isEmpty() and correct_facts(store, delivery).isEmpty()
 
 
+def test_corrections_are_the_difference_between_two_full_builds(spark, data_root, tmp_path):
+    def facts(folder) -> dict:
+        return {
+            tuple(row[name] for name in LINE_KEY): (row["customer_id"], int(f"{row['full_date']:%Y%m%d}"))
+            for row in expected_rows(folder, "sales")
+        }
+
+    source = data_root / "sf0.01"
+    first, sent = (
+        list(zip(*pq.read_table(source / f"{name}.parquet").to_pydict().values()))
+        for name in ("invoice_raw", "invoice_raw_next")
+    )
+    replaced = {row[-1] for row in sent}
+    reloaded = write_dataset(tmp_path, invoice_raw=[row for row in first if row[-1] not in replaced] + sent)
+    before, after, absent = facts(source), facts(reloaded), (None, None)
+    lines = ((*key, *before.get(key, absent), *after.get(key, absent)) for key in before.keys() | after.keys())
+    found = increments.fact_corrections(spark, source).drop("action", "revenue_change")
+    assert rows_of(found) == in_order(line for line in lines if line[4:6] != line[6:])
+
+
 def test_sql_finds_the_ten_tables_by_name_after_a_refresh(spark, tmp_path):
     columns = rows_of(runs.warehouse_catalog(spark, write_dataset(tmp_path, invoice_raw=LEDGER)))
     assert len(columns) == 66 and (Table.FACT, "revenue", 8, "decimal(14,4)", 10) in columns
