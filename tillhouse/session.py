@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -69,12 +69,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def one_file_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this `with` block, scans may split a file over tasks but never give one task several."""
+    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return session_settings(spark, {"spark.sql.files.openCostInBytes": task_bytes})
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster.
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
-    in_job_group = inheritable_thread_target(spark)
+    # Spark keeps a running query's id and settings in the job properties, so each action needs its own copy.
+    in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in in_job_group]
     return [future.result() for future in futures]
