@@ -75,6 +75,16 @@ def test_a_laid_out_table_opens_only_the_files_of_the_keys_asked_for(spark, stor
     assert [int(end) for end in store.snapshot().extent("a.one", "key")] == [100, 199]
 
 
+def test_a_table_derived_from_a_laid_out_one_keeps_its_narrow_ranges(spark, store):
+    with store.transaction() as draft:
+        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+            source = draft.replace("a.one", numbers(spark, 0, 400), layout=["id"])
+        draft.clear("a.two", source.schema, layout=["id"])
+        draft.append("a.two", source, laid_out=True)
+    found = store.snapshot().matching("a.two", spark.range(205, 206))
+    assert rows_of(spark.read.parquet(*map(str, local_files(found))), "id") == list(zip(range(200, 210)))
+
+
 def test_many_small_writes_leave_few_paths(spark, store):
     for number in range(2 * WRITES_PER_COMPACTION + 4):
         with store.transaction() as draft:

@@ -14,7 +14,7 @@ A store takes one writer at a time. A writer that finds it has been overtaken fa
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import empty_frame, small_frame
 from tillhouse.operators.joins import lookup
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, one_file_per_task
 from tillhouse.sources.files import Files
 from tillhouse.sources.key_ranges import Range, files_with_keys, measure_ranges
 
@@ -144,7 +144,9 @@ class Draft(Snapshot):
         if layout and not laid_out:
             # The hash lets a key with very many rows span files.
             rows = rows.repartitionByRange(layout[0], F.xxhash64(*rows.columns)).sortWithinPartitions(*layout)
-        rows.write.parquet(folder, compression="snappy")
+        # A scan bundles files by their size, which would join distant ranges in one new file.
+        with one_file_per_task(self.spark) if laid_out else nullcontext():
+            rows.write.parquet(folder, compression="snappy")
         written, table = self._scan(name, [folder]), self._tables[name]
         table["paths"].append(path)
         table["writes"] = table.get("writes", 0) + 1
