@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows
+from tillhouse.scratch import materialize
 
 
 def with_quantile_scores(
@@ -45,7 +46,8 @@ def estimate_quantiles(
     """
     blurred = F.col(value).cast("double")
     sketch = F.percentile_approx(blurred, list(quantiles.values()), int(1 / rank_error))
-    estimates = df.groupBy(*by).agg(sketch.alias("_estimates"))
+    # Once stored, the estimates have a measured size. If it allows a broadcast, no row is shuffled.
+    estimates = materialize(df.groupBy(*by).agg(sketch.alias("_estimates")))
     exact = [
         F.min(F.when(blurred == F.col("_estimates")[index], F.col(value))).alias(name)
         for index, name in enumerate(quantiles)
