@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.samples import ODD_ROWS, documents, physical_plan, prose, split_words, stored
+from tests.llm.samples import ODD_ROWS, documents, physical_plan, prose, split_words, stored, table
 from tillhouse.llm import queries
 from tillhouse.llm.mixing import mix_sources, mixed_documents
 from tillhouse.operators.frames import small_frame
@@ -54,5 +54,13 @@ def test_odd_rows_are_repeated_whole_up_to_the_cap(spark):
     assert Counter(row[:3] for row in mixed.collect()) == Counter(ODD_ROWS[2:] * 2)
 
 
+def test_rows_that_share_id_and_text_keep_their_own_source_and_columns(spark):
+    rows = [(doc_id, "one text", source, url) for doc_id in (1, None) for source in ("a", "b", None) for url in "xy"]
+    docs = table(spark, rows, "doc_id long, text string, source string, url string")
+    mix = mix_sources(docs, weights(spark, ("b", 1.0), (None, 1.0)), budget=9, max_epochs=2)
+    expected = [row for row in rows if row[2] != "a"] * 2
+    assert Counter(row[:4] for row in mixed_documents(docs, mix).collect()) == Counter(expected)
+
+
 def test_an_empty_table(spark):
     assert mix_sources(documents(spark, []), weights(spark)).collect() == []

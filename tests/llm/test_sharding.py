@@ -1,7 +1,7 @@
 import zlib
 from collections import Counter
 
-from tests.llm.samples import ODD_ROWS, documents, physical_plan, stored
+from tests.llm.samples import ODD_ROWS, documents, physical_plan, stored, table
 from tillhouse.llm import queries
 from tillhouse.llm.sharding import assign_shards, write_shards
 from tillhouse.session import session_settings
@@ -39,5 +39,12 @@ def test_odd_rows_are_written_once_each_even_to_more_shards_than_rows(spark, tmp
     assert len({row.shard for row in written}) == len(ODD_ROWS) and {row.slot for row in written} == {0}
 
 
+def test_rows_that_share_id_and_text_are_each_written_with_their_own_columns(spark, tmp_path):
+    rows = [(doc_id, "one text", source, url) for doc_id in (1, None) for source in ("a", None) for url in "xyy"]
+    docs, folder = table(spark, rows, "doc_id long, text string, source string, url string"), str(tmp_path / "shards")
+    write_shards(docs, assign_shards(docs, 3), folder)
+    assert Counter(row.row[:4] for row in spark.read.parquet(folder).collect()) == Counter(rows)
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 40).collect() == []

@@ -2,7 +2,8 @@
 
 An operator reads only the columns that it is told to, so further columns never clash with its own.
 It returns one narrow row per input row, named by `doc_id` and `text_hash`. The hash tells rows apart
-where an id is null or repeated.
+where an id is null or repeated. Operators that may treat copies of one document differently add
+`rest_hash`, which stands for the remaining columns.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from tillhouse.operators.groups import top_per_key
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 IDENTITY = ("doc_id", "text_hash")
+ROW_IDENTITY = (*IDENTITY, "rest_hash")
 
 
 def or_empty(text: Column) -> Column:
@@ -36,19 +38,31 @@ def texts(docs: DataFrame, id_col: str, text_col: str, **more: Column) -> DataFr
     )
 
 
+def rest_hash(text_col: str) -> Column:
+    """A hash of all columns but the text."""
+    return F.xxhash64(_without_text(F.struct("*"), text_col))
+
+
 def pick_rows(docs: DataFrame, picks: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return a whole row of `docs` for each row of `picks`, which an operator returned for it."""
-    return with_rows(docs, picks.select(*IDENTITY), id_col, text_col).select("row.*")
+    return with_rows(docs, picks, id_col, text_col).select("row.*")
 
 
 def with_rows(docs: DataFrame, picks: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give each row of `picks` the row of `docs` that it names, as the struct `row`.
 
-    Of rows that agree in id and text, the first by their other columns stands for all.
+    Unless `picks` has `rest_hash`, the first by their other columns stands for all rows that agree in
+    id and text.
     """
+    hashes = F.xxhash64("text_hash", "rest_hash") if "rest_hash" in picks.columns else F.col("text_hash")
     # Plain, filled key columns let the window and the join share one shuffle of the rows.
-    key = {"_id": F.coalesce("doc_id", F.lit(0)), "_unnamed": F.isnull("doc_id"), "_hash": F.col("text_hash")}
-    keyed = texts(docs, id_col, text_col, row=F.struct("*")).withColumns(key).select(*key, "row")
-    other_columns = F.to_json(F.col("row").dropFields(f"`{text_col}`"))
-    distinct = top_per_key(keyed, list(key), [other_columns], 1, "_copy")
+    key = {"_id": F.coalesce("doc_id", F.lit(0)), "_unnamed": F.isnull("doc_id"), "_hash": hashes}
+    rows = texts(docs, id_col, text_col, rest_hash=rest_hash(text_col), row=F.struct("*"))
+    keyed = rows.withColumns(key).select(*key, "row")
+    distinct = top_per_key(keyed, list(key), [_without_text(F.col("row"), text_col)], 1, "_copy")
     return distinct.join(picks.withColumns(key).hint("merge"), list(key)).select(*picks.columns, "row")
+
+
+def _without_text(row: Column, text_col: str) -> Column:
+    """JSON can be hashed and ordered, whatever the types of the columns."""
+    return F.to_json(row.dropFields(f"`{text_col}`"))

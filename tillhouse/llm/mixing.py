@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import IDENTITY, WORD, pick_rows, texts
+from tillhouse.llm.corpus import ROW_IDENTITY, WORD, pick_rows, rest_hash, texts
 from tillhouse.llm.seeded_order import in_seeded_order
 from tillhouse.scratch import materialize
 
@@ -18,7 +18,7 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Return `doc_id, size, source_size, target, taken, copies, source, text_hash` for every row.
+    """Return `doc_id, size, source_size, target, taken, copies, source, text_hash, rest_hash` for every row.
 
     Sizes are in words. The sources share `budget` times the corpus's size by `weights`, a table of
     `source, weight`. No source's `target` exceeds `max_epochs` times its size: the excess is shared
@@ -35,7 +35,8 @@ def mix_sources(
     if budget < 0 or max_epochs < 0:
         raise ValueError("The budget and the epochs cannot be negative")
     size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
-    rows = materialize(texts(docs, id_col, text_col, source=docs[source_col]).select(*IDENTITY, "source", size))
+    rows = texts(docs, id_col, text_col, rest_hash=rest_hash(text_col), source=docs[source_col])
+    rows = materialize(rows.select(*ROW_IDENTITY, "source", size))
     sources = _weighted_sources(rows, weights, max_epochs)
     target = F.least("cap", F.col("weight") * _water_level(sources, budget))
     targets = sources.select("source", "source_size", target.alias("target"))
@@ -52,12 +53,13 @@ def mix_sources(
         copies.alias("copies"),
         "source",
         "text_hash",
+        "rest_hash",
     )
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return each row of `docs` as many times as `mix`, the result of `mix_sources`, takes it."""
-    repetitions = mix.select(*IDENTITY, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    repetitions = mix.select(*ROW_IDENTITY, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return pick_rows(docs, repetitions, id_col, text_col)
 
 

@@ -66,7 +66,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document for a mix of one and a half corpora, in at most two epochs."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs, cyclic_weights(docs), MIX_BUDGET, MIX_EPOCHS).drop("text_hash")
+    return mix_sources(docs, cyclic_weights(docs), MIX_BUDGET, MIX_EPOCHS).drop("text_hash", "rest_hash")
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:

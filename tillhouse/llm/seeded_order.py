@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import IDENTITY
+from tillhouse.llm.corpus import IDENTITY, ROW_IDENTITY
 from tillhouse.session import shuffle_partitions
 
 
 def in_seeded_order(rows: DataFrame, sources: DataFrame, amount: Column, seed: int) -> DataFrame:
     """Add `before`: the sum of `amount` over the rows of the same source that are drawn earlier.
 
-    `rows` has `source`, `doc_id` and `text_hash`, and is read twice. The columns of `sources`, which
+    `rows` has `source` and the `ROW_IDENTITY`, and is read twice. The columns of `sources`, which
     has one row per source, are added too. The order follows from the rows and the seed alone.
 
     No task sees a whole source. The range of draws is cut into as many slices as a shuffle has
@@ -26,7 +26,7 @@ def in_seeded_order(rows: DataFrame, sources: DataFrame, amount: Column, seed: i
     starts = totals.select("_slice", earlier_slices.alias("_start"))
     starts = starts.join(sources, F.col("_slice.source").eqNullSafe(F.col("source"))).drop("source")
 
-    before = F.col("_start") + _sum_before(amount, "_slice", draw, *IDENTITY)
+    before = F.col("_start") + _sum_before(amount, "_slice", draw, *ROW_IDENTITY)
     return sliced.join(starts, "_slice").withColumn("before", before).drop("_slice", "_start")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import IDENTITY, texts, with_rows
+from tillhouse.llm.corpus import ROW_IDENTITY, rest_hash, texts, with_rows
 from tillhouse.llm.seeded_order import in_seeded_order
 from tillhouse.operators.numbering import number_rows
 from tillhouse.scratch import materialize
@@ -18,7 +18,7 @@ def assign_shards(
     source_col: str = "source",
     carry: Column | None = None,
 ) -> DataFrame:
-    """Return `doc_id, shard, slot, source, text_hash` for every row, and `carry` if one is given.
+    """Return `doc_id, shard, slot, source, text_hash, rest_hash` for every row, and `carry` if one is given.
 
     The rows of each source are ranked in a seeded order, and rank r of n stands at (r + 1/2) / n.
     Sorting all rows by that fraction spreads every source evenly, so any run of them has the
@@ -31,7 +31,8 @@ def assign_shards(
     if shards < 1:
         raise ValueError("There must be at least one shard")
     carried = {} if carry is None else {"carry": carry}
-    rows = materialize(texts(docs, id_col, text_col, source=docs[source_col], **carried).drop("text"))
+    rows = texts(docs, id_col, text_col, rest_hash=rest_hash(text_col), source=docs[source_col], **carried)
+    rows = materialize(rows.drop("text"))
     sources = rows.groupBy("source").agg(F.count("*").alias("source_rows"))
     ranked = in_seeded_order(rows, sources, F.lit(1), seed)
     fraction = (F.col("before") + 0.5) / F.col("source_rows")
@@ -42,7 +43,7 @@ def assign_shards(
     shard_start = F.call_function("div", shard * total + (shards - 1), F.lit(shards))
     slot = F.col("position") - shard_start
     return interleaved.select(
-        "doc_id", shard.cast("int").alias("shard"), slot.alias("slot"), "source", "text_hash", *carried
+        "doc_id", shard.cast("int").alias("shard"), slot.alias("slot"), "source", "text_hash", "rest_hash", *carried
     )
 
 
@@ -54,5 +55,5 @@ def write_shards(
     The folder must be new. A large shard is written by many tasks; its files, in order of name,
     hold its rows in order of slot.
     """
-    rows = with_rows(docs, placed.select(*IDENTITY, "shard", "slot"), id_col, text_col)
+    rows = with_rows(docs, placed.select(*ROW_IDENTITY, "shard", "slot"), id_col, text_col)
     rows.select("shard", "slot", "row").orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
