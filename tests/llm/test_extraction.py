@@ -34,6 +34,16 @@ LAYOUTS = {
     "flat": f"""<nav>{LINKS}</nav><h1>Title</h1>{BODY}<div>{OTHER}</div>""",
     "sections": f"""<div><h1>Title</h1><section><p>{ONE}</p><h2>Part</h2></section>
         <section><p>Short.</p>a<br>b<p>{TWO} link</p><p>End.</p></section></div><div>{OTHER}</div>""",
+    "run-together names": f"""<div class="topnav">{OTHER}</div><article><h1>Title</h1>{BODY}
+        <div class="adbox">{OTHER}</div><ol class="commentlist"><li>{COMMENTS}</ol></article>""",
+    "harmless names": f"""<div class="thread commentary"><h1>Title</h1><div class="lead navy">{BODY}</div></div>""",
+    "marked for machines": f"""<article><h1>Title</h1>{BODY}<div itemprop="comment">{OTHER}</div>
+        <div role="alertdialog">{OTHER}</div></article>""",
+    "comments under a heading": f"""<article><h1>Title</h1>{BODY}<h2>3 Comments</h2>{COMMENTS}</article>""",
+    "announced boxes": f"""<div><h1>Title</h1><div><h4>Advertisement</h4><p>{OTHER}</p></div>{BODY}</div>
+        <div><h3>Reader comments (1):</h3><p>{prose(900, 5)}</p></div>""",
+    "teasers between parts": f"""<article><h1>Title</h1><p>{ONE}</p><h2>Related articles</h2><h3>{OTHER}</h3>
+        <p>{OTHER}</p><h2>Part</h2><p>Short. a b {TWO} link End.</p></article>""",
     "breaks": f"<div>{LINKS}</div><div>Title<br>{ONE}<br>Part Short. a b<br><br>{TWO} link<br>End.</div><p>{OTHER}",
 }
 

@@ -31,9 +31,20 @@ _FURNITURE_WORDS = frozenset(
     footer foot contentinfo copyright legal sidebar side aside complementary widget related recommended
     teaser share sharing social notice alert cookie cookies consent gdpr popup modal dialog newsletter
     subscribe signup login search ad ads advert adverts advertisement advertising banner promo sponsor
-    sponsored comment comments reply replies discussion
+    sponsored comment comments reply replies respond discussion
     """.split()
 )
+# The same words, also where they are run together with a place or a shape, as in `topnav` or `adbox`.
+_FURNITURE_NAME = re.compile(
+    f"(?:top|bottom|left|right|side|main|sub|site|page|user|reader)?(?:{'|'.join(sorted(_FURNITURE_WORDS))})"
+    "(?:area|bar|block|box|container|dialog|form|links|list|section|slot|unit|wrap|wrapper)?"
+)
+# Subheadings that announce something other than the article.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader|user)s?'? )?(?:comments?|replies)(?: \(\d+\))?|\d+ responses?|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like|advertisement|sponsored(?: content| links)?",
+    re.IGNORECASE,
+)
 # Class names that describe the page around an element or its topic, such as `has-sidebar`.
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -72,19 +83,35 @@ def page_lines(html: str) -> list[Line]:
     """Return the visible lines of a page, however broken its markup.
 
     A box `is_furniture` if it or a box around it is a menu, footer, sidebar, form or the like by its
-    tag, role or name. A form or a name does not count on a box that wraps the page's main heading or
-    main element together with most of its text.
+    tag, role or name, or by a subheading such as "Comments" above it. A form, a name or a subheading
+    does not count on a box that wraps the page's main heading or main element together with most of
+    its text.
     """
     reader = _LineReader()
     reader.feed(html)
     reader.close()
     page = reader.boxes[0]
+    _suspect_announced(reader.boxes, reader.lines)
     for box in reader.boxes[1:]:
         wraps_content = box.has_landmark and box.chars * 2 > page.chars
         box.is_furniture |= box.parent.is_furniture or (box.is_suspect and not wraps_content)
     return reader.lines
 
 
+def _suspect_announced(boxes: list[Box], lines: list[Line]) -> None:
+    """Mark each subheading that announces furniture, and its siblings up to the next of its rank."""
+    announced_by: dict[Box, str] = {}
+    for box in boxes:
+        if box.tag in HEADINGS and box.tag <= announced_by.get(box.parent, "h6"):
+            announced_by.pop(box.parent, None)
+            is_subheading = box.tag != "h1" and box.end - box.first == 1
+            if is_subheading and _FURNITURE_HEADING.fullmatch(lines[box.first].text.rstrip(":")):
+                announced_by[box.parent] = box.tag
+        elif box.has_landmark:
+            announced_by.pop(box.parent, None)
+        box.is_suspect |= box.parent in announced_by
+
+
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -109,7 +136,7 @@ class _LineReader(HTMLParser):
         is_unseen = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         if tag in _BLOCKS:
             self._open_box(tag, attributes, words)
-        elif not _FURNITURE_WORDS.isdisjoint(words) and not self._open_tags["code"] + self._open_tags["pre"]:
+        elif _names_furniture(words) and not self._open_tags["code"] + self._open_tags["pre"]:
             is_unseen = True
         self._open.append((tag, is_unseen))
         self._open_tags[tag] += 1
@@ -150,7 +177,7 @@ class _LineReader(HTMLParser):
         box.header = parent.header or (box if not is_page and "header" in {tag, *words} else None)
         # An article inside another is a comment on it.
         box.is_suspect = tag == "form" or (tag == "article" and box.article is not box)
-        box.is_suspect |= not (is_page or is_main or tag in HEADINGS or _FURNITURE_WORDS.isdisjoint(words))
+        box.is_suspect |= not (is_page or is_main or tag in HEADINGS) and _names_furniture(words)
         box.is_furniture, box.has_landmark = tag in _FURNITURE, is_main or tag == "h1"
         self.boxes.append(box)
         self._box = box
@@ -183,6 +210,10 @@ class _LineReader(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
+def _names_furniture(words: set[str]) -> bool:
+    return any(map(_FURNITURE_NAME.fullmatch, words))
+
+
 def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
+    names = " ".join(attributes[key] for key in ("class", "id", "role", "itemprop") if key in attributes)
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))} if names else set()
