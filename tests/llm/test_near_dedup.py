@@ -9,15 +9,20 @@ import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, stored, words
 from tillhouse.llm import near_dedup, queries
-from tillhouse.llm.near_dedup import near_duplicates
+from tillhouse.llm.near_dedup import near_duplicates, similar_pairs
 from tillhouse.llm.prefixes import signatures
 
 
-def brute_force(rows, percent=80, width=5) -> list[tuple]:
+def shingle_sets(rows, width=5) -> dict[int, set[bytes]]:
     sets = {}
     for doc_id, text in rows:
         found = (text or "").encode().lower().split()
         sets[doc_id] = {b" ".join(found[at : at + width]) for at in range(max(len(found) - width + 1, 1))} - {b""}
+    return sets
+
+
+def brute_force(rows, percent=80, width=5) -> list[tuple]:
+    sets = shingle_sets(rows, width)
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (one, ours), (other, theirs) in combinations(sets.items(), 2):
         if ours and 100 * min(len(ours), len(theirs)) >= percent * max(len(ours), len(theirs)):
@@ -76,6 +81,22 @@ def test_components_equal_brute_force_around_the_threshold(spark, percent, width
     assert components(spark, rows, stripe_rows=4, chunk_bytes=5_000, **options) == brute_force(rows, percent, width)
 
 
+def test_the_join_returns_every_link_between_different_sets_once(spark):
+    rows = [*drifting_copies(1), (600, None), (601, " "), (602, "twice"), (602, "twice")]
+    sets = shingle_sets(rows)
+    classes = {n: min(other for other in sets if sets[other] == own) if own else n for n, own in sets.items()}
+    expected = []
+    for one, other in combinations(sorted(set(classes.values())), 2):
+        shared, either = len(sets[one] & sets[other]), len(sets[one] | sets[other])
+        if shared and 100 * shared >= 80 * either:
+            expected.append((one, other, shared, shared / either))
+
+    members, links = similar_pairs(documents(spark, [*rows, (None, "twice")]), class_levels=(2, 4), stripe_rows=4)
+    assert len(expected) > 100 and sorted(links.collect()) == expected
+    in_classes = [(n, len(sets[n]), classes[n]) for n, _ in rows]
+    assert Counter(row[:3] for row in members.collect()) == Counter([*in_classes, (None, 1, None)])
+
+
 def test_the_query_equals_brute_force(spark, data_dir):
     expected = brute_force(stored(data_dir, "documents", "doc_id", "text"))
     assert sorted(queries.near_copies(spark, data_dir).collect()) == expected
@@ -111,3 +132,4 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_an_empty_table(spark):
     assert components(spark, []) == []
+    assert [found.collect() for found in similar_pairs(documents(spark, []))] == [[], []]

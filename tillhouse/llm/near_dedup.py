@@ -1,7 +1,8 @@
-"""Near-duplicate groups by an exact Jaccard join over word shingles."""
+"""An exact Jaccard join over word shingles: its links, or the near-duplicate groups that they form."""
 
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,20 @@ from tillhouse.llm.prefixes import signatures
 from tillhouse.llm.shingles import shingle_profiles
 from tillhouse.llm.tasks import Rows, map_rows, settle
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import empty_frame
 from tillhouse.operators.joins import salted_lookup
 
 
+class SimilarPairs(NamedTuple):
+    """The result of a join. Documents with equal sets form a class, named by its smallest id."""
+
+    members: DataFrame
+    """`doc_id, n_shingles, class_id, text_hash` for every row."""
+
+    links: DataFrame
+    """`class_id, other_id, shared_shingles, similarity` for every two similar classes, the smaller id first."""
+
+
 def near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -46,30 +58,72 @@ def near_duplicates(
     the same result, and different texts under one id may share a component. An empty table gives an
     empty result.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
-    similarity = Fraction(threshold).limit_denominator(10**6)
+    similarity = _checked_threshold(threshold, shingle_words)
     profiles = shingle_profiles(texts(docs, id_col, text_col), shingle_words, similarity, chunk_bytes)
     sets = _distinct_sets(profiles)
     postings = _with_centres(_postings(sets, similarity, class_levels), stripe_rows)
 
-    roots = connected_components(_verified(_pairs_with_centres(postings), sets, similarity))
+    spokes = _verified(_pairs_with_centres(postings), sets, similarity)
+    roots = connected_components(spokes.select("anchor", "doc_id"))
     bridges = _verified(_pairs_across_components(postings, roots, stripe_rows), sets, similarity)
     if not bridges.isEmpty():
-        roots = connected_components(roots.union(bridges))
+        roots = connected_components(roots.union(bridges.select("anchor", "doc_id")))
 
     components = _in_components(sets.select("digest", "doc_id"), roots).drop("doc_id")
-    rows = salted_lookup(profiles.select(*IDENTITY, "size", "digest"), components, ["digest"], IDENTITY, "left")
-    component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "doc_id"))
-    return rows.select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-        "text_hash",
+    kept = F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")
+    rows = _members(profiles, components, "component_id")
+    return rows.select("doc_id", "n_shingles", "component_id", kept, "text_hash")
+
+
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    class_levels: Sequence[int] = (5, 10),
+    stripe_rows: int = 128,
+    chunk_bytes: int = 8 << 20,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> SimilarPairs:
+    """Return every link between different shingle sets with its similarity, and each row's class.
+
+    Copies are members of one class and are never paired, however many there are. Different sets that
+    are all similar do have a link for every two of them, so use `near_duplicates` where only the
+    groups matter. The parameters, the index and the stripes are the same.
+
+    A null or wordless text is a class of its own, and a row without an id has a null class; neither
+    has links. Repeated rows get the same class, and different texts under one id share that name. An
+    empty table gives two empty results.
+    """
+    similarity = _checked_threshold(threshold, shingle_words)
+    profiles = shingle_profiles(texts(docs, id_col, text_col), shingle_words, similarity, chunk_bytes)
+    sets = _distinct_sets(profiles)
+    postings = _with_centres(_postings(sets, similarity, class_levels), stripe_rows)
+
+    no_roots = empty_frame(docs.sparkSession, "node long, root long")
+    candidates = _pairs_with_centres(postings).union(_pairs_across_components(postings, no_roots, stripe_rows))
+    ends = {"anchor": F.least("anchor", "doc_id"), "doc_id": F.greatest("anchor", "doc_id")}
+    links = _verified(candidates.withColumns(ends).where("anchor < doc_id"), sets, similarity)
+    return SimilarPairs(
+        _members(profiles, sets.select("digest", "doc_id"), "class_id"),
+        links.toDF("class_id", "other_id", "shared_shingles", "similarity"),
     )
 
 
+def _checked_threshold(threshold: float, shingle_words: int) -> Fraction:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _members(profiles: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+    """Give every row, as `name`, the id that `groups` lists beside its digest, or else its own."""
+    rows = profiles.select(*IDENTITY, "size", "digest")
+    rows = salted_lookup(rows, groups.toDF("digest", name), ["digest"], IDENTITY, "left")
+    group = F.when(F.isnotnull("doc_id"), F.coalesce(name, "doc_id"))
+    return rows.select("doc_id", F.col("size").alias("n_shingles"), group.alias(name), "text_hash")
+
+
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """Return each set that may have a link once, under its smallest id."""
     alike = (F.any_value(name).alias(name) for name in ("size", "shared", "levels"))
@@ -144,7 +198,7 @@ def _pairs_across_components(postings: DataFrame, roots: DataFrame, stripe_rows:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Return the similar pairs among `anchor, doc_id, stripes`. An anchor may be in very many."""
+    """Return `anchor, doc_id, overlap, similarity` for the similar candidates. An anchor may be in very many."""
     above, below = threshold.as_integer_ratio()
 
     def verify(rows: Rows) -> Rows:
@@ -152,7 +206,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
             both = np.sort(np.frombuffer(one + other, np.int64))
             overlap = np.count_nonzero(both[1:] == both[:-1])
             if overlap * below >= (sizes - overlap) * above:
-                yield anchor, doc_id
+                yield anchor, doc_id, overlap, overlap / (sizes - overlap)
 
     distinct = candidates.groupBy("anchor", "doc_id").agg(F.max("stripes").alias("stripes"))
     pairs = settle(distinct.select("anchor", "doc_id", _stripe("stripes").alias("stripe")))
@@ -162,7 +216,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     filled = own.join(pairs.hint("shuffle_hash"), "doc_id").join(anchors.hint("merge"), ["anchor", "stripe"])
     sizes = (F.col("size") + F.col("anchor_size")).alias("sizes")
     compared = filled.select("anchor", "doc_id", sizes, "shared", "anchor_shared")
-    return settle(map_rows(compared, verify, "anchor long, doc_id long"))
+    return settle(map_rows(compared, verify, "anchor long, doc_id long, overlap long, similarity double"))
 
 
 def _in_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
