@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import or_empty
 from tillhouse.llm.tasks import Rows, map_rows, settle
 from tillhouse.operators.frames import small_frame
+from tillhouse.operators.numbering import number_rows
 
 _SAMPLES_PER_RANGE = 32
 
@@ -99,11 +100,12 @@ def merge_runs(runs: Sequence[Iterable[bytes]]) -> Iterator[bytes]:
 
 
 def _splitters(lines: DataFrame, range_rows: int) -> list[bytes]:
-    """Return the lines at which ranges end, from a sample of a few dozen lines per range."""
+    """Return the line at which each range ends. The sample that they are taken from is sorted by the tasks."""
     total = max(lines.count(), 1)
     ranges = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(total / range_rows))
     drawn = lines.where(F.pmod(F.xxhash64("line"), F.lit(total)) < ranges * _SAMPLES_PER_RANGE)
-    return sorted(bytes(line) for (line,) in drawn.collect())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    ends = number_rows(settle(drawn), "place", ["line"]).where(F.col("place") % _SAMPLES_PER_RANGE == 0)
+    return sorted(bytes(line) for _, line in ends.collect())
 
 
 def _merge_ranges(runs: Rows) -> Rows:
