@@ -11,6 +11,7 @@ from tests.llm.samples import ODD_ROWS, documents, prose, stored, words
 from tillhouse.llm import near_dedup, queries
 from tillhouse.llm.near_dedup import near_duplicates, similar_pairs
 from tillhouse.llm.prefixes import signatures
+from tillhouse.llm.shingles import parity_bitmap
 
 
 def shingle_sets(rows, width=5) -> dict[int, set[bytes]]:
@@ -37,6 +38,19 @@ def components(spark, rows, **options) -> list[tuple]:
     return sorted(row[:3] for row in near_duplicates(documents(spark, rows), **options).collect())
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each step of a join has verified."""
+    counts, verified = [], near_dedup._verified
+
+    def counted(candidates, *rest):
+        counts.append(candidates.select("anchor", "doc_id").distinct().count())
+        return verified(candidates, *rest)
+
+    monkeypatch.setattr(near_dedup, "_verified", counted)
+    return counts
+
+
 def drifting_copies(seed: int) -> list[tuple[int, str]]:
     """Texts that are edited, cut and extended copies of one another, so that many lie near the threshold."""
     draw = random.Random(seed)
@@ -102,14 +116,7 @@ def test_the_query_equals_brute_force(spark, data_dir):
     assert sorted(queries.near_copies(spark, data_dir).collect()) == expected
 
 
-def test_large_groups_and_common_passages_are_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, verified = [], near_dedup._verified
-
-    def counted(candidates, *rest):
-        compared.append(candidates.select("anchor", "doc_id").distinct().count())
-        return verified(candidates, *rest)
-
-    monkeypatch.setattr(near_dedup, "_verified", counted)
+def test_large_groups_and_common_passages_are_not_compared_pair_by_pair(spark, compared):
     base = words(150, 1)
     edited = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(1000)]
     quoting = [f"{prose(100, 2)} {prose(16, 10 + n)}" for n in range(1000)]
@@ -118,6 +125,26 @@ def test_large_groups_and_common_passages_are_not_compared_pair_by_pair(spark, m
     assert sum(compared) < 10_000
 
 
+def test_bitmaps_never_overstate_how_much_two_sets_differ():
+    draw = np.random.default_rng(0)
+    for differing in (0, 1, 2, 30, 3000):
+        shingles = draw.integers(2**64, size=100 + differing, dtype=np.uint64)
+        one, other = parity_bitmap(shingles[: 100 + differing // 2]), parity_bitmap(shingles[differing // 2 :])
+        bits = sum(((ours ^ theirs) % 2**64).bit_count() for ours, theirs in zip(one, other))
+        assert min(differing, 400) / 2 <= bits <= differing
+
+
+def test_texts_that_only_share_a_template_are_not_compared_pair_by_pair(spark, compared):
+    draw, template = random.Random(0), words(150, 1)
+    gaps = [draw.sample(range(150), 3) for _ in range(800)]
+    rows = [
+        (n, " ".join(f"own{n}" if at in own else word for at, word in enumerate(template)))
+        for n, own in enumerate(gaps)
+    ]
+    assert components(spark, rows) == brute_force(rows)
+    assert sum(compared) < 10_000
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     more = [(8, "TWICE the\tsame row"), (9, prose(59_000, 0)), (10, prose(14, 1)), (11, prose(12, 1))]
     more += [(12, prose(13, 2)), (13, prose(11, 2)), (14, "É"), (15, "é"), (16, "no id at all")]

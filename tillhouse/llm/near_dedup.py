@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import IDENTITY, texts
 from tillhouse.llm.prefixes import signatures
-from tillhouse.llm.shingles import shingle_profiles
+from tillhouse.llm.shingles import BITMAP_WORDS, shingle_profiles
 from tillhouse.llm.tasks import Rows, map_rows, settle
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import empty_frame
@@ -51,7 +51,8 @@ def near_duplicates(
     4. Sets that share a signature and are still in different components are verified too.
 
     The sets under one signature are dealt out in stripes of about `stripe_rows`, so no task gathers a
-    large group. Pairs whose sizes and prefix positions rule out a link are never verified.
+    large group. Pairs whose sizes, prefix positions or bitmaps rule out a link are dropped in the task
+    that forms them, so texts that only share a template are neither shuffled in pairs nor verified.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and is
     linked to nothing. A row without an id is kept, unlinked, with a null component. Repeated rows get
@@ -65,7 +66,7 @@ def near_duplicates(
 
     spokes = _verified(_pairs_with_centres(postings), sets, similarity)
     roots = connected_components(spokes.select("anchor", "doc_id"))
-    bridges = _verified(_pairs_across_components(postings, roots, stripe_rows), sets, similarity)
+    bridges = _verified(_pairs_across_components(postings, sets, roots, similarity, stripe_rows), sets, similarity)
     if not bridges.isEmpty():
         roots = connected_components(roots.union(bridges.select("anchor", "doc_id")))
 
@@ -101,7 +102,8 @@ def similar_pairs(
     postings = _with_centres(_postings(sets, similarity, class_levels), stripe_rows)
 
     no_roots = empty_frame(docs.sparkSession, "node long, root long")
-    candidates = _pairs_with_centres(postings).union(_pairs_across_components(postings, no_roots, stripe_rows))
+    among_others = _pairs_across_components(postings, sets, no_roots, similarity, stripe_rows)
+    candidates = _pairs_with_centres(postings).union(among_others)
     ends = {"anchor": F.least("anchor", "doc_id"), "doc_id": F.greatest("anchor", "doc_id")}
     links = _verified(candidates.withColumns(ends).where("anchor < doc_id"), sets, similarity)
     return SimilarPairs(
@@ -126,7 +128,7 @@ def _members(profiles: DataFrame, groups: DataFrame, name: str) -> DataFrame:
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """Return each set that may have a link once, under its smallest id."""
-    alike = (F.any_value(name).alias(name) for name in ("size", "shared", "levels"))
+    alike = (F.any_value(name).alias(name) for name in ("size", "shared", "levels", "bitmap"))
     linkable = profiles.dropna(subset=["doc_id", "digest"])
     return settle(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
 
@@ -171,7 +173,9 @@ def _pairs_with_centres(postings: DataFrame) -> DataFrame:
     return postings.where(F.isnotnull("centre")).select(F.col("centre").alias("anchor"), "doc_id", "stripes")
 
 
-def _pairs_across_components(postings: DataFrame, roots: DataFrame, stripe_rows: int) -> DataFrame:
+def _pairs_across_components(
+    postings: DataFrame, sets: DataFrame, roots: DataFrame, threshold: Fraction, stripe_rows: int
+) -> DataFrame:
     """Pair each set outside its signature's largest component with the sets of other components."""
     placed = _in_components(postings.select("signature", "doc_id", "size", "room"), roots)
     shares = placed.groupBy("signature", "component").count()
@@ -182,18 +186,20 @@ def _pairs_across_components(postings: DataFrame, roots: DataFrame, stripe_rows:
     )
     divided = divided.where(F.col("outer_stripes") > 0)
     undecided = salted_lookup(postings.drop("centre", "stripes"), divided, ["signature"], ["doc_id"])
-    undecided = settle(_in_components(undecided, roots))
+    unshared = F.col("size") - F.length("levels")
+    bitmaps = sets.select("doc_id", "bitmap", unshared.alias("unshared"))
+    undecided = settle(_in_components(undecided, roots).join(bitmaps, "doc_id"))
 
     members = undecided.withColumns({"stripe": _stripe("stripes"), "outer": _every_stripe("outer_stripes")})
     outsiders = undecided.where(F.col("component") != F.col("largest")).select(
         "signature",
         _every_stripe("stripes").alias("stripe"),
         _stripe("outer_stripes").alias("outer"),
-        F.struct("doc_id", "size", "room", "component").alias("other"),
+        F.struct("doc_id", "size", "room", "component", "bitmap", "unshared").alias("other"),
     )
     once = (F.col("component") == F.col("largest")) | (F.col("component") < F.col("other.component"))
     pairs = members.join(outsiders, ["signature", "stripe", "outer"])
-    possible = pairs.where(once & _fits(F.col("other.size"), F.col("other.room")))
+    possible = pairs.where(once & _fits(F.col("other.size"), F.col("other.room")) & _bitmaps_allow(threshold))
     return possible.select(F.col("other.doc_id").alias("anchor"), "doc_id", "stripes")
 
 
@@ -229,6 +235,14 @@ def _fits(size: Column, room: Column) -> Column:
     return (size <= F.col("room")) & (F.col("size") <= room)
 
 
+def _bitmaps_allow(threshold: Fraction) -> Column:
+    """Whether a set and the `other` can be similar, despite the shingles in which they surely differ."""
+    above, below = threshold.as_integer_ratio()
+    flipped = (F.col("bitmap")[word].bitwiseXOR(F.col("other.bitmap")[word]) for word in range(BITMAP_WORDS))
+    differing = sum(map(F.bit_count, flipped), F.col("unshared") + F.col("other.unshared"))
+    return differing * (below + above) <= (F.col("size") + F.col("other.size")) * (below - above)
+
+
 def _stripe(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(count))
 

@@ -14,9 +14,11 @@ from tillhouse.llm.corpus import IDENTITY, utf8
 from tillhouse.llm.tasks import Rows, arrow_schema, as_rows, as_table, settle
 from tillhouse.session import shuffle_partitions
 
+BITMAP_WORDS = 8
+
 _QUESTION = "chunk long, bucket long, prints binary, counts binary"
 _ANSWER = "chunk long, bucket long, prints binary, levels binary"
-_PROFILE = "doc_id long, text_hash long, size long, digest binary, shared binary, levels binary"
+_PROFILE = "doc_id long, text_hash long, size long, digest binary, shared binary, levels binary, bitmap array<long>"
 # An odd number with well-mixed bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,12 +37,24 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
+def parity_bitmap(shingles: np.ndarray) -> list[int]:
+    """Return `BITMAP_WORDS` 64-bit numbers, in which each shingle has flipped one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits. See Sandes et al., "Bitmap
+    Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations" (2017).
+    """
+    bits = 64 * BITMAP_WORDS
+    flips = np.bincount((shingles % np.uint64(bits)).astype(np.intp), minlength=bits)
+    return np.packbits(flips & 1).view(np.int64).tolist()
+
+
 def shingle_profiles(rows: DataFrame, width: int, threshold: Fraction, chunk_bytes: int) -> DataFrame:
-    """Return `doc_id, text_hash, size, digest, shared, levels` for `doc_id, text_hash, text`.
+    """Return `doc_id, text_hash, size, digest, shared, levels, bitmap` for `doc_id, text_hash, text`.
 
     `size` counts the document's shingles and `digest` names their set. `shared` lists those that
     other documents hold too, rarest first, and `levels` the whole part of log2 of their frequencies.
-    These three are null where too few shingles are shared for any similarity to reach `threshold`.
+    `bitmap` is their `parity_bitmap`. These four are null where too few shingles are shared for any
+    similarity to reach `threshold`.
 
     Frequencies are counted over all documents without a row per shingle. Documents are dealt into
     chunks of about `chunk_bytes`, and shingles into as many buckets. A chunk sends each bucket one
@@ -118,7 +132,7 @@ class _Frequencies:
 def _profile(shingles: np.ndarray, levels: np.ndarray, threshold: Fraction) -> tuple:
     shared = np.count_nonzero(levels)
     if not shared or shared * threshold.denominator < len(shingles) * threshold.numerator:
-        return len(shingles), None, None, None
+        return len(shingles), None, None, None, None
     order = np.argsort(levels, kind="stable")[-shared:]
     digest = xxhash.xxh3_128_digest(shingles.tobytes())
-    return len(shingles), digest, shingles[order].tobytes(), levels[order].tobytes()
+    return len(shingles), digest, shingles[order].tobytes(), levels[order].tobytes(), parity_bitmap(shingles[order])
