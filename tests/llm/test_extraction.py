@@ -16,6 +16,7 @@ ONE, TWO, OTHER = prose(60, 1), prose(45, 2), prose(12, 3)
 BODY = f"<p>{ONE}</p><h2>Part</h2><p>Short.</p><ul><li>a<li>b</ul><p>{TWO} <a href=x>link</a></p><p>End.</p>"
 TEXT = f"Title {ONE} Part Short. a b {TWO} link End."
 LINKS = "<ul>" + "<li><a href='/'>Some other page</a></li>" * 6 + "</ul>"
+MENU = " | ".join(["<a href='/'>Section</a>"] * 6)
 COMMENTS = f"<div><b>Reader</b><p>{prose(300, 4)}</p></div>" * 3
 HEAD = "<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>a='</p>'</script></head>"
 
@@ -44,6 +45,10 @@ LAYOUTS = {
         <div><h3>Reader comments (1):</h3><p>{prose(900, 5)}</p></div>""",
     "teasers between parts": f"""<article><h1>Title</h1><p>{ONE}</p><h2>Related articles</h2><h3>{OTHER}</h3>
         <p>{OTHER}</p><h2>Part</h2><p>Short. a b {TWO} link End.</p></article>""",
+    "second-level title": f"""<div><h1>Site</h1></div><div>{MENU}</div><div><h2>Title</h2><div>{BODY}</div></div>""",
+    "site name above": f"""<header><h1>Site</h1></header><div><h2>Title</h2><div>{BODY}</div></div>""",
+    "closing table": f"""<div><h1>Title</h1><p>{ONE}</p><p>Part Short.</p>
+        <table><tr><td>a<td>b {TWO}<tr><td>link<td>End.</table></div><table><tr><td>{OTHER}</table>""",
     "breaks": f"<div>{LINKS}</div><div>Title<br>{ONE}<br>Part Short. a b<br><br>{TWO} link<br>End.</div><p>{OTHER}",
 }
 
@@ -53,6 +58,25 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"{HEAD}<body>{LAYOUTS[layout]}</body></html>") == TEXT
 
 
+@pytest.mark.parametrize(
+    "comment",
+    [
+        "<p><b>Reader</b> {}</p>",
+        "<li><div>Reader</div><div>2 May</div><p>{}</p><a href='#'>Answer</a></li>",
+        "<div><span>Reader</span><p>{}</p></div>",
+    ],
+)
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", "<h2>Title</h2>"])
+def test_a_long_unnamed_thread_does_not_displace_a_short_article(title, comment):
+    thread = comment.format(prose(200, 4)) * 6
+    assert main_text(f"<body><div>{title}<p>{TWO}</p></div><div>{thread}</div></body>") == f"Title {TWO}"
+
+
+def test_an_article_in_inline_markup_still_outweighs_a_notice():
+    page = f"<div><p>{OTHER}</p><p>OK</p></div><div><p><span>{ONE}</span></p><p><font>{TWO}</font></p></div>"
+    assert main_text(page) == f"{ONE} {TWO}"
+
+
 def test_references_inline_tags_and_white_space():
     page = "<p> a&amp;lt;b &#233;&copy;\n\t un<b>bro</b>ken<!-- no --></p><pre>x\n  y</pre><p>open"
     assert main_text(page) == "a&lt;b é© unbroken x y open"

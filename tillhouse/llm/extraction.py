@@ -4,6 +4,7 @@ The method follows Weninger et al., "CETR: Content Extraction via Tag Ratios" (2
 """
 
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,8 +14,12 @@ from tillhouse.llm.corpus import or_empty
 from tillhouse.llm.page_lines import GROUPING, HEADINGS, PROSE, Box, Line, page_lines
 from tillhouse.llm.tasks import Rows, map_rows
 
-# An article starts within this many lines of its main heading.
+# An article starts within this many lines of its title, and a comment of its writer's name.
 _TITLE_REACH = 3
+_NAME_CHARS = 50
+# How much more dense text counts after a title, and how much less after a name.
+_TITLE_FACTORS = {"h1": 3, "h2": 2}
+_SIGNED_FACTOR = 0.05
 
 
 def extract_pages(
@@ -45,7 +50,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     Each line's ratio is its characters outside links per tag, or 0 in menus, footers and the like. The
     ratios are smoothed with a Gaussian of `sigma` lines and split into a low and a high cluster. The
     heaviest region of high lines is then fitted to the element that holds it, so that the article
-    keeps its short lines and its neighbours are left out.
+    keeps its short lines and its neighbours are left out. Lines that look signed add little to a
+    region's weight, so a long thread of comments does not outweigh a short article.
     """
     lines = page_lines(html)
     ratios = np.array([_plain_chars(line) / max(line.tags, 1) for line in lines])
@@ -83,13 +89,15 @@ def _plain_chars(line: Line) -> int:
 
 def _article(lines: list[Line], is_dense: list[bool]) -> list[Line]:
     places = {box: _place(box) for box in {line.box for line in lines}}
-    weights: Counter = Counter()
-    for line, dense in zip(lines, is_dense):
-        if chars := _plain_chars(line):
-            weights[places[line.box]] += chars if dense else 0
-    headings = (number for number, line in enumerate(lines) if line.box.tag == "h1" and not line.box.is_furniture)
-    titled = {places[line.box] for number in headings for line in lines[number : number + _TITLE_REACH]}
-    core, wrapper = max(weights, key=lambda place: _standing(place[0], weights[place], place in titled))
+    weights, factors = Counter(), Counter()
+    for number, line in enumerate(lines):
+        place, chars = places[line.box], _plain_chars(line)
+        if chars and _is_signed(lines, number):
+            weights[place] += chars * is_dense[number] * _SIGNED_FACTOR
+        elif chars:
+            weights[place] += chars * is_dense[number]
+            factors[place] = max(factors[place], _title_factor(lines, number))
+    core, wrapper = max(weights, key=lambda place: _standing(place[0], weights[place], factors[place]))
     if core.article:
         return [line for line in lines[core.article.first : core.article.end] if _belongs(line, core.article)]
 
@@ -110,10 +118,26 @@ def _article(lines: list[Line], is_dense: list[bool]) -> list[Line]:
     return _title(lines[: own[0]], body, container) + body
 
 
-def _standing(holder: Box, weight: int, is_titled: bool) -> tuple[bool, int]:
-    """A marked article with the main heading goes first. Either sign alone triples the dense text."""
-    is_likely = is_titled or holder.article or holder.in_main
-    return bool(holder.article and holder.article.has_landmark), weight * (3 if is_likely else 1)
+def _standing(holder: Box, weight: float, title_factor: int) -> tuple[bool, float]:
+    """A marked article with the main heading goes first. The mark alone counts as much as that heading."""
+    factor = _TITLE_FACTORS["h1"] if holder.article or holder.in_main else max(title_factor, 1)
+    return bool(holder.article and holder.article.has_landmark), weight * factor
+
+
+def _title_factor(lines: list[Line], number: int) -> int:
+    """Return the factor of the highest title that a line is, or closely follows."""
+    near = lines[max(number + 1 - _TITLE_REACH, 0) : number + 1]
+    return max(_TITLE_FACTORS.get(line.box.tag, 1) for line in near if not line.box.is_furniture)
+
+
+def _is_signed(lines: list[Line], number: int) -> bool:
+    """Whether a line opens with what may be a name, or its box does, as a reader's comment would."""
+    box = lines[number].box
+    while box.parent and box.first == number:
+        box = box.parent
+    lead = lines[box.first : number] if number - box.first <= _TITLE_REACH else []
+    names = [len(line.text) <= _NAME_CHARS and line.box.tag not in HEADINGS for line in lead]
+    return 0 < lines[number].lead_chars <= _NAME_CHARS or (bool(names) and all(names))
 
 
 def _place(box: Box) -> tuple[Box, tuple[str, str] | None]:
@@ -123,11 +147,19 @@ def _place(box: Box) -> tuple[Box, tuple[str, str] | None]:
         if box.tag not in PROSE and box.tag not in GROUPING:
             if box.end - box.first > 1:
                 break
-            wrapper = box.tag, box.classes
+            wrapper = None if _is_grid_cell(box) else (box.tag, box.classes)
         box = box.parent
     return box, wrapper
 
 
+def _is_grid_cell(box: Box) -> bool:
+    """Whether a box is one of several cells in one of several rows."""
+    if box.tag not in ("td", "th") or box.parent.tag != "tr":
+        return False
+    row, rows = box.parent, box.parent.parent
+    return 1 < row.end - row.first < rows.end - rows.first
+
+
 def _belongs(line: Line, container: Box) -> bool:
     """Whether a line inside the article's container is part of the article."""
     box = line.box
@@ -141,9 +173,17 @@ def _belongs(line: Line, container: Box) -> bool:
 
 
 def _title(before: list[Line], body: list[Line], container: Box) -> list[Line]:
-    """Return the main heading that stands shortly before a body without one."""
+    """Return the main heading that stands shortly before a body without one, and after any menu.
+
+    A second-level heading will do if it stands right before the body, in or beside its container.
+    """
     if any(line.box.tag == "h1" for line in body):
         return []
     near = [line for line in before if not line.box.is_furniture][-_TITLE_REACH:]
-    titles = [line for line in near if line.box.tag == "h1"]
-    return [line for line in titles[-1:] if _belongs(line, line.box.header.parent if line.box.header else container)]
+    beside = [line for line in near[-1:] if line.box.tag == "h2" and line.box.parent in (container, container.parent)]
+    titles = [line for line in takewhile(_is_no_menu, reversed(near)) if line.box.tag == "h1"] + beside
+    return [line for line in titles if _belongs(line, line.box.header.parent if line.box.header else container)][:1]
+
+
+def _is_no_menu(line: Line) -> bool:
+    return line.box.tag in HEADINGS or line.tags < 10 or line.link_chars < len(line.text) / 2

@@ -71,11 +71,15 @@ class Box:
 
 @dataclass
 class Line:
-    """The text between two block tags or breaks, with the tags that it took to write it."""
+    """The text between two block tags or breaks, with the tags that it took to write it.
+
+    `lead_chars` is the length of its first stretch, if an inline element sets that off.
+    """
 
     text: str
     link_chars: int
     tags: int
+    lead_chars: int
     box: Box
 
 
@@ -121,7 +125,7 @@ class _LineReader(HTMLParser):
         self._open: list[tuple[str, bool]] = []
         self._open_tags: Counter = Counter()
         self._parts: list[str] = []
-        self._unseen = self._tags = self._link_chars = 0
+        self._unseen = self._tags = self._link_chars = self._lead_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -152,10 +156,13 @@ class _LineReader(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._parts.append(data)
-            if self._open_tags["a"]:
-                self._link_chars += len(" ".join(data.split()))
+        if self._unseen or (not self._parts and data.isspace()):
+            return
+        if not self._parts:
+            self._lead_chars = len(data) if self._open and self._open[-1][0] not in _BLOCKS else 0
+        self._parts.append(data)
+        if self._open_tags["a"]:
+            self._link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Take `<![...>` for a comment, as browsers do; the base class rejects unknown keywords."""
@@ -204,7 +211,7 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._box))
+            self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._lead_chars, self._box))
             self._box.chars += len(text)
             self._tags = 0
         self._parts, self._link_chars = [], 0
