@@ -77,6 +77,27 @@ def test_a_record_can_be_read_from_its_offset_and_damage_is_reported(spark, fold
         read_archives(spark, str(tmp_path / "cut")).collect()
 
 
+def test_records_of_other_crawlers_are_read_whole(spark, tmp_path):
+    def member(kind: str, url: str, block: bytes) -> bytes:
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: {url}\r\nContent-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    # These records are made up for the test.
+    members = [
+        member("request", SITE, b"GET / HTTP/1.1\r\n\r\n"),
+        member("response", "dns:example.com", b"IN A 192.0.2.1"),
+        member("response", f"<{SITE}>", b"HTTP/1.1 200 OK\r\n\r\nhello"),
+        member("revisit", SITE, b"HTTP/1.1 200 OK\r\nContent-Length: 5, 5\r\n\r\n"),
+    ]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(members))
+    records = read_archives(spark, str(tmp_path)).select("record_type", "url", "payload", "payload_bytes")
+    assert records.collect() == [
+        ("response", "dns:example.com", b"IN A 192.0.2.1", 14),
+        ("response", SITE, b"hello", 5),
+        ("revisit", SITE, None, None),
+    ]
+
+
 def test_histories_are_in_global_order_even_when_one_spans_many_ranges(spark, folder):
     start = datetime(2024, 9, 29)
     rows = [(n, f"{SITE}{n % 2 and n % 37}", "", start + timedelta(minutes=n * 7 % 250)) for n in range(600)]

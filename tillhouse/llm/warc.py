@@ -83,8 +83,9 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     The columns are `record_id, record_type, page_id, url, date, payload, payload_bytes,
     payload_digest, refers_to, refers_to_record, archive, offset, length`. A response's size and
     SHA-256 are taken from the bytes read; a revisit has no payload, and reports those of the record
-    it refers to. A task holds one compressed archive, which must be under 2 GB, and one record. A
-    damaged archive or a wrong digest is an error that names the place.
+    it refers to, or null where it does not state them readably. A record without an HTTP head, such as a
+    DNS answer, is all payload. A task holds one compressed archive, which must be under 2 GB, and one
+    record. A damaged archive or a wrong digest is an error that names the place.
     """
 
     def read(files: Rows) -> Rows:
@@ -193,7 +194,11 @@ def _parse_record(record: bytes, with_payload: bool, place: str) -> tuple | None
     kind, url = fields.get("warc-type"), fields.get("warc-target-uri")
     if kind not in ("response", "revisit"):
         return None
-    http, payload = _parse_head(rest[: -len(_BLANK_LINE)])
+    # Some writers of version 1.0 put the address in angle brackets.
+    if url and record.startswith(b"WARC/1.0"):
+        url = url.removeprefix("<").removesuffix(">")
+    block = rest[: -len(_BLANK_LINE)]
+    http, payload = _parse_head(block) if block.startswith(b"HTTP/") else ({}, block)
     stated = re.fullmatch("sha256:([0-9a-f]{64})", fields.get("warc-payload-digest", ""))
     if kind == "revisit":
         payload, size, digest = None, _number(http.get("content-length")), stated and stated[1]
@@ -222,4 +227,4 @@ def _parse_head(message: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _number(text: str | None) -> int | None:
-    return None if text is None else int(text)
+    return int(text) if re.fullmatch(r"-?[0-9]{1,19}", text or "") and -(2**63) <= int(text) < 2**63 else None
