@@ -195,3 +195,10 @@ def test_an_audit_finds_each_planted_violation_and_lets_nulls_pass(spark):
         ("key", "pair", 0),
         ("required", "id", 2),
     ]
+
+
+def test_a_row_counts_under_every_rule_that_it_breaks(spark):
+    rows = spark.range(12).selectExpr("id", "if(id % 2 = 0, NULL, id) AS odd")
+    rules = TableRules("id", checks={"large": "id > 2 OR id < 0", "small": "odd < 9"})
+    findings = audit({"numbers": rows}, {"numbers": rules})
+    assert {rule: bad_rows for *_, rule, bad_rows in findings} == {"id": 0, "odd": 6, "large": 3, "small": 2}
