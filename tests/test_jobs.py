@@ -20,7 +20,7 @@ from tillhouse.jobs.legacy import import_legacy_fact
 from tillhouse.jobs.refresh import refresh_warehouse, table_totals
 from tillhouse.plans import normalised, star
 from tillhouse.plans.rules import STORED_LINE_KEY
-from tillhouse.queries import increments, runs
+from tillhouse.queries import increments, inputs, runs
 from tillhouse.schemas import LAYOUTS, LINE_KEY, MART_TABLES, WAREHOUSE_TABLES, Table
 from tillhouse.session import session_settings
 from tillhouse.sources.datasets import legacy_layer
@@ -78,14 +78,21 @@ def test_the_audit_query_explains_a_refusal(spark, tmp_path):
 
 
 def test_a_constraint_broken_by_the_build_itself_is_caught_before_publishing(spark, warehouse, monkeypatch):
-    build_fact, before = star.build_fact, published_files(warehouse)
+    build, before = star.build_sorted_fact, published_files(warehouse)
     shifted = F.col("product_id") + 1
-    monkeypatch.setattr(star, "build_fact", lambda *args: build_fact(*args).withColumn("product_id", shifted))
+    monkeypatch.setattr(star, "build_sorted_fact", lambda *args: build(*args).withColumn("product_id", shifted))
     with pytest.raises(Refused, match="f_transactions: foreign_key product_id"):
         refresh_warehouse(warehouse, frame(spark, LEDGER))
     assert published_files(warehouse) == before
 
 
+def test_the_stored_fact_has_the_keys_of_the_star_even_past_disputed_invoices(spark, store, tmp_path):
+    rows = [*LEDGER, sale(invoice="1001")]
+    stored = merge.merge_load(store, frame(spark, rows)).read(Table.FACT)
+    assert rows_of(stored) == rows_of(inputs.marts(spark, write_dataset(tmp_path, invoice_raw=rows))[Table.FACT])
+    assert rows_of(stored, "transaction_id")[0] > (1,)
+
+
 def test_a_merge_that_stops_leaves_the_earlier_tables(spark, warehouse, monkeypatch):
     def stop(draft):
         assert draft.read(Table.FACT).count() == 9

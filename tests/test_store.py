@@ -85,6 +85,18 @@ def test_a_table_derived_from_a_laid_out_one_keeps_its_narrow_ranges(spark, stor
     assert rows_of(spark.read.parquet(*map(str, local_files(found))), "id") == list(zip(range(200, 210)))
 
 
+def test_ranges_follow_every_write_of_one_transaction(spark, store):
+    with store.transaction() as draft:
+        draft.replace("a.one", numbers(spark, 500, 600), layout=["id"])
+        draft.replace("a.one", numbers(spark, 0, 10), layout=["id"])
+        assert draft.extent("a.one", "id") == (0, 9)
+        draft.append("a.one", numbers(spark, 10, 20))
+        draft.delete("a.one", spark.range(15, 20))
+        draft.append("a.one", numbers(spark, -5, 0))
+    assert store.snapshot().extent("a.one", "id") == (-5, 14)
+    assert rows_of(store.snapshot().matching("a.one", spark.range(-9, 600, 4)), "id") == list(zip(range(-5, 15, 4)))
+
+
 def test_many_small_writes_leave_few_paths(spark, store):
     for number in range(2 * WRITES_PER_COMPACTION + 4):
         with store.transaction() as draft:

@@ -68,7 +68,7 @@ def merge_rows(draft: Draft, raw: DataFrame) -> None:
         _merge_layers(draft, merge_staging(draft, raw))
     else:
         clean = build.write_staging(draft, raw)
-        build.write_invoices(draft, clean)
+        build.write_summaries(draft, clean)
         build.write_layers(draft, clean)
     validate(draft)
     for table in draft:

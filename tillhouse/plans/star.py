@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, local_time
 from tillhouse.functions.money import line_amount
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.spines import date_spine
 from tillhouse.plans import normalised
-from tillhouse.schemas import FACT_COLUMNS, LINEAGE, Table
+from tillhouse.schemas import FACT_COLUMNS, LINE_KEY, LINEAGE, Table
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 
@@ -60,6 +61,18 @@ def build_fact(invoice_lines: DataFrame, invoices: DataFrame) -> DataFrame:
     return as_facts(lookup(invoice_lines, headers, ["invoice_no"]), "invoice_line_id")
 
 
+def build_sorted_fact(clean: DataFrame, products: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Return the fact of the clean rows as a scan of files that lie in order of invoice.
+
+    The lines are joined first and numbered last, so one sort gives both their keys and that order.
+    Lines without a header take their numbers with them, which keeps the keys those of `build_fact`.
+    """
+    lines = lookup(normalised.collapse_lines(clean), products.select("stock_code", "product_id"), ["stock_code"])
+    headed = lookup(lines, invoices.select("invoice_no", "customer_id", "invoice_ts"), ["invoice_no"], "left")
+    numbered = number_rows(headed, "invoice_line_id", LINE_KEY)
+    return as_facts(numbered.where(F.isnotnull("customer_id")), "invoice_line_id")
+
+
 def build_star(clean: DataFrame, loaded_at: datetime) -> dict[str, DataFrame]:
     """Return the four marts by table name, without a warehouse. `clean` should be a stored table."""
     lines, products, invoices = concurrently(

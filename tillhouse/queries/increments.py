@@ -108,7 +108,5 @@ def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _write_fact(draft: Draft, clean: DataFrame) -> None:
-    lines, _ = concurrently(
-        draft.spark, lambda: build.keyed_lines(draft, clean), lambda: build.write_invoices(draft, clean)
-    )
-    build.write_fact(draft, lines)
+    build.write_summaries(draft, clean)
+    build.write_fact(draft, clean)

@@ -71,12 +71,15 @@ class Snapshot:
         """Return a column's least and greatest value, without a scan if the layout names it."""
         if column not in self._layout(name):
             return tuple(self.read(name).agg(F.min(column), F.max(column)).first())
-        ends = {end for ranges in self._tables[name]["ranges"].values() for end in ranges[column]} - {None}
+        ends = {end for ranges in self._ranges(name).values() for end in ranges[column]} - {None}
         return min(ends, default=None), max(ends, default=None)
 
     def _layout(self, name: str) -> Sequence[str]:
         return self._tables[name].get("layout", ())
 
+    def _ranges(self, name: str) -> dict[str, dict[str, Range]]:
+        return self._tables[name].get("ranges", {})
+
     def _files(self, name: str) -> list[str]:
         return sorted(_below_root(uri) for uri in self.read(name).inputFiles())
 
@@ -84,7 +87,7 @@ class Snapshot:
         """Return the files that may hold one of the keys."""
         for column in self._layout(name):
             if column in keys.columns:
-                ranges = {path: ranges[column] for path, ranges in self._tables[name]["ranges"].items()}
+                ranges = {path: ranges[column] for path, ranges in self._ranges(name).items()}
                 return files_with_keys(ranges, keys, column)
         return self._files(name)
 
@@ -110,6 +113,7 @@ class Draft(Snapshot):
     def __init__(self, spark: SparkSession, root: str, version: int, tables: dict, notes: dict):
         super().__init__(spark, root, version, tables, notes)
         self._written: list[str] = []
+        self._unmeasured: dict[str, list[str]] = {}
 
     def clear(self, name: str, schema: StructType | str, layout: Sequence[str] = ()) -> None:
         """Make the table, named `schema.table`, empty and give it these columns.
@@ -121,16 +125,17 @@ class Draft(Snapshot):
             raise ValueError(f"A table name has the form schema.table, not {name!r}")
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._tables[name] = {"schema": columns.jsonValue(), "paths": [], "layout": list(layout), "ranges": {}}
+        self._unmeasured.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Sequence[str] = (), laid_out: bool = False) -> DataFrame:
         """Make `rows` the whole table."""
         self.clear(name, rows.schema, layout)
-        return self.append(name, rows)
+        return self.append(name, rows, laid_out)
 
     def append(self, name: str, rows: DataFrame, laid_out: bool = False) -> DataFrame:
         """Add rows, creating the table and its schema folder if they are absent.
 
-        `laid_out` spares the shuffle for rows that come from a table with the same layout.
+        `laid_out` spares the shuffle for rows that come from files in the order of the layout.
         """
         if name not in self._tables:
             self.clear(name, rows.schema)
@@ -147,12 +152,12 @@ class Draft(Snapshot):
         # A scan bundles files by their size, which would join distant ranges in one new file.
         with one_file_per_task(self.spark) if laid_out else nullcontext():
             rows.write.parquet(folder, compression="snappy")
-        written, table = self._scan(name, [folder]), self._tables[name]
+        table = self._tables[name]
         table["paths"].append(path)
         table["writes"] = table.get("writes", 0) + 1
         if layout:
-            table["ranges"].update(measure_ranges(written, _file_column(), layout))
-        return written
+            self._unmeasured.setdefault(name, []).append(folder)
+        return self._scan(name, [folder])
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that match a row of `keys`. Only files that hold one are rewritten."""
@@ -183,6 +188,18 @@ class Draft(Snapshot):
             self.append(name, self._scan_files(name, merged))
         table["writes"] = 0
 
+    def measure(self) -> None:
+        """Measure the ranges of all new files now, which the commit would otherwise have to wait for."""
+        concurrently(self.spark, *(partial(self._ranges, name) for name in self._unmeasured))
+
+    def _ranges(self, name: str) -> dict[str, dict[str, Range]]:
+        """New files are measured only when their ranges are needed, so that no write waits for it."""
+        if folders := self._unmeasured.get(name):
+            measured = measure_ranges(self._scan(name, folders), _file_column(), self._layout(name))
+            self._tables[name]["ranges"] = super()._ranges(name) | measured
+            self._unmeasured.pop(name, None)
+        return super()._ranges(name)
+
     def _rewrite_without(self, name: str, files: Sequence[str], keys: DataFrame) -> None:
         if not files:
             return
@@ -200,7 +217,7 @@ class Draft(Snapshot):
         siblings = {path for path in self._files(name) if _folder_of(path) in opened}
         table["paths"] = sorted((set(table["paths"]) | siblings) - opened - set(files))
         for path in files:
-            table.get("ranges", {}).pop(path, None)
+            self._ranges(name).pop(path, None)
 
     def _commit(self) -> None:
         content = json.dumps({"tables": self._tables, "notes": self.notes})
@@ -238,6 +255,7 @@ class TableStore:
         draft = Draft(self.spark, self.root, **self._newest_commit())
         try:
             yield draft
+            draft.measure()
         except BaseException:
             draft._discard()
             raise
