@@ -41,8 +41,9 @@ def recommend(items: DataFrame, offers: int = 10) -> DataFrame:
     # Whatever a customer owns, enough of their cluster's first products are not among it.
     places = count_up_to(customers, F.least(F.col("owned") + offers, F.lit(catalogue_size)), "place")
     entry = F.col("cluster").cast("bigint") * catalogue_size + F.col("place")
-    candidates = lookup(places.select("customer_id", entry.alias("entry")), ranking, ["entry"])
-    unbought = candidates.join(purchases, _PURCHASE, "left_anti")
+    # Spark takes the places to be as few as the customers they are made from, and would broadcast them.
+    candidates = lookup(places.select("customer_id", entry.alias("entry")).hint("merge"), ranking, ["entry"])
+    unbought = candidates.join(purchases.hint("merge"), _PURCHASE, "left_anti")
     best = top_per_key(unbought, ["customer_id"], ["entry"], offers, "offer_rank")
     return best.select("customer_id", "offer_rank", "stock_code", F.col("score").cast("double"))
 
@@ -76,7 +77,8 @@ def _cluster(tastes: DataFrame) -> DataFrame:
         sums = _per_cluster("sum(if(cluster = {n}, weight, 0))").alias("centre")
         centres = materialize(placed.groupBy("stock_code").agg(sums))
         (squares,) = centres.agg(_per_cluster("sum(CAST(centre[{n}] AS decimal(18)) * centre[{n}])")).first()
-        compared = lookup(placed, centres, ["stock_code"]).groupBy("customer_id", "cluster").agg(
+        # Centres are mostly zeros, so their size on disk says little about the memory of a broadcast.
+        compared = lookup(placed.hint("merge"), centres, ["stock_code"]).groupBy("customer_id", "cluster").agg(
             _per_cluster("sum(weight * centre[{n}])").alias("products"),
             F.expr("sum(weight * weight) AS square"),
             F.count("*").alias("owned"),
