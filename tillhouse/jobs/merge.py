@@ -259,4 +259,7 @@ def _merge_line_tables(draft: Draft, invoices: TouchedInvoices) -> None:
 
 def _search_history(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Return some customers' rows of a table laid out by invoice. It is scanned only if there are any."""
-    return rows.limit(0) if customers.isEmpty() else lookup(rows, customers, ["customer_id"], "left_semi")
+    if customers.isEmpty():
+        return rows.limit(0)
+    # Once stored, the customers have a measured size. If it allows a broadcast, no row is shuffled.
+    return lookup(rows, materialize(customers), ["customer_id"], "left_semi")

@@ -36,15 +36,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/tillhouse/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` once and return a scan of the copy.
+def materialize(df: DataFrame, parent: str | None = None) -> DataFrame:
+    """Write `df` once, to a new folder in `parent` or else in the shared one, and return a scan of the copy.
 
     Unlike a cache, the copy survives lost executors, lets each reader prune columns, and gives the
     planner a measured size to choose joins by. It lasts until the application ends, or until the
     enclosing `scratch_scope` does.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "scratch")
     df.write.parquet(folder)
     scoped = _scoped_folders.get()
     if scoped is None:

@@ -1,9 +1,11 @@
 """Creating a Spark session and running work on it."""
 
 import sys
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -24,6 +26,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scan_lock = threading.Lock()
+_scan_users: Counter[SparkSession] = Counter()
+_scan_settings: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for the warehouse jobs.
@@ -69,10 +75,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def one_file_per_task(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside this `with` block, scans may split a file over tasks but never give one task several."""
-    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    return session_settings(spark, {"spark.sql.files.openCostInBytes": task_bytes})
+@contextmanager
+def one_file_per_task(spark: SparkSession) -> Iterator[None]:
+    """Inside this `with` block, scans may split a file over tasks but never give one task several.
+
+    Blocks of several threads may overlap: the setting lasts until the last of them ends.
+    """
+    with _scan_lock:
+        if not _scan_users[spark]:
+            setting = {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}
+            _scan_settings[spark] = ExitStack()
+            _scan_settings[spark].enter_context(session_settings(spark, setting))
+        _scan_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _scan_lock:
+            _scan_users[spark] -= 1
+            if not _scan_users[spark]:
+                del _scan_users[spark]
+                _scan_settings.pop(spark).close()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

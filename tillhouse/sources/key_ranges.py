@@ -6,15 +6,26 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 Range = Sequence[int | str]
 
 
 def measure_ranges(rows: DataFrame, file: Column, columns: Sequence[str]) -> dict[str, dict[str, Range]]:
     """Return the range of each column by file. Values other than whole numbers are given as text."""
-    ranges = [F.array(F.min(name), F.max(name)).cast(f"array<{_plain_type(rows, name)}>") for name in columns]
-    return {path: dict(zip(columns, found)) for path, *found in rows.groupBy(file).agg(*ranges).collect()}
+    texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
+    pairs = [
+        F.array(*([name, name] if name in texts else [F.min(name), F.max(name)])).alias(name) for name in columns
+    ]
+    # Spark sorts all rows to find the least text of a group, so it is given each file's distinct texts only.
+    # Without the count, it would drop this step as redundant.
+    distinct = rows.groupBy(file.alias("_file"), *texts).agg(F.when(F.count("*") > 0, F.struct(*pairs)).alias("_ends"))
+    ends = F.col("_ends")
+    ranges = [
+        F.array(F.min(ends[name][0]), F.max(ends[name][1])).cast(f"array<{_plain_type(rows, name)}>")
+        for name in columns
+    ]
+    return {path: dict(zip(columns, found)) for path, *found in distinct.groupBy("_file").agg(*ranges).collect()}
 
 
 def files_with_keys(ranges: Mapping[str, Range], keys: DataFrame, column: str) -> list[str]:

@@ -17,12 +17,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators import positions
 from tillhouse.operators.frames import empty_frame, small_frame
-from tillhouse.operators.joins import lookup
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import concurrently, one_file_per_task
 from tillhouse.sources.files import Files
 from tillhouse.sources.key_ranges import Range, files_with_keys, measure_ranges
@@ -64,8 +65,9 @@ class Snapshot:
 
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
         """Return the rows that match a row of `keys`, which is read twice."""
-        near = self._scan_files(name, self._files_near(name, keys))
-        return lookup(near, keys, keys.columns, "left_semi").select(*near.columns)
+        files = self._files_near(name, keys)
+        near = self._scan_files(name, files)
+        return positions.semi_join(positions.with_positions(near), keys).select(*near.columns) if files else near
 
     def extent(self, name: str, column: str) -> Range:
         """Return a column's least and greatest value, without a scan if the layout names it."""
@@ -195,21 +197,28 @@ class Draft(Snapshot):
     def _ranges(self, name: str) -> dict[str, dict[str, Range]]:
         """New files are measured only when their ranges are needed, so that no write waits for it."""
         if folders := self._unmeasured.get(name):
-            measured = measure_ranges(self._scan(name, folders), _file_column(), self._layout(name))
+            by_uri = measure_ranges(self._scan(name, folders), F.col("_metadata.file_path"), self._layout(name))
+            measured = {_below_root(uri): ranges for uri, ranges in by_uri.items()}
             self._tables[name]["ranges"] = super()._ranges(name) | measured
             self._unmeasured.pop(name, None)
         return super()._ranges(name)
 
     def _rewrite_without(self, name: str, files: Sequence[str], keys: DataFrame) -> None:
+        """The rows that stay are copied in their order, so they need no new sort for the layout."""
         if not files:
             return
-        placed = self._scan_files(name, files).select(*keys.columns, _file_column())
-        matches = lookup(placed, keys, keys.columns, "left_semi")
-        # At most one name per data file, and planning any scan of the table lists those already.
-        if touched := sorted(row[0] for row in matches.select("_file").distinct().collect()):
-            self._retire(name, touched)
-            rows = self._scan_files(name, touched)
-            self.append(name, lookup(rows, keys, keys.columns, "left_anti").select(*rows.columns))
+        placed, layout = positions.with_positions(self._scan_files(name, files)), self._layout(name)
+        if layout and layout[0] in keys.columns and len(keys.columns) > 1:
+            placed = positions.semi_join(placed, keys.select(layout[0]).distinct())
+        with scratch_scope(self.spark):
+            marks = materialize(positions.mark_matches(placed, keys), f"{self.root}/_scratch")
+            # At most one name per data file, and planning any scan of the table lists those already.
+            for uris in _bundles(sorted(marks.groupBy("_file").count().collect()), positions.BROADCAST_BLOCKS):
+                touched = [_below_root(uri) for uri in uris]
+                self._retire(name, touched)
+                rows, their_marks = self._scan_files(name, touched), marks.where(F.col("_file").isin(uris))
+                kept = positions.where_marked(positions.with_positions(rows), their_marks, marked=False)
+                self.append(name, kept.select(*rows.columns), laid_out=bool(layout))
 
     def _retire(self, name: str, files: Sequence[str]) -> None:
         """Take files off the table. Their folders are replaced by the files that remain in them."""
@@ -289,8 +298,16 @@ class TableStore:
         return {"version": version, **json.loads(files.read_text(_commit_path(self.root, version)))}
 
 
-def _file_column() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH).alias("_file")
+def _bundles(sizes: Sequence[tuple[str, int]], limit: int) -> list[list[str]]:
+    """Group names so that the sizes in a group of several add up to at most `limit`."""
+    bundles, room = [], 0
+    for name, size in sizes:
+        if size > room:
+            bundles.append([])
+            room = limit
+        bundles[-1].append(name)
+        room -= size
+    return bundles
 
 
 def _folder_of(path: str) -> str:
