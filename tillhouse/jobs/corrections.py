@@ -8,6 +8,7 @@ from tillhouse.functions.parsing import blank_to_null
 from tillhouse.jobs import merge
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.positions import semi_join, with_positions
 from tillhouse.plans.cleaning import clean_rows
 from tillhouse.plans.rules import STORED_LINE_KEY
 from tillhouse.schemas import LINE_KEY, Table
@@ -30,7 +31,7 @@ def correct_facts(store: TableStore, delivery: DataFrame) -> DataFrame:
         replaced = draft.matching(Table.LANDING, delivery.select("_source_file").distinct())
         sent = draft.upsert(Table.LANDING, delivery, on=["_source_file"])
         numbers = materialize(stack([replaced, sent]).select(invoice_no).dropna().distinct())
-        landed = lookup(draft.read(Table.LANDING).select("*", invoice_no), numbers, ["invoice_no"], "left_semi")
+        landed = semi_join(with_positions(draft.read(Table.LANDING)).select("*", invoice_no), numbers)
         rows, before = materialize(clean_rows(landed)), draft.matching(Table.FACT, numbers)
         invoices, products = concurrently(
             store.spark,

@@ -6,13 +6,16 @@ The product dimension is the normalised product table as it stands.
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, local_time
 from tillhouse.functions.money import line_amount
+from tillhouse.operators.frames import stack
+from tillhouse.operators.groups import least_of_each
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.sizing import partitions_and_hot_keys
 from tillhouse.operators.spines import date_spine
 from tillhouse.plans import normalised
 from tillhouse.schemas import FACT_COLUMNS, LINE_KEY, LINEAGE, Table
@@ -64,12 +67,22 @@ def build_fact(invoice_lines: DataFrame, invoices: DataFrame) -> DataFrame:
 def build_sorted_fact(clean: DataFrame, products: DataFrame, invoices: DataFrame) -> DataFrame:
     """Return the fact of the clean rows as a scan of files that lie in order of invoice.
 
-    The lines are joined first and numbered last, so one sort gives both their keys and that order.
-    Lines without a header take their numbers with them, which keeps the keys those of `build_fact`.
+    `clean` should be a stored table, and `invoices` are its `build_invoices`. One sort serves to collapse
+    the lines, to give them their invoice's customer and time, and to number them. Lines of disputed
+    invoices take their numbers with them, which keeps the keys those of `build_fact`.
     """
-    lines = lookup(normalised.collapse_lines(clean), products.select("stock_code", "product_id"), ["stock_code"])
-    headed = lookup(lines, invoices.select("invoice_no", "customer_id", "invoice_ts"), ["invoice_no"], "left")
-    numbered = number_rows(headed, "invoice_line_id", LINE_KEY)
+    partitions, hot = partitions_and_hot_keys(clean, "invoice_no")
+    rows, piece = (_invoice_pieces(clean, invoices, hot), ["invoice_no", "piece"]) if hot else (clean, ["invoice_no"])
+    order, whole_piece = [*piece, *LINE_KEY[1:]], Window.partitionBy(*piece)
+    lines = (
+        lookup(rows, products.select("stock_code", "product_id"), ["stock_code"])
+        .repartitionByRange(partitions, *piece)
+        .groupBy(*order)
+        .agg(*normalised.invoice_header(), *least_of_each(["product_id", *LINEAGE]))
+    )
+    least, greatest = F.min("customer_id").over(whole_piece), F.max("greatest_customer_id").over(whole_piece)
+    header = {"customer_id": F.when(least == greatest, least), "invoice_ts": F.min("invoice_ts").over(whole_piece)}
+    numbered = number_rows(lines.withColumns(header).drop("greatest_customer_id"), "invoice_line_id", order)
     return as_facts(numbered.where(F.isnotnull("customer_id")), "invoice_line_id")
 
 
@@ -117,3 +130,11 @@ def flatten(marts: Mapping[str, DataFrame]) -> DataFrame:
     dated = with_dates(marts[Table.FACT], marts[Table.DATE_DIM])
     with_customers = dated.join(marts[Table.CUSTOMER_DIM].drop(*LINEAGE), "customer_id")
     return with_customers.join(marts[Table.PRODUCT_DIM].drop(*LINEAGE), "product_id")
+
+
+def _invoice_pieces(clean: DataFrame, invoices: DataFrame, hot: list[str]) -> DataFrame:
+    """Cut the `hot` invoices into one `piece` per line, which carries the header. The others stay whole."""
+    is_hot = F.col("invoice_no").isin(hot)
+    headers = invoices.where(is_hot).select("invoice_no", "customer_id", "invoice_ts")
+    lines = normalised.collapse_lines(clean.where(is_hot)).join(F.broadcast(headers), "invoice_no", "left")
+    return stack([clean.where(~is_hot), lines.withColumn("piece", F.struct(*LINE_KEY[1:]))])
