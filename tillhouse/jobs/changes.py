@@ -34,11 +34,14 @@ def merge_table(
     """
     stored = draft.read(table)
     in_scope = stored if scope is None else draft.matching(table, scope)
-    old = in_scope.select(*on, F.struct(*stored.columns).alias("old"))
-    new = wanted.select(*on, F.struct(*wanted.columns).alias("new"))
+
+    def side(df: DataFrame, label: str) -> DataFrame:
+        others = (F.col(name).alias(f"{label}_{name}") for name in df.columns if name not in on)
+        return df.select(*on, F.lit(True).alias(label), *others)
 
     def differs(columns: Sequence[str]) -> Column:
-        return ~all_of(F.col("new")[name].eqNullSafe(F.col("old")[name]) for name in columns)
+        same = (F.col(f"new_{name}").eqNullSafe(F.col(f"old_{name}")) for name in columns if name not in on)
+        return ~all_of([F.lit(True), *same])
 
     action = (
         F.when(F.col("old").isNull(), "inserted")
@@ -47,11 +50,12 @@ def merge_table(
         .when(differs(wanted.columns), "unchanged")
     )
     values = [
-        F.col("old" if name == surrogate_key else "new")[name].alias(name)
+        F.col(f"old_{name}" if name == surrogate_key else f"new_{name}").alias(name)
         for name in stored.columns
         if name not in on
     ]
-    compared = new.join(old, list(on), "full").select(*on, *values, action.alias("action"))
+    paired = side(wanted, "new").join(side(in_scope, "old"), list(on), "full")
+    compared = paired.select(*on, *values, action.alias("action"))
     changes = materialize(compared.dropna(subset=["action"]))
 
     rows = {

@@ -23,8 +23,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     and not a window, so a key with billions of rows sends one row per task through the shuffle.
     """
     others = [name for name in df.columns if name not in keys]
-    winner = F.min_by(F.struct(*others), F.struct(*order_by)).alias("_winner")
-    return df.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*df.columns)
+    # An order that names all other columns already holds the row, which then need not travel twice.
+    holds_row = set(others) <= {name for name in order_by if isinstance(name, str)} and len(others) == len(order_by)
+    winner = F.min(F.struct(*order_by)) if holds_row else F.min_by(F.struct(*others), F.struct(*order_by))
+    return df.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*").select(*df.columns)
 
 
 def top_per_key(
