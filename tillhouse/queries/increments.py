@@ -7,7 +7,7 @@ from tillhouse.analytics.monthly import restate_months
 from tillhouse.jobs import build, merge, refresh
 from tillhouse.jobs.corrections import correct_facts
 from tillhouse.jobs.landing import reload_files
-from tillhouse.plans.cleaning import valid_rows
+from tillhouse.plans.cleaning import sorted_clean_rows, valid_rows
 from tillhouse.plans.sales import sales_before_and_after
 from tillhouse.queries import inputs
 from tillhouse.schemas import LINEAGE, Table
@@ -28,7 +28,7 @@ def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the next load is merged in, with the inserted rows marked."""
     store = inputs.new_store(spark)
     with store.transaction() as draft:
-        build.write_table(draft, Table.STAGING, inputs.clean(spark, data_dir))
+        build.write_clean_rows(draft, first_load(spark, data_dir))
     with store.transaction() as draft:
         staged = merge.merge_staging(draft, next_load(spark, data_dir))
     return staged.withColumn("is_new", F.col("action") == "inserted").drop("action")
@@ -48,7 +48,7 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the next load, whose late rows can change what was stored."""
     store = inputs.new_store(spark)
     with store.transaction() as draft:
-        clean = build.write_table(draft, Table.STAGING, inputs.clean(spark, data_dir))
+        clean = build.write_clean_rows(draft, first_load(spark, data_dir))
         build.write_invoices(draft, clean)
         build.write_customer_dim(draft, clean)
     with store.transaction() as draft:
@@ -61,7 +61,7 @@ def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the next load has added, redated and removed lines; stored keys stay."""
     store = inputs.new_store(spark)
     with store.transaction() as draft:
-        _write_fact(draft, build.write_table(draft, Table.STAGING, inputs.clean(spark, data_dir)))
+        _write_fact(draft, build.write_clean_rows(draft, first_load(spark, data_dir)))
     with store.transaction() as draft:
         staged = merge.merge_staging(draft, next_load(spark, data_dir))
         invoices, _ = concurrently(
@@ -80,7 +80,7 @@ def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         concurrently(
             spark,
             lambda: draft.replace(Table.LANDING, first_load(spark, data_dir)),
-            lambda: _write_fact(draft, materialize(inputs.clean(spark, data_dir))),
+            lambda: _write_fact(draft, materialize(sorted_clean_rows(first_load(spark, data_dir)))),
         )
     return correct_facts(store, next_load(spark, data_dir))
 
