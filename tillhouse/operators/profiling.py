@@ -6,7 +6,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tillhouse.operators.sizing import partitions_for
 from tillhouse.session import ship_with_tasks
 
 # HyperLogLog sketches with 2^14 registers: at most 16 KB each, with a standard error of 0.8%.
@@ -21,8 +23,22 @@ def distinct_sketch(column: str) -> Column:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Return each distinct row with its number of `copies`. Nulls equal each other."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    """Return each distinct row with its number of `copies`. Nulls equal each other.
+
+    Rows of text take many times their stored size in memory, too much to group a whole split of them.
+    They are thinned a batch at a time, and dealt out to as many tasks as their count calls for.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"}).to_batches()
+
+    grouped = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    if any(field.dataType != StringType() for field in df.schema):
+        return grouped
+    dealt = df.mapInArrow(tally, grouped.schema).repartition(partitions_for(df.sparkSession, df.count()), *df.columns)
+    return dealt.groupBy(*df.columns).agg(F.sum("copies").alias("copies"))
 
 
 def profile(df: DataFrame, by: Sequence[str], watched: Sequence[str], when: Column) -> DataFrame:
