@@ -14,3 +14,10 @@ def test_a_sheet_is_profiled_by_as_many_tasks_as_its_rows_need(spark, monkeypatc
     first_stage = plan_of(profile).rpartition("Exchange")[2]
     assert ", 13), REPARTITION_BY_NUM" in first_stage and "Aggregate" not in first_stage
     assert rows_of(profile, "row_count", "duplicates", "missing_description") == [(125, 25, 125)]
+
+
+def test_repeats_are_counted_across_batches_without_grouping_a_whole_split(spark):
+    rows = [sale(country=None), sale(country=""), sale(country=None)] * 9000 + [sale(country=" ")]
+    repeated = load_reports.repeated_rows(frame(spark, rows))
+    assert "Aggregate" not in plan_of(repeated).rpartition("Exchange")[2]
+    assert dict(rows_of(repeated, "country", "extra_copies")) == {None: 17_999, "": 8999}
