@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.scratch import new_folder
+from tillhouse.session import session_settings
 from tillhouse.sources.files import Files
 
 _INBOX_OPTIONS = {
@@ -41,7 +42,9 @@ def replay(
     for table in tables:
         folder = new_folder(spark, "deliveries")
         dealt = table.withColumn("part", F.pmod(F.xxhash64(source_file), deliveries))
-        dealt.write.partitionBy("part").parquet(folder)
+        # With a file open for each part, a task does not have to sort its input by part.
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+            dealt.write.partitionBy("part").parquet(folder)
         waiting += [f"{folder}/{name}" for name in files.names_in(folder) if name.startswith("part=")]
 
     files.make_folder(inbox)
