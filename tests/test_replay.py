@@ -26,3 +26,7 @@ def sorts_made(spark, monkeypatch, tables: int, deliveries: int) -> list[bool]:
 
 def test_rows_are_dealt_into_deliveries_without_a_sort(spark, monkeypatch):
     assert sorts_made(spark, monkeypatch, tables=1, deliveries=3) == [False]
+
+
+def test_whole_tables_are_delivered_without_a_sort(spark, monkeypatch):
+    assert sorts_made(spark, monkeypatch, tables=2, deliveries=1) == [False, False]
