@@ -1,5 +1,7 @@
 """The memory that reports on landed text need."""
 
+import pytest
+
 from tests.support.compare import rows_of
 from tests.support.plans import plan_of
 from tests.support.rows import frame, sale
@@ -21,3 +23,10 @@ def test_repeats_are_counted_across_batches_without_grouping_a_whole_split(spark
     repeated = load_reports.repeated_rows(frame(spark, rows))
     assert "Aggregate" not in plan_of(repeated).rpartition("Exchange")[2]
     assert dict(rows_of(repeated, "country", "extra_copies")) == {None: 17_999, "": 8999}
+
+
+@pytest.mark.parametrize("rows, partitions", [(150, 151), (480, 200), (2000, 2001)])
+def test_senders_buffer_their_split_only_if_receivers_would_hold_more(spark, monkeypatch, rows, partitions):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    repeated = load_reports.repeated_rows(frame(spark, [sale(invoice=str(n)) for n in range(rows)]))
+    assert f", {partitions}), REPARTITION_BY_NUM" in plan_of(repeated)

@@ -13,11 +13,20 @@ HOT_KEY_ROWS = 100_000
 # Fewer rows than this are not worth a task of their own, even if a core is idle.
 _LEAST_ROWS = 25_000
 
+# This many times ROWS_PER_TASK is still less than a full input split of text holds.
+_MOST_STRETCH = 8
+
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
-    """Return a number of partitions that keeps the cores busy and holds at most `ROWS_PER_TASK` on average."""
+    """Return a number of partitions that keeps the cores busy and holds at most `ROWS_PER_TASK` on average.
+
+    Up to a threshold of partitions, Spark writes a shuffle straight to its files. Past it, every sending task
+    first collects its input split in memory. Partitions are therefore stretched as long as that takes less.
+    """
     side_by_side = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS)
-    return max(side_by_side, rows // ROWS_PER_TASK + 1)
+    needed = rows // ROWS_PER_TASK + 1
+    unbuffered = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(side_by_side, min(needed, unbuffered) if needed <= _MOST_STRETCH * unbuffered else needed)
 
 
 def partitions_and_hot_keys(df: DataFrame, key: str) -> tuple[int, list]:
