@@ -1,9 +1,18 @@
 """Dealing stored tables into deliveries for a stream."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.support.compare import rows_of
+from tests.support.plans import record_writes
+from tests.support.rows import arrow_table, sale
+from tillhouse.queries.streams import stream_customer_country
+from tillhouse.schemas import RAW_SCHEMA
 from tillhouse.streaming.sources import replay
 
 
@@ -30,3 +39,50 @@ def test_rows_are_dealt_into_deliveries_without_a_sort(spark, monkeypatch):
 
 def test_whole_tables_are_delivered_without_a_sort(spark, monkeypatch):
     assert sorts_made(spark, monkeypatch, tables=2, deliveries=1) == [False, False]
+
+
+def write_files(folder: Path, tables: dict[str, pa.Table]) -> str:
+    for name, table in tables.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, folder / name)
+    return str(folder)
+
+
+def batches_of(tables, checkpoint: Path, deliveries: int) -> list[list[tuple]]:
+    """Replay plain scans, and return the rows of each batch."""
+    batches = []
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(checkpoint))
+
+    replay(tables, "id", start, deliveries, plain_scans=True)
+    return batches
+
+
+def test_stored_files_arrive_once_each_and_stay_where_they_are(spark, monkeypatch, tmp_path):
+    folders = [
+        write_files(tmp_path / name, {f"{n}.parquet": pa.table({"id": [first + n]}) for n in range(3)})
+        for name, first in [("load 1", 10), ("load 100%", 20)]
+    ]
+    written = record_writes(monkeypatch)
+    batches = batches_of([spark.read.parquet(folder) for folder in folders], tmp_path / "checkpoint", 2)
+    assert batches == [[(10,), (12,)], [(11,)], [(20,), (22,)], [(21,)]]
+    assert not written and spark.read.parquet(*folders).count() == 6
+
+
+@pytest.mark.parametrize("names", [["only"], ["a,b", "c"], ["year=2020/a", "year=2021/a"]])
+def test_files_that_cannot_be_delivered_as_they_are_still_arrive_whole(spark, tmp_path, names):
+    files = {f"{name}.parquet": pa.table({"id": range(20)}) for name in names}
+    table = spark.read.parquet(write_files(tmp_path / "load", files))
+    first, second = batches_of([table], tmp_path / "checkpoint", 2)
+    assert sorted(first + second) == sorted(rows_of(table))
+
+
+def test_customers_are_streamed_without_a_copy_of_the_landed_rows(spark, monkeypatch, tmp_path):
+    sheets = [[sale(country="A")], [sale(country="B"), sale(country="A ")], [sale(country="B", invoice="late")]]
+    files = {f"{n}.parquet": arrow_table(rows, RAW_SCHEMA) for n, rows in enumerate(sheets)}
+    write_files(tmp_path / "invoice_raw.parquet", files)
+    written = record_writes(monkeypatch)
+    assert rows_of(stream_customer_country(spark, tmp_path), "country_name", "countries", "clean_rows") == [("B", 2, 3)]
+    assert not any("description" in df.columns for df in written)

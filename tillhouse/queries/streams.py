@@ -49,5 +49,5 @@ def _replay_first_load(
     spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]
 ) -> TableStore:
     store = new_store(spark)
-    replay([first_load(spark, data_dir)], "_source_file", partial(start, store=store))
+    replay([first_load(spark, data_dir)], "_source_file", partial(start, store=store), plain_scans=True)
     return store

@@ -1,6 +1,10 @@
 """Inboxes: folders into which deliveries are dropped, read as streams."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
+from os.path import commonprefix
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ _INBOX_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
+# A glob would misread most of these, and `=` marks a column that is kept in a folder's name and not in its files.
+_SPECIAL_IN_PATHS = re.compile(r"[\\*?\[\]{}^,:=]")
+
 
 def parquet_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """Stream the rows of the Parquet files that appear anywhere below `inbox`."""
@@ -30,13 +37,40 @@ def replay(
     source_file: str,
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 3,
+    plain_scans: bool = False,
 ) -> None:
     """Feed all rows of stored tables, unchanged and table by table, through a stream: a backfill.
 
     Each table arrives in up to `deliveries` parts, made of whole source files. `start` is called
     anew for each part, as a scheduled job would be, and resumes from its own checkpoint.
+
+    Pass `plain_scans` if the tables are Parquet files as read, with no filter or derived column. If they
+    have enough files, the parts are then made of those, and are read where they lie instead of being copied.
     """
     spark = tables[0].sparkSession
+    in_place = _stored_deliveries(tables, deliveries) if plain_scans else []
+    for inbox in in_place or _copied_deliveries(tables, source_file, deliveries):
+        start(parquet_inbox(spark, inbox, tables[0].schema)).awaitTermination()
+
+
+def _stored_deliveries(tables: Sequence[DataFrame], deliveries: int) -> list[str]:
+    """Return, for each delivery, a glob of the files that have arrived by then; none if the files do not suit."""
+    listings = [sorted(table.inputFiles()) for table in tables]
+    places = [urlsplit(uri) for uris in listings for uri in uris]
+    if (
+        min(map(len, listings)) < deliveries
+        or len({(place.scheme, place.netloc) for place in places}) > 1
+        or any(_SPECIAL_IN_PATHS.search(unquote(place.path)) for place in places)
+    ):
+        return []
+    parts = [[unquote(uri) for uri in uris[n::deliveries]] for uris in listings for n in range(deliveries)]
+    root = commonprefix([path for part in parts for path in part]).rpartition("/")[0] + "/"
+    return [root + "{" + ",".join(path.removeprefix(root) for path in arrived) + "}" for arrived in accumulate(parts)]
+
+
+def _copied_deliveries(tables: Sequence[DataFrame], source_file: str, deliveries: int) -> Iterator[str]:
+    """Yield a new inbox each time that a copy of one more part has been dropped into it."""
+    spark = tables[0].sparkSession
     files, inbox = Files(spark), new_folder(spark, "inbox")
     waiting = []
     for table in tables:
@@ -48,10 +82,9 @@ def replay(
         waiting += [f"{folder}/{name}" for name in files.names_in(folder) if name.startswith("part=")]
 
     files.make_folder(inbox)
-    stream = parquet_inbox(spark, inbox, tables[0].schema)
     for number, delivery in enumerate(waiting):
         files.move(delivery, f"{inbox}/{number}")
-        start(stream).awaitTermination()
+        yield inbox
     if not waiting:
-        start(stream).awaitTermination()
+        yield inbox
     files.remove(inbox)
