@@ -1,6 +1,7 @@
 """Deduplicating a stream in which one row may be repeated any number of times."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,19 +9,26 @@ from pyspark.sql import DataFrame
 from tillhouse.session import ship_with_tasks
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, parts: Sequence[Sequence[str]] = ()) -> DataFrame:
     """Pass on each distinct row once, however late its copies come.
 
     Unlike the batch operator, streaming `dropDuplicates` has no step before its shuffle, and would
     send all copies of a row to one task. Each task therefore thins its own rows first.
+
+    With `parts`, a row is first split into one row for each list of columns, with null in the others.
+    Unlike a union of selections, this computes the stream only once.
     """
-    return stream.mapInArrow(_distinct_per_batch, stream.schema).dropDuplicates()
+    return stream.mapInArrow(partial(_distinct_per_batch, parts or [stream.columns]), stream.schema).dropDuplicates()
 
 
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_per_batch(parts: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+        for part in parts:
+            rows = pa.table(batch).group_by(list(part), use_threads=False).aggregate([])
+            columns = [
+                rows[field.name] if field.name in part else pa.nulls(len(rows), field.type) for field in batch.schema
+            ]
+            yield from pa.table(columns, batch.column_names).to_batches()
 
 
 ship_with_tasks(__name__)

@@ -86,13 +86,12 @@ def start_monthly_metrics(raw: DataFrame, store: TableStore, interval: str | Non
     of its customer's months and its new ones put in; then the same is done for those customers in
     the report. Untouched invoices and customers are never aggregated again.
     """
-    valid = valid_rows(raw)
+    valid = valid_rows(raw).select(*LINE_KEY, "customer_id", "invoice_ts")
     # Every row can redate or dispute its invoice, but only the first of a line adds revenue.
-    amounts = first_arrivals(valid.select(*LINE_KEY)).select("invoice_no", line_amount().alias("amount"))
     invoices = (
-        stack([valid.select("invoice_no", "customer_id", "invoice_ts"), amounts])
+        first_arrivals(valid, parts=[LINE_KEY, ("invoice_no", "customer_id", "invoice_ts")])
         .groupBy("invoice_no")
-        .agg(*invoice_header(), total("amount").alias("revenue"))
+        .agg(*invoice_header(), total(line_amount()).alias("revenue"))
     )
     tables = {
         Table.LIVE_INVOICES: invoices.schema,
