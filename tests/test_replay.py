@@ -10,8 +10,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import rows_of
 from tests.support.plans import record_writes
-from tests.support.rows import arrow_table, sale
-from tillhouse.queries.streams import stream_customer_country
+from tests.support.rows import arrow_table, sale, write_dataset
+from tillhouse.queries.streams import stream_customer_country, stream_staging_clean
 from tillhouse.schemas import RAW_SCHEMA
 from tillhouse.streaming.sources import replay
 
@@ -86,3 +86,10 @@ def test_customers_are_streamed_without_a_copy_of_the_landed_rows(spark, monkeyp
     written = record_writes(monkeypatch)
     assert rows_of(stream_customer_country(spark, tmp_path), "country_name", "countries", "clean_rows") == [("B", 2, 3)]
     assert not any("description" in df.columns for df in written)
+
+
+def test_cleaning_two_loads_writes_only_clean_and_rejected_rows(spark, monkeypatch, tmp_path):
+    loads = write_dataset(tmp_path, invoice_raw=[sale(invoice="1")], invoice_raw_next=[sale(invoice=n) for n in "12"])
+    written = record_writes(monkeypatch)
+    assert rows_of(stream_staging_clean(spark, loads), "invoice_no") == [("1",), ("2",)]
+    assert [df.columns[-1] for df in written] == ["country", "reason"] * 2

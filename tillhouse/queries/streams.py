@@ -25,7 +25,7 @@ def stream_staging_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the first load and, after a restart, the next; each distinct row is written once."""
     store = new_store(spark)
     loads = [first_load(spark, data_dir), next_load(spark, data_dir)]
-    replay(loads, "_source_file", partial(rows.start_cleaning, store=store), deliveries=1)
+    replay(loads, "_source_file", partial(rows.start_cleaning, store=store), deliveries=1, plain_scans=True)
     return store.read(Table.STREAMED_ROWS)
 
 
