@@ -3,12 +3,13 @@
 import pytest
 
 from tests.support.compare import rows_of
-from tests.support.plans import record_writes, shuffles_of
+from tests.support.plans import NO_BROADCASTS, record_writes, shuffles_of
 from tests.support.rows import LEDGER, LOADED_AT, frame, tangled_rows
 from tillhouse.operators import sizing
 from tillhouse.plans import cleaning, normalised, star
 from tillhouse.schemas import Table
 from tillhouse.scratch import materialize
+from tillhouse.session import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +25,15 @@ def test_lines_are_shuffled_once(tables, monkeypatch):
     assert shuffles_of("unit_price", written) == 1
 
 
+def test_lines_are_shuffled_once_when_the_products_are_too_many_to_broadcast(spark, tables, monkeypatch):
+    expected = rows_of(star.build_star(tables[0], LOADED_AT)[Table.FACT])
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 20)
+    written = record_writes(monkeypatch)
+    with session_settings(spark, NO_BROADCASTS):
+        assert rows_of(star.build_sorted_fact(*tables)) == expected
+    assert shuffles_of("unit_price", written) == 1
+
+
 @pytest.mark.parametrize("hot_rows", [0, 3, sizing.HOT_KEY_ROWS])
 def test_the_fact_and_its_keys_are_the_same_whichever_invoices_are_spread(tables, monkeypatch, hot_rows):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 20)
